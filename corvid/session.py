@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
+from corvid import __version__
+
 # Settings every job relies on: UTC wall clock for text timestamps, adaptive
 # execution for join choice, partition coalescing and skew splitting.
 SESSION_DEFAULTS = {
@@ -31,17 +34,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
     Jobs keep their written tables, rank vectors and streaming checkpoints
-    below it. Also sets the RDD checkpoint folder when only the setting is
-    present, so ``DataFrame.checkpoint()`` works.
+    below it, and ``DataFrame.checkpoint()`` writes there. When the setting
+    is absent and Spark runs in local mode, a fresh temporary folder is
+    used; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
     if not root:
         root = current
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        root = tempfile.mkdtemp(prefix="corvid-")
     if not current:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -53,5 +59,5 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     The same inputs map to the same folder, so a rerun overwrites its own
     output and a stopped streaming job resumes from its own checkpoint.
     """
-    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    digest = hashlib.sha1(f"{__version__}:{source.rstrip('/')}".encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/corvid/{job}/{digest}"
