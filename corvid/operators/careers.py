@@ -80,7 +80,7 @@ def cluster_players(features: DataFrame, k: int = 5, seed: int = 1, max_rounds:
     """
     width = len(FEATURES)
     data = features.select("player_id", "features", array_to_vector("features").alias("v")).persist()
-    model = KMeans(k=k, seed=seed, featuresCol="v", predictionCol="cluster", maxIter=100, tol=0.0).fit(data)
+    model = KMeans(k=k, seed=seed, featuresCol="v", predictionCol="cluster").fit(data)
     assigned = model.transform(data).select("player_id", "features", F.col("cluster").cast("int").alias("cluster"))
     for _ in range(max_rounds):
         centres = _member_means(assigned, width)

@@ -203,24 +203,31 @@ def cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.cluster_summary(player_clustering_job(spark, tables_dir))
 
 
-def clustered_player_bios(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clustered players joined to their registered bio."""
-    clustered = player_clustering_job(spark, tables_dir)
-    players = read_table(spark, tables_dir, "players")
+def player_bios(clustered: DataFrame, players: DataFrame) -> DataFrame:
+    """Clustered players joined to their registered bio (inner join on player_id)."""
     return clustered.join(players, "player_id").select(
         "player_id", "cluster", "matches", "rating", "chemistry", "name", "birth_date", "role", "foot", "height", "weight"
     )
 
 
-def age_training_rows(spark: SparkSession, tables_dir: str, as_of: dt.date = AM.DEFAULT_AS_OF) -> DataFrame:
+def clustered_player_bios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clustered players joined to their registered bio."""
+    return player_bios(player_clustering_job(spark, tables_dir), read_table(spark, tables_dir, "players"))
+
+
+def training_rows(clustered: DataFrame, players: DataFrame, as_of: dt.date = AM.DEFAULT_AS_OF) -> DataFrame:
     """(player_id, x, y): squared age at ``as_of`` against the adjusted rating."""
-    clustered = player_clustering_job(spark, tables_dir)
-    players = read_table(spark, tables_dir, "players").filter(F.col("birth_date").isNotNull())
-    return clustered.join(players.select("player_id", "birth_date"), "player_id").select(
+    born = players.filter(F.col("birth_date").isNotNull()).select("player_id", "birth_date")
+    return clustered.join(born, "player_id").select(
         "player_id", AM.age_squared(F.col("birth_date"), F.lit(as_of)).alias("x"), F.col("rating").alias("y")
     )
 
 
+def age_training_rows(spark: SparkSession, tables_dir: str, as_of: dt.date = AM.DEFAULT_AS_OF) -> DataFrame:
+    """Training rows of the age model from the clustered players table."""
+    return training_rows(player_clustering_job(spark, tables_dir), read_table(spark, tables_dir, "players"), as_of)
+
+
 def age_rating_model(spark: SparkSession, tables_dir: str, as_of: dt.date = AM.DEFAULT_AS_OF) -> DataFrame:
     """Training rows with the fitted line, rmse and r2."""
     return AM.age_rating_model(age_training_rows(spark, tables_dir, as_of).persist())
