@@ -237,3 +237,167 @@ def predicted_ratings(spark: SparkSession, tables_dir: str, as_of: dt.date = AM.
     """Predicted rating from age for every registered player with a birth date."""
     slope, intercept = AM.fit_age_model(age_training_rows(spark, tables_dir, as_of))
     return AM.predict_ratings(read_table(spark, tables_dir, "players"), slope, intercept, F.lit(as_of))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _flag_sql(condition: str) -> str:
+    return f"CAST(COALESCE({condition}, FALSE) AS INTEGER)"
+
+
+def _has(tag: int) -> str:
+    return f"list_contains(t, {tag})"
+
+
+_COUNTER_SQL = {
+    "accurate_normal_pass": _flag_sql(f"c = 8 AND {_has(1801)}"),
+    "normal_pass": f"{_flag_sql(f'c = 8 AND {_has(1801)}')} + {_flag_sql(f'c = 8 AND {_has(1802)}')}",
+    "key_pass": _flag_sql(f"c = 8 AND {_has(302)}"),
+    "accurate_key_pass": _flag_sql(f"c = 8 AND {_has(302)} AND {_has(1801)}"),
+    "duels_won": _flag_sql(f"c = 1 AND {_has(703)}"),
+    "neutral_duels": _flag_sql(f"c = 1 AND {_has(702)}"),
+    "total_duels": " + ".join(_flag_sql(f"c = 1 AND {_has(t)}") for t in (701, 702, 703)),
+    "effective_free_kicks": _flag_sql(f"c = 3 AND {_has(1801)}"),
+    "penalties_scored": _flag_sql(f"c = 3 AND s = 35 AND {_has(101)}"),
+    "total_free_kicks": f"{_flag_sql(f'c = 3 AND {_has(1801)}')} + {_flag_sql(f'c = 3 AND {_has(1802)}')}",
+    "on_target_goal": _flag_sql(f"c = 10 AND {_has(1801)} AND {_has(101)}"),
+    "on_target_no_goal": _flag_sql(f"c = 10 AND {_has(1801)} AND NOT {_has(101)}"),
+    "total_shots": _flag_sql(f"c = 10 AND ({_has(1801)} OR {_has(1802)})"),
+    "fouls": _flag_sql("c = 2"),
+    "own_goals": _flag_sql(_has(102)),
+    "goals": _flag_sql(_has(101)),
+}
+
+EVENT_COUNTERS_SQL = (
+    "WITH e AS (SELECT id, any_value(match_id) AS match_id, any_value(player_id) AS player_id, "
+    "any_value(team_id) AS team_id, any_value(event_code) AS c, any_value(sub_event_code) AS s, "
+    "any_value(list_transform(tags, lambda x: x.id)) AS t FROM match_events GROUP BY id)\n"
+    "SELECT id, match_id, player_id, team_id, "
+    + ", ".join(f"{sql} AS {name}" for name, sql in _COUNTER_SQL.items())
+    + " FROM e"
+)
+
+PLAYER_MATCH_TOTALS_SQL = (
+    f"WITH c AS ({EVENT_COUNTERS_SQL})\nSELECT match_id, player_id, team_id, COUNT(*) AS n_events, "
+    + ", ".join(f"SUM({name}) AS {name}" for name in E.COUNTERS)
+    + " FROM c GROUP BY match_id, player_id, team_id"
+)
+
+TEAM_MATCH_TOTALS_SQL = f"""
+WITH c AS ({EVENT_COUNTERS_SQL})
+SELECT match_id, team_id, COUNT(*) AS n_events, SUM(normal_pass) AS passes, SUM(accurate_normal_pass) AS accurate_passes,
+  SUM(total_duels) AS total_duels, SUM(duels_won) AS duels_won, SUM(total_shots) AS total_shots,
+  SUM(on_target_goal) AS on_target_goal, SUM(fouls) AS fouls, SUM(goals) AS goals, SUM(own_goals) AS own_goals
+FROM c GROUP BY match_id, team_id
+"""
+
+_MATCH_TEAMS_SQL = """
+m AS (SELECT * FROM matches QUALIFY row_number() OVER (PARTITION BY wy_id) = 1),
+te AS (SELECT wy_id AS match_id, CASE WHEN duration = 'Regular' THEN 90 ELSE 120 END AS ft,
+         CAST(strptime(dateutc, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS kickoff, unnest(map_entries(teams_data)) AS e FROM m),
+t AS (SELECT match_id, TRY_CAST(e.key AS BIGINT) AS team_id, ft, kickoff, e.value.formation AS f FROM te)
+"""
+
+MATCH_HEADERS_SQL = """
+WITH m AS (SELECT * FROM matches QUALIFY row_number() OVER (PARTITION BY wy_id) = 1)
+SELECT wy_id AS match_id, CAST(strptime(dateutc, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS kickoff, duration,
+  CASE WHEN duration = 'Regular' THEN 90 ELSE 120 END AS full_time, NULLIF(winner, 0) AS winner, venue, gameweek
+FROM m
+"""
+
+_MINUTE_ROWS_SQL = f"""
+WITH {_MATCH_TEAMS_SQL},
+lu AS (SELECT match_id, team_id, ft, unnest(f.lineup) AS u FROM t),
+be AS (SELECT match_id, team_id, ft, unnest(f.bench) AS u FROM t),
+su AS (SELECT match_id, team_id, ft, unnest(f.substitutions) AS s FROM t),
+r AS (
+  SELECT match_id, team_id, ft, u.player_id AS player_id, 1 AS lu, 0 AS bench, 0 AS sub, 0 AS mins FROM lu
+  UNION ALL SELECT match_id, team_id, ft, u.player_id, 0, 1, 0, 0 FROM be
+  UNION ALL SELECT match_id, team_id, ft, s.player_in, 0, 0, 1, ft - s.minute FROM su
+  UNION ALL SELECT match_id, team_id, ft, s.player_out, 0, 0, 1, -(ft - s.minute) FROM su
+),
+g AS (SELECT match_id, team_id, player_id, MAX(ft) AS ft, MAX(lu) AS lu, MAX(bench) AS bench, MAX(sub) AS sub, SUM(mins) AS mins
+      FROM r WHERE player_id IS NOT NULL GROUP BY match_id, team_id, player_id)
+"""
+
+MINUTES_PLAYED_SQL = _MINUTE_ROWS_SQL + """
+SELECT match_id, team_id, player_id, CAST(lu * ft + mins AS INTEGER) AS minutes FROM g WHERE bench = 1 OR sub = 1
+"""
+
+MINUTES_PLAYED_CORRECTED_SQL = _MINUTE_ROWS_SQL + """
+SELECT match_id, team_id, player_id, CAST(LEAST(GREATEST(lu * ft + mins, 0), ft) AS INTEGER) AS minutes FROM g
+"""
+
+_MEMBERS_SQL = f"""
+WITH {_MATCH_TEAMS_SQL},
+lu AS (SELECT match_id, team_id, kickoff, unnest(f.lineup) AS u, TRUE AS started FROM t),
+be AS (SELECT match_id, team_id, kickoff, unnest(f.bench) AS u, FALSE AS started FROM t),
+mem AS (SELECT * FROM lu UNION ALL SELECT * FROM be)
+"""
+
+MATCH_SQUADS_SQL = _MEMBERS_SQL + """
+SELECT match_id, team_id, u.player_id AS player_id, started,
+  COALESCE(TRY_CAST(u.goals AS INTEGER), 0) AS goals, COALESCE(TRY_CAST(u.own_goals AS INTEGER), 0) AS own_goals,
+  COALESCE(TRY_CAST(u.yellow_cards AS INTEGER), 0) AS yellow_card_minute, COALESCE(TRY_CAST(u.red_cards AS INTEGER), 0) AS red_card_minute,
+  kickoff
+FROM mem
+"""
+
+MATCH_PROFILES_SQL = _MEMBERS_SQL + f""",
+agg AS (
+  SELECT match_id,
+    list_sort(COALESCE(list(u.player_id) FILTER (WHERE u.yellow_cards <> '0'), [])) AS yellow_cards,
+    list_sort(COALESCE(list(u.player_id) FILTER (WHERE u.red_cards <> '0'), [])) AS red_cards,
+    list_sort(COALESCE(list({{'player_id': u.player_id, 'team_id': team_id, 'count': COALESCE(TRY_CAST(u.goals AS INTEGER), 0)}})
+      FILTER (WHERE COALESCE(TRY_CAST(u.goals AS INTEGER), 0) > 0), [])) AS goals,
+    list_sort(COALESCE(list({{'player_id': u.player_id, 'team_id': team_id, 'count': COALESCE(TRY_CAST(u.own_goals AS INTEGER), 0)}})
+      FILTER (WHERE COALESCE(TRY_CAST(u.own_goals AS INTEGER), 0) > 0), [])) AS own_goals
+  FROM mem GROUP BY match_id
+),
+h AS ({MATCH_HEADERS_SQL})
+SELECT h.match_id, h.kickoff, h.duration, h.winner, h.venue, h.gameweek,
+  COALESCE(agg.yellow_cards, []) AS yellow_cards, COALESCE(agg.red_cards, []) AS red_cards,
+  COALESCE(agg.goals, []) AS goals, COALESCE(agg.own_goals, []) AS own_goals
+FROM h LEFT JOIN agg USING (match_id)
+"""
+
+PLAYER_MATCH_METRICS_SQL = f"""
+WITH tot AS ({PLAYER_MATCH_TOTALS_SQL}),
+mins AS ({MINUTES_PLAYED_SQL}),
+j AS (SELECT tot.*, COALESCE(mins.minutes, 90) AS minutes FROM tot LEFT JOIN mins USING (match_id, team_id, player_id)),
+r AS (
+  SELECT match_id, player_id, team_id, minutes, fouls, own_goals,
+    COALESCE((accurate_normal_pass + 2 * key_pass) / NULLIF(normal_pass + 2 * key_pass, 0), 0) AS pa,
+    (duels_won + 0.5 * neutral_duels) / NULLIF(total_duels, 0) AS de,
+    (effective_free_kicks + penalties_scored) / NULLIF(total_free_kicks, 0) AS fk,
+    (on_target_goal + 0.5 * on_target_no_goal) / NULLIF(total_free_kicks, 0) AS se
+  FROM j
+),
+c AS (SELECT *, (pa + de + fk + se) / 4 * CASE WHEN minutes = 90 THEN 1.05 ELSE minutes / 90 END AS contribution FROM r)
+SELECT match_id, player_id, team_id, minutes,
+  CAST(pa AS DOUBLE) AS pass_accuracy, CAST(COALESCE(de, 0) AS DOUBLE) AS duel_effectiveness,
+  CAST(COALESCE(fk, 0) AS DOUBLE) AS free_kick_effectiveness, CAST(COALESCE(se, 0) AS DOUBLE) AS shot_effectiveness,
+  CAST(COALESCE(contribution, 0) AS DOUBLE) AS contribution,
+  CAST(COALESCE(contribution - 0.05 * fouls - 0.005 * own_goals, 0) AS DOUBLE) AS performance
+FROM c
+"""
+
+MATCH_RATINGS_SQL = f"""
+WITH pm AS ({PLAYER_MATCH_METRICS_SQL}),
+r AS (SELECT match_id, player_id, team_id, FLOOR((0.5 + performance) / 2 * 100000 + 0.5) / 100000 AS rating FROM pm)
+SELECT match_id, player_id, team_id, rating, FLOOR((rating - 0.5) * 100000 + 0.5) / 100000 AS change FROM r
+"""
+
+FINAL_RATINGS_SQL = f"""
+WITH r AS ({MATCH_RATINGS_SQL})
+SELECT player_id, arg_max(rating, match_id * 1000000000 + team_id) AS rating, COUNT(*) AS matches FROM r GROUP BY player_id
+"""
+
+CAREER_TOTALS_SQL = f"""
+WITH pm AS ({PLAYER_MATCH_METRICS_SQL}),
+tot AS ({PLAYER_MATCH_TOTALS_SQL})
+SELECT pm.player_id, COUNT(*) AS matches, SUM(tot.fouls) AS fouls, SUM(tot.own_goals) AS own_goals,
+  AVG(pm.pass_accuracy) AS pass_accuracy, AVG(pm.shot_effectiveness) AS shot_effectiveness
+FROM pm JOIN tot USING (match_id, player_id, team_id) GROUP BY pm.player_id
+"""

@@ -112,3 +112,76 @@ SELECT s.key_id, s.word, c.countrycode,
   CASE WHEN regexp_full_match(s.total_strokes, '[0-9]+') THEN TRY_CAST(s.total_strokes AS INTEGER) END AS total_strokes
 FROM shape_stats s JOIN shapes c ON s.key_id = c.key_id
 """
+
+_SKETCH_CHECKS_SQL = r"""
+p AS (
+  SELECT line_no, line, COALESCE(json_valid(line), FALSE) AND regexp_matches(line, '^[ \t\n\r]*\{') AS obj FROM sketch_lines
+),
+f AS (
+  SELECT line_no, obj,
+    CASE WHEN obj THEN json_type(line, '$.word') END AS tw, CASE WHEN obj THEN json_extract_string(line, '$.word') END AS word,
+    CASE WHEN obj THEN json_type(line, '$.countrycode') END AS tc, CASE WHEN obj THEN json_extract_string(line, '$.countrycode') END AS cc,
+    CASE WHEN obj THEN json_type(line, '$.recognized') END AS tr, CASE WHEN obj THEN json_extract_string(line, '$.recognized') END AS rec,
+    CASE WHEN obj THEN json_type(line, '$.key_id') END AS tk, CASE WHEN obj THEN json_extract_string(line, '$.key_id') END AS key_id,
+    CASE WHEN obj THEN json_type(line, '$.drawing') END AS td,
+    CASE WHEN obj THEN json_type(line, '$.timestamp') END AS tt, CASE WHEN obj THEN json_extract_string(line, '$.timestamp') END AS ts,
+    CASE WHEN obj AND json_type(line, '$.drawing') = 'ARRAY' THEN json_extract(line, '$.drawing[*]') END AS strokes,
+    CASE WHEN obj THEN TRY_CAST(json_extract(line, '$.drawing[0][0][0]') AS DOUBLE) END AS x,
+    CASE WHEN obj THEN TRY_CAST(json_extract(line, '$.drawing[0][1][0]') AS DOUBLE) END AS y
+  FROM p
+),
+v AS (
+  SELECT *,
+    CASE
+      WHEN NOT obj THEN 'not_json'
+      WHEN tw IS NULL OR tw = 'NULL' OR tc IS NULL OR tc = 'NULL' OR tr IS NULL OR tr = 'NULL'
+        OR tk IS NULL OR tk = 'NULL' OR td IS NULL OR td = 'NULL' THEN 'missing_field'
+      WHEN tw <> 'VARCHAR' OR NOT regexp_full_match(word, '[\p{L}\s]*') THEN 'word'
+      WHEN tc <> 'VARCHAR' OR length(cc) <> 2 OR upper(cc) <> cc OR lower(cc) = cc THEN 'countrycode'
+      WHEN NOT (tr = 'BOOLEAN' OR (tr IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND TRY_CAST(rec AS DOUBLE) IN (0, 1))) THEN 'recognized'
+      WHEN tk <> 'VARCHAR' OR NOT regexp_full_match(key_id, '[0-9]{16}') THEN 'key_id'
+      WHEN td <> 'ARRAY' OR len(strokes) < 1
+        OR NOT list_bool_and(list_transform(strokes, lambda s: json_type(s) = 'ARRAY' AND json_array_length(s) = 2)) THEN 'drawing'
+    END AS reason,
+    CASE WHEN tr = 'BOOLEAN' THEN rec = 'true' ELSE TRY_CAST(rec AS DOUBLE) = 1 END AS recognized_flag
+  FROM f
+),
+ok AS (
+  SELECT word, cc AS countrycode, recognized_flag AS recognized, x, y,
+    CASE WHEN tt = 'VARCHAR' THEN left(ts, length(ts) - 4) END AS t
+  FROM v WHERE reason IS NULL
+),
+w AS (
+  SELECT *, COALESCE(regexp_full_match(t, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,6}')
+      AND dayofweek(try_strptime(left(t, 19), '%Y-%m-%d %H:%M:%S')) IN (0, 6), FALSE) AS weekend
+  FROM ok
+)
+"""
+
+SKETCH_VALIDATION_SQL = "WITH " + _SKETCH_CHECKS_SQL.replace("\n),\nok AS", "\n),\nok_unused AS") + """
+SELECT line_no, reason IS NULL AS valid, reason FROM v
+"""
+
+SKETCH_RECOGNITION_SQL = "WITH " + _SKETCH_CHECKS_SQL + """
+SELECT 'cat' AS word, COUNT(*) FILTER (WHERE recognized) AS recognized_count,
+  COUNT(*) FILTER (WHERE NOT recognized AND weekend) AS weekend_unrecognized_count
+FROM w WHERE word = 'cat'
+"""
+
+SKETCH_RECOGNITION_BY_WORD_SQL = "WITH " + _SKETCH_CHECKS_SQL + """
+SELECT word, COUNT(*) FILTER (WHERE recognized) AS recognized_count,
+  COUNT(*) FILTER (WHERE NOT recognized AND weekend) AS weekend_unrecognized_count
+FROM w GROUP BY word
+"""
+
+SKETCH_DISTANT_COUNTRY_SQL = "WITH " + _SKETCH_CHECKS_SQL + """
+SELECT countrycode, COUNT(*) AS count FROM w
+WHERE word = 'cat' AND x IS NOT NULL AND y IS NOT NULL AND sqrt(x * x + y * y) > 50
+GROUP BY countrycode ORDER BY countrycode
+"""
+
+SKETCH_DISTANT_BY_WORD_COUNTRY_SQL = "WITH " + _SKETCH_CHECKS_SQL + """
+SELECT word, countrycode, COUNT(*) AS count FROM w
+WHERE x IS NOT NULL AND y IS NOT NULL AND sqrt(x * x + y * y) > 50
+GROUP BY word, countrycode
+"""
