@@ -17,7 +17,7 @@ from corvid.operators.chemistry import pair_ends
 
 FEATURES = ("matches", "player_id", "fouls", "own_goals", "pass_accuracy", "shot_effectiveness", "rating")
 COLD_START_MATCHES = 5
-RELATIVE_SLACK = 1e-4
+CENTRE_TOLERANCE = 1e-12  # relative change of a centre coordinate treated as none
 
 
 def career_totals(metrics: DataFrame) -> DataFrame:
@@ -66,38 +66,43 @@ def _nearest(features: Column, centres: dict[int, list[float]]) -> tuple[Column,
     return best_id, best_d
 
 
-def _member_means(assigned: DataFrame, width: int) -> dict[int, list[float]]:
-    rows = assigned.groupBy("cluster").agg(*[F.avg(F.col("features")[i]).alias(f"f{i}") for i in range(width)]).collect()
+def _means_by_nearest(data: DataFrame, centres: dict[int, list[float]], width: int) -> dict[int, list[float]]:
+    """Mean feature vector of the points nearest to each centre (one aggregation)."""
+    nearest, _ = _nearest(F.col("features"), centres)
+    rows = data.groupBy(nearest.alias("cluster")).agg(*[F.avg(F.col("features")[i]).alias(f"f{i}") for i in range(width)]).collect()
     return {r["cluster"]: [r[f"f{i}"] for i in range(width)] for r in rows}
 
 
-def cluster_players(features: DataFrame, k: int = 5, seed: int = 1, max_rounds: int = 50) -> DataFrame:
+def _same_centres(a: dict[int, list[float]], b: dict[int, list[float]]) -> bool:
+    if a.keys() != b.keys():
+        return False
+    return all(abs(x - y) <= CENTRE_TOLERANCE * (1.0 + abs(x)) for c in a for x, y in zip(a[c], b[c]))
+
+
+def cluster_players(features: DataFrame, k: int = 5, seed: int = 1, max_iter: int = 200, max_rounds: int = 50) -> DataFrame:
     """(player_id, cluster, centre): k-means groups with each centre the mean of its members.
 
-    MLlib fits the model; a few Lloyd rounds then make the assignment
-    consistent with member means, so every player is nearest (within a
-    relative slack) to the centre of its own cluster.
+    MLlib fits the model; Lloyd rounds then continue from its centres until
+    they are the means of the points nearest to them, so every player is
+    nearest to the centre of its own cluster. Each round is one aggregation
+    with the k centres as literals, so the plan does not grow.
     """
     width = len(FEATURES)
-    data = features.select("player_id", "features", array_to_vector("features").alias("v")).persist()
-    model = KMeans(k=k, seed=seed, featuresCol="v", predictionCol="cluster").fit(data)
-    assigned = model.transform(data).select("player_id", "features", F.col("cluster").cast("int").alias("cluster"))
+    data = features.select("player_id", "features").persist()
+    vectors = data.select(array_to_vector("features").alias("v"))
+    model = KMeans(k=k, seed=seed, featuresCol="v", maxIter=max_iter, tol=CENTRE_TOLERANCE).fit(vectors)
+    centres = {i: [float(x) for x in c] for i, c in enumerate(model.clusterCenters())}
     for _ in range(max_rounds):
-        centres = _member_means(assigned, width)
-        nearest, nearest_d = _nearest(F.col("features"), centres)
-        own_d = F.lit(None).cast("double")
-        for cid, centre in centres.items():
-            own_d = F.when(F.col("cluster") == cid, _sq_dist(F.col("features"), centre)).otherwise(own_d)
-        # sqrt(own) <= sqrt(nearest) * (1 + slack)
-        off = assigned.filter(own_d > nearest_d * F.lit((1 + RELATIVE_SLACK) ** 2)).limit(1).count()
-        if off == 0:
+        means = _means_by_nearest(data, centres, width)
+        if _same_centres(means, centres):
+            centres = means
             break
-        assigned = assigned.select("player_id", "features", nearest.cast("int").alias("cluster")).checkpoint()
-    centres = _member_means(assigned, width)
+        centres = means
+    nearest, _ = _nearest(F.col("features"), centres)
+    assigned = data.select("player_id", "features", nearest.cast("int").alias("cluster"))
     centre_col = F.lit(None).cast("array<double>")
     for cid, centre in centres.items():
         centre_col = F.when(F.col("cluster") == cid, F.array(*[F.lit(float(c)) for c in centre])).otherwise(centre_col)
-    data.unpersist()
     return assigned.select("player_id", "cluster", centre_col.alias("centre"))
 
 
