@@ -25,8 +25,7 @@ def metrics(spark, data_root):
     return FJ.metrics_frame(spark, f"{data_root}/sf0.01").persist()
 
 
-def test_running_ratings_fold(metrics):
-    rows = metrics.select("match_id", "player_id", "team_id", "performance").collect()
+def _brute_running(rows):
     expected = {}
     careers = {}
     for r in rows:
@@ -36,8 +35,25 @@ def test_running_ratings_fold(metrics):
         for r in sorted(career, key=lambda x: (x.match_id, x.team_id)):
             rating = _round5((rating + Fraction(Decimal(repr(r.performance)))) / 2)
             expected[(r.match_id, pid, r.team_id)] = float(rating)
-    got = {(r.match_id, r.player_id, r.team_id): r.rating for r in R.running_ratings(metrics).collect()}
-    assert got == expected
+    return expected
+
+
+@pytest.mark.parametrize("segment_rows", [R.SEGMENT_ROWS, 7])
+def test_running_ratings_fold(metrics, segment_rows):
+    rows = metrics.select("match_id", "player_id", "team_id", "performance").collect()
+    got = {(r.match_id, r.player_id, r.team_id): r.rating for r in R.running_ratings(metrics, segment_rows).collect()}
+    assert got == _brute_running(rows)
+
+
+def test_running_ratings_split_long_careers(spark):
+    rng = np.random.default_rng(11)
+    rows = [(m, 0, 1 + m % 2, 0.0) for m in range(400)]  # a player whose performance is always 0
+    rows += [(m, 7, 3, float(round(rng.uniform(-0.3, 1.1), 6))) for m in range(300)]
+    rows += [(m, 8, 3, 0.64375) for m in range(0, 300, 3)]  # ties in the sixth decimal
+    metrics = spark.createDataFrame(rows, "match_id bigint, player_id bigint, team_id bigint, performance double")
+    got = {(r.match_id, r.player_id, r.team_id): r.rating for r in R.running_ratings(metrics, segment_rows=25).collect()}
+    want = _brute_running(metrics.collect())
+    assert got == want
 
 
 def test_chemistry_aggregates(metrics):
