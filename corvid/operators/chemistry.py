@@ -19,7 +19,13 @@ HALF = "0.5"
 
 def match_chemistry(ratings: DataFrame) -> DataFrame:
     """(match_id, player1, player2, coef) for every pair of rated rows in a match."""
-    rows = ratings.filter(F.col("player_id") != 0).select("match_id", "player_id", "team_id", F.col("change").cast(EXACT).alias("change"))
+    # One shuffle by match: both sides of the self-join reuse it, so the rating
+    # rows are computed once and joined partition by partition.
+    rows = (
+        ratings.filter(F.col("player_id") != 0)
+        .select("match_id", "player_id", "team_id", F.col("change").cast(EXACT).alias("change"))
+        .repartition("match_id")
+    )
     a = rows.select("match_id", F.col("player_id").alias("player1"), F.col("team_id").alias("t1"), F.col("change").alias("a"))
     b = rows.select("match_id", F.col("player_id").alias("player2"), F.col("team_id").alias("t2"), F.col("change").alias("b"))
     pairs = a.join(b, "match_id").filter(F.col("player1") < F.col("player2"))
