@@ -194,32 +194,22 @@ def top_ranked(ranks: DataFrame, k: int) -> DataFrame:
 
 
 def fixed_point_step(weighted: DataFrame, ranks: DataFrame) -> DataFrame:
-    """One unrounded step on (node, rank, delta).
+    """One unrounded step on a materialized vector (node, rank, delta).
 
     Returns (node, rank, delta, prev_delta): the new rank, its change, and
-    the change of the step before. The input vector is referenced once (a
-    left join from it), so chained steps keep a linear plan.
+    the change of the step before. The vector is joined to the edges by
+    source (the planner broadcasts it while it is small) and contributes
+    each node's own row, so nodes without in-links stay in the vector.
     """
-    joined = ranks.join(weighted, ranks["node"] == weighted["src"], "left")
-    rows = F.array(
-        F.struct(
-            F.col("dst").alias("node"),
-            (F.col("rank") / F.col("out_degree")).alias("share"),
-            F.lit(None).cast("double").alias("old"),
-            F.lit(None).cast("double").alias("old_delta"),
-        ),
-        F.struct(
-            F.col("node").alias("node"),
-            F.lit(0.0).alias("share"),
-            F.col("rank").alias("old"),
-            F.col("delta").alias("old_delta"),
-        ),
+    shares = weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src").select(
+        F.col("dst").alias("node"),
+        (F.col("rank") / F.col("out_degree")).alias("share"),
+        F.lit(None).cast("double").alias("old"),
+        F.lit(None).cast("double").alias("old_delta"),
     )
-    summed = (
-        joined.select(F.inline(rows))
-        .filter(F.col("node").isNotNull())
-        .groupBy("node")
-        .agg(F.sum("share").alias("s"), F.max("old").alias("old"), F.max("old_delta").alias("prev_delta"))
+    own = ranks.select("node", F.lit(0.0).alias("share"), F.col("rank").alias("old"), F.col("delta").alias("old_delta"))
+    summed = shares.unionByName(own).groupBy("node").agg(
+        F.sum("share").alias("s"), F.max("old").alias("old"), F.max("old_delta").alias("prev_delta")
     )
     new = F.lit(BASE) + F.lit(DAMPING) * F.col("s")
     return summed.select("node", new.alias("rank"), (new - F.col("old")).alias("delta"), "prev_delta")

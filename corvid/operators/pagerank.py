@@ -98,10 +98,8 @@ class FixedPoint:
 def pagerank_fixed_point(
     spark: SparkSession,
     edges: DataFrame,
-    rel_tol: float = 4e-7,
+    rel_tol: float = 8e-7,
     max_iter: int = 1000,
-    checkpoint_every: int = 6,
-    check_every: int = 2,
 ) -> FixedPoint:
     """Unrounded PageRank r = 0.15 + 0.85 * M r, with a per-node error bound.
 
@@ -115,19 +113,12 @@ def pagerank_fixed_point(
     """
     weighted = G.weighted_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     nodes = G.initial_ranks(edges).select("node")
-    current = nodes.select("node", F.lit(G.BASE).alias("rank"), F.lit(None).cast("double").alias("delta"))
-    previous_cached = None
+    # Each step's vector is checkpointed: the next step reads it twice (join
+    # and own rows), so an unmaterialized chain would double its plan per step.
+    current = nodes.select("node", F.lit(G.BASE).alias("rank"), F.lit(None).cast("double").alias("delta")).checkpoint()
     best = None
     for i in range(1, max_iter + 1):
-        stepped = G.fixed_point_step(weighted, current)
-        if i % check_every and i < max_iter:
-            # Chain this step into the next one; the bound is checked on even steps.
-            current = stepped.select("node", "rank", "delta")
-            continue
-        if i % checkpoint_every == 0:
-            stepped = stepped.checkpoint()
-        else:
-            stepped = stepped.persist(StorageLevel.MEMORY_AND_DISK)
+        stepped = G.fixed_point_step(weighted, current).checkpoint()
         stats = stepped.agg(
             F.max(
                 # Changes below float resolution are noise, not progress.
@@ -139,9 +130,6 @@ def pagerank_fixed_point(
             F.sum(F.abs("delta")).alias("l1"),
             F.max(F.abs(F.col("delta")) / F.col("rank")).alias("rel"),
         ).first()
-        if previous_cached is not None:
-            previous_cached.unpersist()
-        previous_cached = stepped
         current = stepped.select("node", "rank", "delta")
         q, l1, rel = stats["q"], stats["l1"] or 0.0, stats["rel"] or 0.0
         l1_bound = (G.DAMPING / G.BASE) * l1

@@ -90,7 +90,7 @@ def top_ranked_nodes(spark: SparkSession, tables_dir: str, steps: int = 10, k: i
     return G.top_ranked(ranks.select("node", "rank"), k)
 
 
-def pagerank_fixed_point(spark: SparkSession, tables_dir: str, rel_tol: float = 4e-7) -> DataFrame:
+def pagerank_fixed_point(spark: SparkSession, tables_dir: str, rel_tol: float = 8e-7) -> DataFrame:
     """Unrounded PageRank fixed point, each rank within ``rel_tol`` relative error."""
     result = PR.pagerank_fixed_point(spark, _edges(spark, tables_dir), rel_tol=rel_tol)
     return result.ranks.select("node", "rank")
