@@ -55,10 +55,14 @@ def adjacency(edges: DataFrame) -> DataFrame:
 
 
 def dangling_nodes(edges: DataFrame) -> DataFrame:
-    """Nodes that are a destination but never a source."""
-    dsts = edges.select(F.col("dst").alias("node"))
-    srcs = edges.select(F.col("src").alias("node"))
-    return dsts.join(srcs, "node", "left_anti").distinct()
+    """Nodes that are a destination but never a source.
+
+    Both sides are de-duplicated first, so a hub's many links collapse
+    map-side and the anti-join sees one row per node.
+    """
+    dsts = edges.select(F.col("dst").alias("node")).distinct()
+    srcs = edges.select(F.col("src").alias("node")).distinct()
+    return dsts.join(srcs, "node", "left_anti")
 
 
 def initial_ranks(edges: DataFrame) -> DataFrame:
