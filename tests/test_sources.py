@@ -41,7 +41,7 @@ def test_request_documents_and_responses(spark, scratch_dir):
     assert docs.count() == 2 and docs.select("request_id").distinct().count() == 2
     answers = spark.createDataFrame([(1, "player", '{"status":"ok"}'), (2, "match", '{"status":"no_match"}')], "request_id bigint, route string, answer string")
     files.write_responses(answers, f"{scratch_dir}/out")
-    assert sorted(os.listdir(f"{scratch_dir}/out")) == ["_SUCCESS", "route=match", "route=player"]
+    assert sorted(n for n in os.listdir(f"{scratch_dir}/out") if not n.startswith(".")) == ["_SUCCESS", "route=match", "route=player"]
     assert spark.read.json(f"{scratch_dir}/out/route=player").first().status == "ok"
 
 
