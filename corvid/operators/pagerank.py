@@ -61,14 +61,18 @@ def pagerank(
     for s in done:
         if s == last + 1:
             last = s
+    # A saved step may already meet the tolerance (an earlier run went on
+    # without one): the run ends at the first such step.
+    if tol is not None:
+        for s in range(1, last + 1):
+            saved = spark.read.parquet(f"{state_dir}/{_step_name(s)}")
+            if _settled(saved, tol):
+                return PageRankRun(saved, s)
     weighted = G.weighted_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     if last == 0:
         current = G.initial_rank_units(edges).withColumn("delta", F.lit(None).cast("bigint"))
     else:
         current = spark.read.parquet(f"{state_dir}/{_step_name(last)}")
-        if _settled(current, tol):
-            weighted.unpersist()
-            return PageRankRun(current, last)
     step = last
     while step < max_iter:
         step += 1

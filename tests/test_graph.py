@@ -64,6 +64,13 @@ def test_tolerance_stops_early(spark, edges, scratch_dir):
     run = PR.pagerank(spark, edges, f"{scratch_dir}/t", max_iter=200, tol=1e-5)
     assert run.steps < 200
     assert run.ranks.agg({"delta": "max"}).first()[0] <= 1
+    # A run without a tolerance saved more steps; a run with one still stops at the first settled step.
+    PR.pagerank(spark, edges, f"{scratch_dir}/u", max_iter=run.steps + 5)
+    again = PR.pagerank(spark, edges, f"{scratch_dir}/u", max_iter=run.steps + 5, tol=1e-5)
+    assert again.steps == run.steps
+    loose = PR.pagerank(spark, edges, f"{scratch_dir}/u", max_iter=run.steps + 5, tol=0.3)
+    fresh = PR.pagerank(spark, edges, f"{scratch_dir}/v", max_iter=run.steps + 5, tol=0.3)
+    assert loose.steps == fresh.steps < run.steps
 
 
 def test_rank_vector_round_trip(spark, edges, scratch_dir):
