@@ -186,8 +186,8 @@ def read_rank_vector(spark: SparkSession, path: str) -> DataFrame:
 def top_ranked(ranks: DataFrame, k: int) -> DataFrame:
     """The ``k`` highest ranks, ties broken by node text; with a 1-based position.
 
-    The limit runs as a per-partition top-k merged on the driver's side of
-    the plan, so only ``k`` rows ever meet in one task.
+    The limit runs as a top-k inside each partition followed by one merge of
+    those candidates, so no task ever sorts the whole vector.
     """
     best = ranks.orderBy(F.col("rank").desc(), F.col("node").asc()).limit(int(k))
     order = Window.orderBy(F.col("rank").desc(), F.col("node").asc())

@@ -1,4 +1,4 @@
-"""PageRank drivers: the rounded, resumable iteration and the unrounded fixed point.
+"""PageRank loops: the rounded, resumable iteration and the unrounded fixed point.
 
 Both loops keep the edge table persisted and cut the lineage of the rank
 vector every step, so a long run neither re-reads the link dump nor grows

@@ -239,7 +239,7 @@ def predicted_ratings(spark: SparkSession, tables_dir: str, as_of: dt.date = AM.
     return AM.predict_ratings(read_table(spark, tables_dir, "players"), slope, intercept, F.lit(as_of))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 
 def _flag_sql(condition: str) -> str:

@@ -96,7 +96,7 @@ def pagerank_fixed_point(spark: SparkSession, tables_dir: str, rel_tol: float =
     return result.ranks.select("node", "rank")
 
 
-# Reference SQL (DuckDB) for the edge parser and the degree tables.
+# Expected-result SQL (DuckDB) for the edge parser and the degree tables.
 EDGES_SQL = """
 WITH t AS (
   SELECT line_no, regexp_extract_all(line, '\\S+') AS tok FROM link_lines WHERE NOT starts_with(line, '#')

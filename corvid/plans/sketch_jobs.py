@@ -82,7 +82,7 @@ def shape_sparse_country_job(
     )
 
 
-# Reference SQL (DuckDB) for the shape jobs, over views named after the tables.
+# Expected-result SQL (DuckDB) for the shape jobs, over views named after the tables.
 SHAPE_AVERAGE_STROKES_SQL = """
 WITH kept AS (
   SELECT word, recognized = 'True' AS rec, CAST(total_strokes AS BIGINT) AS n
