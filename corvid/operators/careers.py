@@ -106,6 +106,15 @@ def cluster_players(features: DataFrame, k: int = 5, seed: int = 1, max_iter: in
     return assigned.select("player_id", "cluster", centre_col.alias("centre"))
 
 
+def with_centres(clustered: DataFrame) -> DataFrame:
+    """(player_id, cluster, centre) with ``centre`` the mean feature vector of the cluster."""
+    width = len(FEATURES)
+    means = clustered.groupBy("cluster").agg(
+        F.array(*[F.avg(F.col("features")[i]) for i in range(width)]).alias("centre")
+    )
+    return clustered.join(means, "cluster").select("player_id", "cluster", "centre")
+
+
 def cold_start(career_rated: DataFrame, pairs: DataFrame, clusters: DataFrame) -> DataFrame:
     """(player_id, cluster, matches, cold_start, rating, chemistry).
 

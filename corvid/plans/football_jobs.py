@@ -22,7 +22,8 @@ from corvid.operators import metrics as MT
 from corvid.operators import ratings as R
 from corvid.session import job_dir
 from corvid.sources.sinks import write_table
-from corvid.sources.tables import read_table
+from corvid.sources import fs
+from corvid.sources.tables import read_table, table_path
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,30 +150,41 @@ def player_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def player_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five k-means clusters of the player features."""
-    return C.cluster_players(player_features(spark, tables_dir))
+    """Five k-means clusters of the player features, with each cluster's mean vector."""
+    clustered = player_clustering_job(spark, tables_dir).select("player_id", "cluster", "features")
+    return C.with_centres(clustered)
+
+
+def _football_inputs(tables_dir: str) -> tuple[str, ...]:
+    return (table_path(tables_dir, "match_events"), table_path(tables_dir, "matches"))
+
+
+METRICS_TABLES = ("metrics", "rating_changes", "final_ratings", "chemistry")
 
 
 def player_metrics_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write metrics, rating changes, final ratings and chemistry; return the metrics.
 
-    Reruns overwrite. Player 0 rows stay in metrics and ratings but never
-    enter chemistry pairs.
+    Reruns overwrite. In the default folder, which is tied to the files of
+    the input tables, finished tables of an earlier run over the same files
+    are read instead of rewritten. Player 0 rows stay in metrics and ratings
+    but never enter chemistry pairs.
     """
-    out = out_dir or job_dir(spark, "player_metrics", tables_dir)
-    write_table(metrics_frame(spark, tables_dir), f"{out}/metrics")
-    metrics = spark.read.parquet(f"{out}/metrics")
-    ratings_path = write_table(R.match_ratings(metrics), f"{out}/rating_changes")
-    ratings = spark.read.parquet(ratings_path)
-    write_table(R.final_ratings(ratings), f"{out}/final_ratings")
-    write_table(CH.match_chemistry(ratings), f"{out}/chemistry")
-    return MT.metrics_output(metrics)
-
-
-def clustered_players(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or job_dir(spark, "player_metrics", tables_dir, _football_inputs(tables_dir))
+    if out_dir is not None or not all(fs.committed(spark, f"{out}/{t}") for t in METRICS_TABLES):
+        write_table(metrics_frame(spark, tables_dir), f"{out}/metrics")
+        metrics = spark.read.parquet(f"{out}/metrics")
+        ratings_path = write_table(R.match_ratings(metrics), f"{out}/rating_changes")
+        ratings = spark.read.parquet(ratings_path)
+        write_table(R.final_ratings(ratings), f"{out}/final_ratings")
+        write_table(CH.match_chemistry(ratings), f"{out}/chemistry")
+    return MT.metrics_output(spark.read.parquet(f"{out}/metrics"))
+
+
+def clustered_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cold-start-adjusted clusters with features, from the written metrics tables."""
-    src = out_dir or job_dir(spark, "player_metrics", tables_dir)
-    player_metrics_job(spark, tables_dir, src)
+    src = job_dir(spark, "player_metrics", tables_dir, _football_inputs(tables_dir))
+    player_metrics_job(spark, tables_dir)
     metrics = spark.read.parquet(f"{src}/metrics")
     finals = spark.read.parquet(f"{src}/final_ratings")
     pairs = CH.pair_chemistry(spark.read.parquet(f"{src}/chemistry"))
@@ -184,11 +196,17 @@ def clustered_players(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def player_clustering_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write and return the clustered players table."""
-    out = out_dir or job_dir(spark, "player_clustering", tables_dir)
-    table = clustered_players(spark, tables_dir)
-    write_table(table, f"{out}/clustered_players")
-    return spark.read.parquet(f"{out}/clustered_players").select(
+    """Write and return the clustered players table.
+
+    In the default folder, tied to the files of the input tables, a finished
+    table of an earlier run is read back, so every query built on the
+    clusters in a session sees the same assignment.
+    """
+    out = out_dir or job_dir(spark, "player_clustering", tables_dir, _football_inputs(tables_dir))
+    target = f"{out}/clustered_players"
+    if out_dir is not None or not fs.committed(spark, target):
+        write_table(clustered_players(spark, tables_dir), target)
+    return spark.read.parquet(target).select(
         "player_id", "cluster", "matches", "cold_start", "rating", "chemistry", "features"
     )
 

@@ -53,11 +53,17 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, source: str) -> str:
+def job_dir(spark: SparkSession, job: str, source: str, inputs: tuple[str, ...] = ()) -> str:
     """A stable folder for ``job`` run over the tables at ``source``.
 
     The same inputs map to the same folder, so a rerun overwrites its own
     output and a stopped streaming job resumes from its own checkpoint.
+    With ``inputs`` (paths of the input tables) the folder also depends on
+    their files, so a folder's finished output always belongs to the
+    current version of those tables.
     """
-    digest = hashlib.sha1(f"{__version__}:{source.rstrip('/')}".encode()).hexdigest()[:12]
+    from corvid.sources.fs import fingerprint
+
+    key = f"{__version__}:{source.rstrip('/')}:" + "||".join(fingerprint(spark, p) for p in inputs)
+    digest = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/corvid/{job}/{digest}"

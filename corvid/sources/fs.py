@@ -22,3 +22,24 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Names, sizes and modification times of every file under ``path``, as one string.
+
+    Two equal fingerprints mean the files were not rewritten in between.
+    """
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return f"{path}:missing"
+    entries = []
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        entries.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
+    return "|".join(sorted(entries))
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    return exists(spark, f"{path}/_SUCCESS")
