@@ -14,7 +14,11 @@ from corvid.operators import graph as G
 from corvid.operators import pagerank as PR
 from corvid.session import job_dir
 from corvid.sources.sinks import write_table
-from corvid.sources.tables import read_table
+from corvid.sources.tables import read_table, table_path
+
+
+def _dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    return job_dir(spark, job, tables_dir, (table_path(tables_dir, "link_lines"),))
 
 
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +52,7 @@ def rank_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_adjacency_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write sorted adjacency lists and the initial ``node,rank`` vector; return the lists."""
-    out = out_dir or job_dir(spark, "link_adjacency", tables_dir)
+    out = out_dir or _dir(spark, "link_adjacency", tables_dir)
     edges = _edges(spark, tables_dir)
     write_table(G.adjacency(edges), f"{out}/adjacency")
     G.write_rank_vector(G.initial_rank_units(edges), f"{out}/ranks_0")
@@ -57,7 +61,7 @@ def link_adjacency_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def pagerank_step_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One rounded step from the saved initial vector; writes and returns the next vector."""
-    out = out_dir or job_dir(spark, "link_adjacency", tables_dir)
+    out = out_dir or _dir(spark, "link_adjacency", tables_dir)
     link_adjacency_job(spark, tables_dir, out)
     start = G.read_rank_vector(spark, f"{out}/ranks_0")
     weighted = G.weighted_edges(_edges(spark, tables_dir))
@@ -77,7 +81,7 @@ def pagerank_job(
     Every step is saved under ``state_dir``; a rerun resumes from the last
     saved step. The final vector is also written as ``node,rank`` text.
     """
-    state = state_dir or f"{job_dir(spark, 'pagerank', tables_dir)}/steps"
+    state = state_dir or f"{_dir(spark, 'pagerank', tables_dir)}/steps"
     run = PR.pagerank(spark, _edges(spark, tables_dir), state, max_iter=max_iter, tol=tol)
     final = f"{state}/../final_{run.steps:06d}"
     G.write_rank_vector(run.ranks, final)
