@@ -112,3 +112,26 @@ def team_match_totals(counters: DataFrame) -> DataFrame:
     return counters.groupBy("match_id", "team_id").agg(
         F.count("*").alias("n_events"), *[F.sum(src).cast("bigint").alias(name) for name, src in picked.items()]
     )
+
+
+REPORT_TOTALS = ("n_events", "passes", "accurate_passes", "total_duels", "duels_won", "total_shots", "on_target_goal", "fouls", "goals", "own_goals")
+
+
+def side_by_side(headers: DataFrame, sides: DataFrame, team_totals: DataFrame, names: DataFrame) -> DataFrame:
+    """Match headers with the two teams' totals as ``a_*`` and ``b_*`` columns.
+
+    Teams are those of the match record, ordered by team id; each match
+    record has its own row even when one team has no events.
+    """
+    per_team = sides.join(team_totals, ["match_id", "team_id"], "left").join(names, "team_id", "left")
+    packed = per_team.select(
+        "match_id",
+        F.struct("team_id", "team_name", "side", "score", *REPORT_TOTALS).alias("t"),
+    )
+    pairs = packed.groupBy("match_id").agg(F.array_sort(F.collect_list("t")).alias("teams"))
+    a, b = F.get(F.col("teams"), 0), F.get(F.col("teams"), 1)
+    cols = [a[f].alias(f"a_{f}") for f in ("team_id", "team_name", "side", "score", *REPORT_TOTALS)]
+    cols += [b[f].alias(f"b_{f}") for f in ("team_id", "team_name", "side", "score", *REPORT_TOTALS)]
+    return headers.join(pairs, "match_id", "left").select(
+        "match_id", "kickoff", "duration", "venue", "gameweek", "winner", *cols
+    )

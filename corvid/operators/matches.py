@@ -65,6 +65,13 @@ def _teams(matches: DataFrame) -> DataFrame:
     )
 
 
+def match_teams(matches: DataFrame) -> DataFrame:
+    """(match_id, team_id, side, score) per team entry of each distinct match."""
+    return distinct_matches(matches).select(F.col("wy_id").alias("match_id"), F.explode("teams_data").alias("key", "team")).select(
+        "match_id", F.col("key").try_cast("bigint").alias("team_id"), F.col("team.side").alias("side"), F.col("team.score").alias("score")
+    )
+
+
 def match_squads(matches: DataFrame) -> DataFrame:
     """One row per line-up (started) and bench listing, with goals and card minutes as ints."""
     teams = _teams(matches)

@@ -202,3 +202,30 @@ def distant_counts_by_country(valid: DataFrame, word: str, k: float) -> DataFram
 def distant_counts_by_word_country(valid: DataFrame, k: float) -> DataFrame:
     """Per word and country, sketches starting beyond ``k``."""
     return starts_beyond(valid, k).groupBy("word", "countrycode").agg(F.count("*").alias("count"))
+
+
+def stroke_profile(lines: DataFrame) -> DataFrame:
+    """(word, n_strokes, sketches, recognized_share, mean_points_per_stroke) over valid sketches.
+
+    Points of a stroke are the length of its x array; the mean is over all
+    strokes of the group's sketches.
+    """
+    parsed = parse_sketch_lines(lines)
+    v = F.col("_v")
+    strokes = F.try_variant_get(v, "$.drawing", "array<array<variant>>")
+    points = F.aggregate(
+        F.transform(strokes, lambda s: F.coalesce(F.size(F.try_variant_get(s[0], "$", "array<variant>")), F.lit(0))),
+        F.lit(0).cast("bigint"),
+        lambda acc, n: acc + n,
+    )
+    valid = parsed.filter(_rejection_reason(v, F.col("_object")).isNull()).select(
+        J.string_value(J.field(v, "word")).alias("word"),
+        F.size(strokes).alias("n_strokes"),
+        _recognized_flag(J.field(v, "recognized")).alias("recognized"),
+        points.alias("points"),
+    )
+    return valid.groupBy("word", "n_strokes").agg(
+        F.count("*").alias("sketches"),
+        (F.count_if("recognized") / F.count("*")).alias("recognized_share"),
+        (F.sum("points") / F.sum("n_strokes")).alias("mean_points_per_stroke"),
+    )

@@ -52,6 +52,19 @@ def team_match_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.team_match_totals(E.event_counters(_events(spark, tables_dir)))
 
 
+def match_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per match with a record: header plus both teams' event totals side by side.
+
+    Teams are ordered by team id (``team_a`` < ``team_b``); a team without
+    events gets null totals. Names come from ``teams`` when known.
+    """
+    headers = M.match_headers(_matches(spark, tables_dir))
+    sides = M.match_teams(_matches(spark, tables_dir))
+    totals = E.team_match_totals(E.event_counters(_events(spark, tables_dir)))
+    names = read_table(spark, tables_dir, "teams").select("team_id", F.col("name").alias("team_name"))
+    return E.side_by_side(headers, sides, totals, names)
+
+
 def match_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One header per match."""
     return M.match_headers(_matches(spark, tables_dir))

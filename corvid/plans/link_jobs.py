@@ -81,13 +81,34 @@ def pagerank_job(
     Every step is saved under ``state_dir``; a rerun resumes from the last
     saved step. The final vector is also written as ``node,rank`` text.
     """
-    state = state_dir or f"{_dir(spark, 'pagerank', tables_dir)}/steps"
+    base = _dir(spark, "pagerank", tables_dir)
+    state = state_dir or f"{base}/steps"
     run = PR.pagerank(spark, _edges(spark, tables_dir), state, max_iter=max_iter, tol=tol)
-    final = f"{state}/../final_{run.steps:06d}"
+    final = f"{base}/final_vector" if state_dir is None else f"{state_dir.rstrip('/')}_final"
     G.write_rank_vector(run.ranks, final)
     return G.ranks_from_units(run.ranks).withColumn("steps", F.lit(run.steps).cast("int"))
 
 
+def pagerank_convergence(spark: SparkSession, tables_dir: str, max_iter: int = 10) -> DataFrame:
+    """Per rounded PageRank step: the largest rank change and how many nodes moved.
+
+    Reads the steps the PageRank job saved (running it first), to choose
+    ``max_iter`` and ``tol`` from data.
+    """
+    pagerank_job(spark, tables_dir, max_iter=max_iter)
+    steps = spark.read.parquet(f"{_dir(spark, 'pagerank', tables_dir)}/steps")
+    return (
+        steps.filter(F.col("step") <= max_iter)
+        .groupBy(F.col("step").cast("int").alias("step"))
+        .agg(
+            (F.max("delta") / F.lit(G.SCALE)).alias("max_change"),
+            F.count_if(F.col("delta") > 0).alias("nodes_changed"),
+            F.count("*").alias("nodes"),
+        )
+        .orderBy("step")
+    )
+
+
 def top_ranked_nodes(spark: SparkSession, tables_dir: str, steps: int = 10, k: int = 100) -> DataFrame:
     """The ``k`` best nodes after ``steps`` rounded PageRank steps."""
     ranks = pagerank_job(spark, tables_dir, max_iter=steps)

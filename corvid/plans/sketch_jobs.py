@@ -58,6 +58,11 @@ def sketch_distant_by_word_country(spark: SparkSession, tables_dir: str, k: floa
     return K.distant_counts_by_word_country(K.valid_sketches(_lines(spark, tables_dir)), k)
 
 
+def sketch_stroke_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per word and stroke count: valid sketches, share of them recognized, mean points per stroke."""
+    return K.stroke_profile(_lines(spark, tables_dir))
+
+
 def shape_average_strokes_job(spark: SparkSession, tables_dir: str, word: str = "cat") -> DataFrame:
     """Mean strokes of recognized and unrecognized sketches of ``word``."""
     return S.average_strokes(read_table(spark, tables_dir, "shape_stats"), word)

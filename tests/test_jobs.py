@@ -45,3 +45,42 @@ def test_cluster_queries_share_one_assignment(spark, sf0001):
         assert np.allclose(r.centre, np.mean(members, axis=0))
     summary = {r.cluster: r.players for r in FJ.cluster_summary(spark, sf0001).collect()}
     assert sum(summary.values()) == len(clustered)
+
+
+def test_match_report_matches_team_totals(spark, sf0001):
+    report = FJ.match_report(spark, sf0001).collect()
+    totals = {(r.match_id, r.team_id): r for r in FJ.team_match_totals(spark, sf0001).collect()}
+    headers = {r.match_id for r in FJ.match_headers(spark, sf0001).collect()}
+    assert {r.match_id for r in report} == headers
+    for r in report:
+        assert r.a_team_id < r.b_team_id
+        for side in ("a", "b"):
+            t = totals.get((r.match_id, r[f"{side}_team_id"]))
+            assert r[f"{side}_passes"] == (t.passes if t else None)
+            assert r[f"{side}_goals"] == (t.goals if t else None)
+
+
+def test_stroke_profile_counts_valid_sketches(spark, sf001):
+    from corvid.plans import sketch_jobs
+
+    profile = sketch_jobs.sketch_stroke_profile(spark, sf001).collect()
+    valid = {r.line_no for r in sketch_jobs.sketch_validation(spark, sf001).collect() if r.valid}
+    records = [r for r in sketch_jobs.sketch_records(spark, sf001).collect() if r.line_no in valid]
+    assert sum(r.sketches for r in profile) == len(records)
+    cats = {r.n_strokes: r for r in profile if r.word == "cat"}
+    for n, row in cats.items():
+        group = [r for r in records if r.word == "cat" and r.n_strokes == n]
+        assert row.sketches == len(group)
+        points = sum(len(s[0]) for r in group for s in r.drawing)
+        assert abs(row.mean_points_per_stroke - points / (n * len(group))) < 1e-12
+
+
+def test_pagerank_convergence_reports_each_step(spark, sf0001):
+    from corvid.plans import link_jobs
+
+    steps = link_jobs.pagerank_convergence(spark, sf0001, max_iter=3).collect()
+    assert [r.step for r in steps] == [1, 2, 3]
+    r0 = {r.node: r.rank for r in link_jobs.initial_ranks(spark, sf0001).collect()}
+    r1 = {r.node: r.rank for r in link_jobs.pagerank_job(spark, sf0001, max_iter=1).collect()}
+    assert abs(steps[0].max_change - max(abs(r1[n] - r0[n]) for n in r0)) < 1e-9
+    assert steps[0].nodes == len(r0)
