@@ -3,8 +3,8 @@
 One streaming query reads feed lines, classifies them and drops repeats by
 (kind, id): an event counts once per event id and a match record once per
 ``wyId``, however late or often it arrives. The de-duplication state lives
-in the query's checkpoint; for a long-running feed a RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) keeps it off the heap.
+in the query's checkpoint, in a RocksDB state store unless the session
+names another provider (``spark.sql.streaming.stateStore.providerClass``).
 
 Each micro-batch then writes, into a ``batch_id=<n>`` partition that a
 replay of the same batch overwrites:
@@ -31,6 +31,9 @@ from corvid.sources import fs
 from corvid.streaming import feed as FD
 
 TABLES = ("event_counters", "player_partials", "match_profiles", "minutes", "squads", "rejects")
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -108,6 +111,12 @@ def ingest_feed(
     ``available_now`` processes everything present and stops (batch-style
     runs and tests); otherwise a micro-batch runs every ``processing_time``.
     """
+    spark = lines.sparkSession
+    # The de-duplication state holds every id seen; keep it in RocksDB (off
+    # the heap) unless the session chose a provider. A restarted query keeps
+    # the provider recorded in its checkpoint.
+    if spark.conf.get(STATE_STORE_KEY, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
     writer = (
         deduplicated_feed(lines)
         .writeStream.option("checkpointLocation", f"{out_dir}/_checkpoint")
