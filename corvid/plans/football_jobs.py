@@ -194,6 +194,12 @@ def player_metrics_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     return MT.metrics_output(spark.read.parquet(f"{out}/metrics"))
 
 
+def written_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The metrics table of the metrics job (with fouls and own goals), run first if needed."""
+    player_metrics_job(spark, tables_dir)
+    return spark.read.parquet(f"{job_dir(spark, 'player_metrics', tables_dir, _football_inputs(tables_dir))}/metrics")
+
+
 def clustered_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cold-start-adjusted clusters with features, from the written metrics tables."""
     src = job_dir(spark, "player_metrics", tables_dir, _football_inputs(tables_dir))
