@@ -420,6 +420,27 @@ SELECT match_id, player_id, team_id, minutes,
 FROM c
 """
 
+PLAYER_MATCH_METRICS_CORRECTED_SQL = f"""
+WITH tot AS ({PLAYER_MATCH_TOTALS_SQL}),
+mins AS ({MINUTES_PLAYED_CORRECTED_SQL}),
+j AS (SELECT tot.*, COALESCE(mins.minutes, 90) AS minutes FROM tot LEFT JOIN mins USING (match_id, team_id, player_id)),
+r AS (
+  SELECT match_id, player_id, team_id, minutes, fouls, own_goals,
+    COALESCE((accurate_normal_pass + accurate_key_pass) / NULLIF(normal_pass + key_pass, 0), 0) AS pa,
+    COALESCE((duels_won + 0.5 * neutral_duels) / NULLIF(total_duels, 0), 0) AS de,
+    COALESCE((effective_free_kicks + penalties_scored) / NULLIF(total_free_kicks, 0), 0) AS fk,
+    COALESCE((on_target_goal + 0.5 * on_target_no_goal) / NULLIF(total_shots, 0), 0) AS se
+  FROM j
+),
+c AS (SELECT *, (pa + de + fk + se) / 4 * CASE WHEN minutes = 90 THEN 1.05 ELSE minutes / 90 END AS contribution FROM r)
+SELECT match_id, player_id, team_id, minutes,
+  CAST(pa AS DOUBLE) AS pass_accuracy, CAST(de AS DOUBLE) AS duel_effectiveness,
+  CAST(fk AS DOUBLE) AS free_kick_effectiveness, CAST(se AS DOUBLE) AS shot_effectiveness,
+  CAST(contribution AS DOUBLE) AS contribution,
+  CAST(contribution - 0.05 * fouls - 0.005 * own_goals AS DOUBLE) AS performance
+FROM c
+"""
+
 MATCH_RATINGS_SQL = f"""
 WITH pm AS ({PLAYER_MATCH_METRICS_SQL}),
 r AS (SELECT match_id, player_id, team_id, FLOOR((0.5 + performance) / 2 * 100000 + 0.5) / 100000 AS rating FROM pm)

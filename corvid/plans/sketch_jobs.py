@@ -102,6 +102,23 @@ SELECT 'cat' AS word,
 FROM kept
 """
 
+SHAPE_STROKES_BY_WORD_SQL = """
+WITH kept AS (
+  SELECT word, recognized = 'True' AS rec, CAST(total_strokes AS BIGINT) AS n
+  FROM shape_stats
+  WHERE recognized IN ('True', 'False') AND regexp_full_match(total_strokes, '[0-9]+')
+)
+SELECT word,
+  COALESCE(CAST(FLOOR((SUM(n) FILTER (WHERE rec) * 200000 + COUNT(*) FILTER (WHERE rec))
+       / (2 * NULLIF(COUNT(*) FILTER (WHERE rec), 0))) AS DOUBLE) / 100000, 0) AS avg_strokes_recognized,
+  COALESCE(CAST(FLOOR((SUM(n) FILTER (WHERE NOT rec) * 200000 + COUNT(*) FILTER (WHERE NOT rec))
+       / (2 * NULLIF(COUNT(*) FILTER (WHERE NOT rec), 0))) AS DOUBLE) / 100000, 0) AS avg_strokes_unrecognized,
+  COUNT(*) FILTER (WHERE rec) AS n_recognized,
+  COUNT(*) FILTER (WHERE NOT rec) AS n_unrecognized
+FROM kept
+GROUP BY word
+"""
+
 SHAPE_SPARSE_COUNTRY_SQL = """
 SELECT c.countrycode, COUNT(*) AS count
 FROM shape_stats s JOIN shapes c ON s.key_id = c.key_id
