@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+from fractions import Fraction
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from corvid.operators import graph as G
 from corvid.operators import pagerank as PR
+from corvid.plans import link_jobs
 
 LINES = [
     "# crawl header",
@@ -120,3 +125,45 @@ def test_degrees_and_contributions(spark, edges):
 def test_top_ranked(spark, edges):
     ranks = spark.createDataFrame([("b", 1.0), ("a", 1.0), ("c", 2.0), ("d", 0.5)], "node string, rank double")
     assert [tuple(r) for r in G.top_ranked(ranks, 3).collect()] == [(1, "c", 2.0), (2, "a", 1.0), (3, "b", 1.0)]
+
+
+def _brute_force_rounded(lines, steps):
+    """Rounded PageRank in exact rationals: ranks as integer 1e-5 units per step."""
+    pairs = []
+    for line in lines:
+        if line is None or line.startswith("#"):
+            continue
+        tokens = line.split()
+        if len(tokens) == 2:
+            pairs.append((tokens[0], tokens[1]))
+    distinct = set(pairs)
+    out_degree = {}
+    for s, _ in distinct:
+        out_degree[s] = out_degree.get(s, 0) + 1
+    units = {d: 0 for _, d in pairs}
+    units.update({s: 100_000 for s, _ in pairs})
+    history = []
+    for _ in range(steps):
+        received = {n: Fraction(0) for n in units}
+        for s, d in distinct:
+            received[d] += Fraction(units[s], out_degree[s])
+        # units = floor(15000 + 0.85 * received + 0.5), half up on the exact value
+        units = {n: int((Fraction(15_000) + Fraction(85, 100) * r + Fraction(1, 2)) // 1) for n, r in received.items()}
+        history.append(units)
+    return history
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rounded_steps_match_exact_rationals(spark, data_root, scale, scratch_dir):
+    tables_dir = os.path.join(data_root, scale)
+    lines = pd.read_parquet(os.path.join(tables_dir, "link_lines.parquet"), columns=["line"])["line"].tolist()
+    expected = _brute_force_rounded(lines, 3)
+
+    one = link_jobs.pagerank_step_job(spark, tables_dir, out_dir=f"{scratch_dir}/step")
+    got_one = {r.node: round(r.rank * 100_000) for r in one.collect()}
+    assert got_one == expected[0]
+
+    three = link_jobs.pagerank_job(spark, tables_dir, max_iter=3, state_dir=f"{scratch_dir}/steps")
+    got_three = {r.node: round(r.rank * 100_000) for r in three.collect()}
+    assert got_three == expected[2]
+    assert min(got_three.values()) >= 15_000
