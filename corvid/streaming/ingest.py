@@ -62,10 +62,18 @@ def read_text_feed(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def deduplicated_feed(lines: DataFrame) -> DataFrame:
+def deduplicated_feed(lines: DataFrame, resend_horizon: str | None = None) -> DataFrame:
     """Classified lines with repeats removed: events by id, matches by wyId.
 
     Rejects are keyed by their offset, so each reject line is kept once.
+    Without ``resend_horizon`` every id ever seen stays in the state, so a
+    repeat is dropped however late it comes. With a horizon such as
+    ``"6 hours"``, a repeat is dropped when it arrives within that delay of
+    the first copy (by ``arrived_at``, or the batch time when it is
+    missing), and Spark evicts an id once the watermark has passed it, so
+    the state stays bounded on a feed that runs for months. A line
+    arriving more than the horizon behind the newest arrival is then late
+    and dropped, so use it only where arrival times do not run backwards.
     """
     classified = FD.classify(lines)
     ident = (
@@ -73,7 +81,16 @@ def deduplicated_feed(lines: DataFrame) -> DataFrame:
         .when(F.col("kind") == FD.MATCH, F.col("match_id").cast("string"))
         .otherwise(F.concat(F.lit("offset:"), F.col("offset").cast("string"), F.lit(":"), F.col("line")))
     )
-    return classified.withColumn("ident", ident).dropDuplicates(["kind", "ident"])
+    keyed = classified.withColumn("ident", ident)
+    if resend_horizon is None:
+        return keyed.dropDuplicates(["kind", "ident"])
+    seen_at = F.coalesce(F.col("arrived_at"), F.current_timestamp())
+    return (
+        keyed.withColumn("_seen_at", seen_at)
+        .withWatermark("_seen_at", resend_horizon)
+        .dropDuplicatesWithinWatermark(["kind", "ident"])
+        .drop("_seen_at")
+    )
 
 
 def _write_partition(df: DataFrame, out_dir: str, table: str, batch_id: int) -> None:
@@ -105,11 +122,14 @@ def ingest_feed(
     out_dir: str,
     available_now: bool = True,
     processing_time: str = "1 second",
+    resend_horizon: str | None = None,
 ) -> StreamingQuery:
     """Start the ingest query over the streaming DataFrame ``lines``.
 
     ``available_now`` processes everything present and stops (batch-style
     runs and tests); otherwise a micro-batch runs every ``processing_time``.
+    ``resend_horizon`` bounds the de-duplication state (see
+    :func:`deduplicated_feed`).
     """
     spark = lines.sparkSession
     # The de-duplication state holds every id seen; keep it in RocksDB (off
@@ -118,7 +138,7 @@ def ingest_feed(
     if spark.conf.get(STATE_STORE_KEY, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
     writer = (
-        deduplicated_feed(lines)
+        deduplicated_feed(lines, resend_horizon)
         .writeStream.option("checkpointLocation", f"{out_dir}/_checkpoint")
         .foreachBatch(lambda batch, batch_id: process_batch(batch, batch_id, out_dir))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
@@ -111,3 +112,26 @@ def test_late_events(spark):
     df = spark.createDataFrame([(o, None, line) for o, line in rows], FD.FEED_SCHEMA)
     got = {r.match_id: (r.match_seen, r.events, r.before_record, r.resent_lines) for r in FD.late_events(FD.classify(df)).collect()}
     assert got == {5: (True, 2, 1, 1), 6: (False, 1, 1, 0)}
+
+
+def _at(hour, minute=0):
+    return dt.datetime(2018, 6, 1, hour, minute)
+
+
+def test_resend_horizon_bounds_the_state(spark, scratch_dir):
+    event = {"eventId": 10, "id": 77, "matchId": 5, "teamId": 1, "playerId": 9, "subEventId": "", "tags": []}
+    batches = [
+        [(0, _at(10), json.dumps(event)), (1, _at(10), json.dumps({**event, "id": 78}))],
+        # a resend within the hour is a repeat; a later event moves the watermark to 12:00
+        [(2, _at(10, 30), json.dumps(event)), (3, _at(13), json.dumps({**event, "id": 79}))],
+        # by now the id has left the state, so this resend counts again
+        [(4, _at(12, 30), json.dumps(event))],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, FD.FEED_SCHEMA).write.parquet(f"{scratch_dir}/in/{i}")
+    query = IN.ingest_feed(IN.read_feed_stream(spark, f"{scratch_dir}/in/*", 1), f"{scratch_dir}/o", resend_horizon="1 hour")
+    query.awaitTermination()
+    assert query.exception() is None
+    empty = _batch_totals(spark.createDataFrame([], FD.FEED_SCHEMA))
+    rows = IN.merged_player_totals(spark, f"{scratch_dir}/o", empty).collect()
+    assert [r.n_events for r in rows] == [4]
