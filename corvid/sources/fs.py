@@ -11,6 +11,16 @@ def _fs_and_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write ``data`` to a new file at ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
