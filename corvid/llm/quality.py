@@ -17,9 +17,9 @@ MEASURES = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_l
 # distance from the group's upper quartile that counts as an outlier, so
 # groups in which nearly all documents agree do not reject small deviations.
 RULES = {
-    "symbols_per_word": (F.expr("m.n_symbols / m.n_words"), 0.2),
-    "dup_line_share": (F.expr("m.n_dup_lines / m.n_lines"), 0.5),
-    "chars_per_word": (F.expr("m.word_chars / m.n_words"), 8.0),
+    "symbols_per_word": ("m.n_symbols / m.n_words", 0.2),
+    "dup_line_share": ("m.n_dup_lines / m.n_lines", 0.5),
+    "chars_per_word": ("m.word_chars / m.n_words", 8.0),
 }
 # A group's quartiles are used from this many documents on; smaller groups follow their language.
 LEAST_ROWS = 100
@@ -96,7 +96,7 @@ def with_quality(
         measures(text_column).alias("m"),
     ).withColumn("base_failed", F.expr("m.n_words < 10 or 100 * m.n_repeat_words > 20 * m.n_words"))
 
-    passed = measured.filter("not base_failed").select("g.*", *[v.alias(k) for k, (v, _) in RULES.items()])
+    passed = measured.filter("not base_failed").select("g.*", *[F.expr(v).alias(k) for k, (v, _) in RULES.items()])
     sketches = passed.groupBy("g0", "g1").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(k).alias(k) for k in RULES])
     sketches = sketches.checkpoint()
     languages = sketches.groupBy(F.col("g0").alias("all0")).agg(*[F.kll_merge_agg_double(k).alias(f"{k}_all") for k in RULES])
@@ -114,7 +114,7 @@ def with_quality(
         limits = F.broadcast(limits)
     within = F.lit(True)
     for k, (value, _) in RULES.items():
-        within &= value <= F.col(f"max_{k}")
+        within &= F.expr(value) <= F.col(f"max_{k}")
     judged = measured.join(limits, F.expr("g.g0 <=> t0 and g.g1 <=> t1"), "left")
     verdict = F.struct("m.*", "base_failed", (~F.col("base_failed") & F.coalesce(within, F.lit(False))).alias("kept"))
     return judged.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != into], verdict.alias(into))
