@@ -25,8 +25,8 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0               
 # Separators that str.split() takes for white space although they lack the property.
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
 
-LEXICON_WORDS = 50_000
-# A word with this share of all words has it in at least one partition, so each partition reports those only.
+# The lexicon holds words with this share of all words, so there are as many as its inverse at most. Such a
+# word has the share in at least one partition, so each partition reports those only.
 FREQUENT_SHARE = 2e-6
 # Words whose ids a worker remembers; beyond, it starts anew.
 REMEMBERED_WORDS = 300_000
@@ -62,18 +62,21 @@ def read_vocabulary(path: str) -> dict:
 
 def merged(ids: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
     """Apply BPE merges: always the earliest listed pair, leftmost first."""
+    never = (len(merges), -1)
     while len(ids) > 1:
-        best = min((p for p in zip(ids, ids[1:]) if p in merges), key=lambda p: merges[p][0], default=None)
-        if best is None:
+        found = [merges.get(pair, never) for pair in zip(ids, ids[1:])]
+        best = min(found)
+        if best == never:
             break
-        whole, out, at = merges[best][1], [], 0
+        at = found.index(best)
+        if found.count(best) == 1:
+            ids[at : at + 2] = [best[1]]
+            continue
+        out = ids[:at]
         while at < len(ids):
-            if ids[at] == best[0] and at + 1 < len(ids) and ids[at + 1] == best[1]:
-                out.append(whole)
-                at += 2
-            else:
-                out.append(ids[at])
-                at += 1
+            joined = at < len(found) and found[at] == best
+            out.append(best[1] if joined else ids[at])
+            at += 1 + joined
         ids = out
     return ids
 
@@ -123,8 +126,8 @@ def split_words(text: str | None) -> list[str]:
     return text.split()
 
 
-def frequent_words(texts: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words of a one-column frame of texts, at most ``limit``.
+def frequent_words(texts: DataFrame) -> list[str]:
+    """The words of a one-column frame of texts that make up ``FREQUENT_SHARE`` of all words each.
 
     Each partition counts its words and reports those that are frequent in
     it, so neither a worker nor the shuffle holds the whole vocabulary.
@@ -141,11 +144,14 @@ def frequent_words(texts: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
             if len(seen) > REMEMBERED_WORDS:
                 seen = Counter({w: n for w, n in seen.items() if n > 1 and n >= total * FREQUENT_SHARE})
         rows = [(w, n) for w, n in seen.items() if n > 1 and n >= total * FREQUENT_SHARE]
-        words, numbers = zip(*rows) if rows else ((), ())
+        # The empty word stands for all words.
+        words, numbers = zip(*rows, ("", total))
         yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(numbers, pa.int64())], ["word", "n"])
 
-    found = texts.mapInArrow(counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [row["word"] for row in found.orderBy(F.desc("n"), "word").limit(limit).collect()]
+    found = texts.mapInArrow(counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    total = found.filter("word = ''").first()
+    least = total["n"] * FREQUENT_SHARE if total else 0
+    return [row["word"] for row in found.filter((F.col("word") != "") & (F.col("n") >= least)).collect()]
 
 
 def compile_lexicon(entries: dict[bytes, bytes]) -> np.ndarray:
@@ -254,13 +260,14 @@ def encode(docs: DataFrame, tokenizer_path: str, text_column: str = "text", into
     """
     spark = docs.sparkSession
     small_batches(spark)
+    folder = shared_dir(spark)
     vocabulary = read_vocabulary(tokenizer_path)
     encode_word = word_encoder(vocabulary)
     words = frequent_words(docs.select(text_column))
     file = io.BytesIO()
     np.save(file, compile_lexicon({w.encode(): encode_word(w) for w in words}))
     name = f"lexicon-{uuid.uuid4().hex}.npy"
-    write_bytes(spark, path := f"{shared_dir(spark)}/{name}", file.getvalue())
+    write_bytes(spark, path := f"{folder}/{name}", file.getvalue())
     spark.sparkContext.addFile(path)
     # Under 50,000 tokens and merges; the workers' functions and remembered words live beside them.
     shared = spark.sparkContext.broadcast({"vocabulary": vocabulary, "known": {}})
