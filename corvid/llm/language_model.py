@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm.texts import in_fold, read_documents, small_batches
+from corvid.llm.texts import about, in_fold, read_documents, small_batches
 from corvid.session import shared_dir
 
 # Bytes before the predicted one that each predictor sees; the last one sees the whole word so far.
@@ -21,9 +21,12 @@ SLOT_BITS = 19
 BLOCKS = 32
 # Partitions of the vocabulary that share one set of tables, which bounds what is summed.
 PARTS_PER_TABLE = 8
-# Words that the mixing weights are trained on, and those that every worker knows the score of.
+# Adding to the tables costs the same for any number of tokens, so many are added at once.
+TOKENS_AT_ONCE = 100_000
+# About so many tokens train the mixing weights.
 TRAINING_WORDS = 20_000
-COMMON_WORDS = 100_000
+# Workers know the scores of tokens with this share of all tokens, as many as its inverse at most.
+COMMON_SHARE = 2e-6
 REMEMBERED_WORDS = 500_000
 
 RATE = 0.002
@@ -177,12 +180,17 @@ def fit(vocabulary: DataFrame) -> dict:
     shape = (len(ORDERS), 2, 1 << SLOT_BITS)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros(shape)
+        tables = np.zeros(shape, np.float32)
+        tokens: list[bytes] = []
         for batch in batches:
-            if batch.num_rows:
-                count_bits(tables, batch.column(0).to_pylist())
+            tokens += batch.column(0).to_pylist()
+            if len(tokens) >= TOKENS_AT_ONCE:
+                count_bits(tables, tokens)
+                tokens = []
+        if tokens:
+            count_bits(tables, tokens)
         if tables.any():
-            yield from blocks(dict(enumerate(np.split(tables.astype(np.float32).ravel(), BLOCKS))))
+            yield from blocks(dict(enumerate(np.split(tables.ravel(), BLOCKS))))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -202,7 +210,7 @@ def fit(vocabulary: DataFrame) -> dict:
     for row in summed.collect():
         tables[row["block"]] = np.frombuffer(row["counts"], np.float32)
     tables = tables.reshape(shape)
-    sample = trained.orderBy(F.xxhash64("token"), "token").limit(TRAINING_WORDS).collect()
+    sample = about(trained, TRAINING_WORDS, "token").collect()
     return {"tables": tables, **train_mixer(tables, [bytes(row["token"]) for row in sample])}
 
 
@@ -234,7 +242,7 @@ def score_texts(docs: DataFrame, training: str, id_column: str = "doc_id", text_
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(training).alias("training"))
     vocabulary = count_tokens(texts, "text", "training").checkpoint()
     totals = vocabulary.agg(
-        F.sum("n_train").alias("n"), F.count_if(F.expr("n_train > 0")).alias("v"), F.count_if(F.expr("n_train = 1")).alias("once")
+        F.sum("n_train").alias("n"), F.sum("n_all").alias("n_all"), F.count_if(F.expr("n_train > 0")).alias("v"), F.count_if(F.expr("n_train = 1")).alias("once")
     ).first()
     # As many tokens are new as training tokens were when their last text was read.
     spelled = (totals["once"] + 1) / ((totals["n"] or 0) + 1)
@@ -251,7 +259,7 @@ def score_texts(docs: DataFrame, training: str, id_column: str = "doc_id", text_
 
     scored = vocabulary.mapInArrow(score, "token binary, n_train long, n_all long, score double")
     scored = scored.withColumn("base", F.log10((F.col("n_train") + 1) / F.lit(float(room)))).checkpoint()
-    common = scored.orderBy(F.desc("n_all"), "token").limit(COMMON_WORDS).collect()
+    common = scored.filter(F.col("n_all") >= COMMON_SHARE * (totals["n_all"] or 0)).collect()
     known = spark.sparkContext.broadcast({bytes(r["token"]): (int(r["n_train"] > 0), r["base"], r["score"]) for r in common})
 
     def add_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
