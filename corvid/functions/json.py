@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 # JSON whitespace, which may precede the opening brace of an object.
 _OBJECT_START = r"^[ \t\n\r]*\{"
+# Stands behind the text while it is parsed; it is found again only if nothing else follows the value.
+_END = "end of the parsed text"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; null for text that is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; null for text that is not one valid JSON value and nothing else."""
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == _END, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_object(text: Column, parsed: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from corvid.functions.numeric import mean_half_up
 
-INTEGER_TEXT = r"^[0-9]+$"
+INTEGER_TEXT = r"\A[0-9]+\z"
 
 
 def recognized_flag(text: Column) -> Column:

@@ -40,7 +40,7 @@ REQUIRED_FIELDS = ("word", "countrycode", "recognized", "key_id", "drawing")
 # Letters and whitespace only, as Unicode defines them; the four separator
 # controls U+001C to U+001F also count as whitespace.
 WORD_PATTERN = r"^[\p{L}\p{IsWhite_Space}\x{1C}-\x{1F}]*$"
-KEY_ID_PATTERN = r"^[0-9]{16}$"
+KEY_ID_PATTERN = r"\A[0-9]{16}\z"
 # Timestamp text after its last 4 characters (" UTC") are dropped.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 SATURDAY, SUNDAY = 5, 6  # weekday(): Monday is 0

@@ -76,10 +76,10 @@ def deduplicated_feed(lines: DataFrame, resend_horizon: str | None = None) -> Da
     and dropped, so use it only where arrival times do not run backwards.
     """
     classified = FD.classify(lines)
-    ident = (
-        F.when(F.col("kind") == FD.EVENT, F.col("event_id").cast("string"))
-        .when(F.col("kind") == FD.MATCH, F.col("match_id").cast("string"))
-        .otherwise(F.concat(F.lit("offset:"), F.col("offset").cast("string"), F.lit(":"), F.col("line")))
+    # Lines without an id, and rejects, are told apart by their offset, if they have one, and their text.
+    ident = F.coalesce(
+        F.when(F.col("kind") == FD.EVENT, F.col("event_id").cast("string")).when(F.col("kind") == FD.MATCH, F.col("match_id").cast("string")),
+        F.concat(F.lit("offset:"), F.coalesce(F.col("offset").cast("string"), F.lit("")), F.lit(":"), F.col("line")),
     )
     keyed = classified.withColumn("ident", ident)
     if resend_horizon is None:
