@@ -1,11 +1 @@
-"""Operators that prepare text corpora for language-model training.
-
-Functions of this package that run on executors are shipped by value, so
-workers need PySpark and the listed third-party modules, not this package.
-"""
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+"""Operators that prepare text corpora for language-model training."""
