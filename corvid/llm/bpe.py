@@ -30,6 +30,8 @@ NOT_SPACE = "\x1c\x1d\x1e\x1f"
 FREQUENT_SHARE = 2e-6
 # Words whose ids a worker remembers; beyond, it starts anew.
 REMEMBERED_WORDS = 300_000
+# About so many bytes of words are merged at once.
+MERGED_BYTES = 1 << 18
 
 
 def byte_characters() -> list[str]:
@@ -60,57 +62,109 @@ def read_vocabulary(path: str) -> dict:
     }
 
 
-def merged(ids: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply BPE merges: always the earliest listed pair, leftmost first."""
-    never = (len(merges), -1)
-    while len(ids) > 1:
-        found = [merges.get(pair, never) for pair in zip(ids, ids[1:])]
-        best = min(found)
-        if best == never:
-            break
-        at = found.index(best)
-        if found.count(best) == 1:
-            ids[at : at + 2] = [best[1]]
-            continue
-        out = ids[:at]
-        while at < len(ids):
-            joined = at < len(found) and found[at] == best
-            out.append(best[1] if joined else ids[at])
-            at += 1 + joined
-        ids = out
-    return ids
-
-
-def word_encoder(vocabulary: dict) -> Callable[[str], bytes]:
-    """A function from a word (text without white space) to its token ids as little-endian 32-bit integers."""
+def merge_tables(merges: dict[tuple[int, int], tuple[int, int]]) -> dict[str, np.ndarray]:
+    """The merges as arrays: sorted keys of pairs, the rank of each, and the token that each rank makes."""
+    pairs = np.array(list(merges), np.int64).reshape(-1, 2)
+    ranks, wholes = np.array(list(merges.values()), np.int64).reshape(-1, 2).T
+    keys = pairs[:, 0] << 32 | pairs[:, 1]
+    order = np.argsort(keys)
+    made = np.zeros(ranks.max(initial=-1) + 1, np.int64)
+    made[ranks] = wholes
+    # No pair has the last key, so every search ends at a key.
+    return {"keys": np.append(keys[order], -1), "ranks": np.append(ranks[order], len(made)), "made": made}
+
+
+def merged(ids: np.ndarray, piece: np.ndarray, tables: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Apply BPE merges to many pieces at once: in each, always the earliest listed pair, leftmost first.
+
+    ``piece`` numbers the piece of each id, in ascending order. Returns the
+    ids left and their pieces. Every round merges one pair of each piece that
+    still has any; finished pieces leave.
+    """
+    keys, ranks, made = tables["keys"], tables["ranks"], tables["made"]
+    never = len(made)
+    rank = np.full(len(ids), never)
+
+    def rate(at: np.ndarray) -> None:
+        """Set the rank of the pairs that begin at ``at``."""
+        rank[at] = never
+        at = at[at + 1 < len(ids)]
+        at = at[piece[at] == piece[at + 1]]
+        key = ids[at] << 32 | ids[at + 1]
+        found = np.searchsorted(keys[:-1], key)
+        rank[at] = np.where(keys[found] == key, ranks[found], never)
+
+    rate(np.arange(len(ids)))
+    done = []
+    while len(ids):
+        starts = np.flatnonzero(np.diff(piece, prepend=-1))
+        best = np.repeat(np.minimum.reduceat(rank, starts), np.diff(starts, append=len(ids)))
+        keep = best < never
+        done.append((ids[~keep], piece[~keep]))
+        hit = np.flatnonzero((rank == best) & keep)
+        # Pairs in a row overlap, as in a run of one letter; every second one of them merges.
+        first = np.diff(hit, prepend=-2) > 1
+        order = np.arange(len(hit))
+        hit = hit[(order - np.maximum.accumulate(np.where(first, order, 0))) % 2 == 0]
+        ids[hit] = made[rank[hit]]
+        keep[hit + 1] = False
+        hit = np.cumsum(keep)[hit] - 1
+        ids, piece, rank = ids[keep], piece[keep], rank[keep]
+        rate(np.concatenate([hit, hit[hit > 0] - 1]))
+    ids, piece = (np.concatenate([np.zeros(0, np.int64), *parts]) for parts in zip(*done)) if done else (ids, piece)
+    order = np.argsort(piece, kind="stable")
+    return ids[order], piece[order]
+
+
+def word_encoder(vocabulary: dict) -> Callable[[list[str]], list[bytes]]:
+    """A function from words (texts without white space) to the token ids of each as little-endian 32-bit integers."""
     import regex
 
-    vocab, merges, special = vocabulary["vocab"], vocabulary["merges"], vocabulary["special"]
-    suffix, letters = vocabulary["suffix"], byte_characters()
-    alone = [vocab[c] for c in letters]
-    last = [vocab[c + suffix] for c in letters]
+    vocab, suffix, letters = vocabulary["vocab"], vocabulary["suffix"], byte_characters()
+    tables = merge_tables(vocabulary["merges"])
+    alone = np.array([vocab[c] for c in letters])
+    last = np.array([vocab[c + suffix] for c in letters])
     pieces = regex.compile(vocabulary["pattern"].replace(r"\s", WHITE_SPACE)).findall
+    special = {text: np.array([i], "<u4").tobytes() for text, i in vocabulary["special"].items()}
     specials = regex.compile("(" + "|".join(map(regex.escape, special)) + ")").split if special else lambda w: [w]
     known: dict[str, bytes] = {}
 
-    def piece_ids(piece: str) -> bytes:
-        raw = piece.encode()
-        ids = merged([*[alone[b] for b in raw[:-1]], last[raw[-1]]], merges)
-        if len(known) >= REMEMBERED_WORDS:
-            known.clear()
-        known[piece] = out = np.array(ids, "<u4").tobytes()
-        return out
-
-    def encode(word: str) -> bytes:
-        out = []
+    def learn(new: list[bytes]) -> Iterator[bytes]:
+        """The ids of pieces given as UTF-8."""
+        data = np.frombuffer(b"".join(new), np.uint8)
+        lengths = np.fromiter(map(len, new), np.int64, len(new))
+        ends = np.cumsum(lengths) - 1
+        ids = alone[data]
+        ids[ends] = last[data[ends]]
+        ids, piece = merged(ids, np.repeat(np.arange(len(new)), lengths), tables)
+        raw = ids.astype("<u4").tobytes()
+        cuts = (4 * np.searchsorted(piece, np.arange(len(new) + 1))).tolist()
+        return (raw[a:b] for a, b in zip(cuts, cuts[1:]))
+
+    def parts(word: str) -> list[str | bytes]:
+        """The pieces of a word; special tokens as their ids."""
+        out: list[str | bytes] = []
         for part in specials(word):
             if part in special:
-                out.append(np.array([special[part]], "<u4").tobytes())
+                out.append(special[part])
             elif part:
                 # Character by character, sigma has one lower case, at the end of a word too.
-                plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                out += [known.get(p) or piece_ids(p) for p in pieces(plain)]
-        return b"".join(out)
+                out += pieces(part.lower() if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+        return out
+
+    def encode(words: list[str]) -> list[bytes]:
+        split = [parts(word) for word in words]
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        new = [p for p in set().union(*split).difference(known) if isinstance(p, str)]
+        begin = size = 0
+        raw = [p.encode() for p in new]
+        for end, piece in enumerate(raw, 1):
+            size += len(piece)
+            if size >= MERGED_BYTES or end == len(raw):
+                known.update(zip(new[begin:end], learn(raw[begin:end])))
+                begin, size = end, 0
+        return [b"".join([known[p] if isinstance(p, str) else p for p in found]) for found in split]
 
     return encode
 
@@ -262,10 +316,9 @@ def encode(docs: DataFrame, tokenizer_path: str, text_column: str = "text", into
     small_batches(spark)
     folder = shared_dir(spark)
     vocabulary = read_vocabulary(tokenizer_path)
-    encode_word = word_encoder(vocabulary)
     words = frequent_words(docs.select(text_column))
     file = io.BytesIO()
-    np.save(file, compile_lexicon({w.encode(): encode_word(w) for w in words}))
+    np.save(file, compile_lexicon(dict(zip([w.encode() for w in words], word_encoder(vocabulary)(words)))))
     name = f"lexicon-{uuid.uuid4().hex}.npy"
     write_bytes(spark, path := f"{folder}/{name}", file.getvalue())
     spark.sparkContext.addFile(path)
@@ -282,8 +335,9 @@ def encode(docs: DataFrame, tokenizer_path: str, text_column: str = "text", into
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
             new = list(set().union(*split).difference(known))
-            for word, found in zip(new, lookup([w.encode() for w in new])):
-                known[word] = merge(word) if found is None else found
+            known.update(zip(new, lookup([w.encode() for w in new])))
+            unseen = [w for w in new if known[w] is None]
+            known.update(zip(unseen, merge(unseen)))
             yield pa.array([b"".join(map(known.__getitem__, words)) for words in split], pa.binary())
 
     return docs.withColumn(into, ids(text_column))
