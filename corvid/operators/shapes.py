@@ -83,9 +83,8 @@ def sparse_counts_by_country(stats: DataFrame, shapes: DataFrame, word: str, str
     """Per country, joined pairs of unrecognized sketches of ``word`` with fewer than
     ``strokes`` strokes; counted exactly as the join would, without building it.
 
-    Each side is first reduced to counts per key (and country), so a key with
-    many copies on both sides contributes a product of two counts instead of
-    a block of joined rows.
+    The statistics are first filtered and counted per key, so each row of
+    ``shapes`` meets one row at most, whatever the number of copies.
     """
     qualifying = (
         stats.filter(
@@ -96,10 +95,10 @@ def sparse_counts_by_country(stats: DataFrame, shapes: DataFrame, word: str, str
         .groupBy("key_id")
         .agg(F.count("*").alias("n_stats"))
     )
-    countries = shapes.groupBy("key_id", "countrycode").agg(F.count("*").alias("n_shapes"))
-    pairs = qualifying.join(countries, "key_id")
     return (
-        pairs.groupBy("countrycode")
-        .agg(F.sum(F.col("n_stats") * F.col("n_shapes")).alias("count"))
+        shapes.select("key_id", "countrycode")
+        .join(qualifying, "key_id")
+        .groupBy("countrycode")
+        .agg(F.sum("n_stats").alias("count"))
         .orderBy(F.col("countrycode").asc_nulls_first())
     )
