@@ -102,3 +102,36 @@ def fit_with_mllib(training: DataFrame) -> tuple[float, float]:
     data = training.select(array_to_vector(F.array("x")).alias("features"), F.col("y").alias("label"))
     model = LinearRegression(maxIter=100, regParam=REG_PARAM, elasticNetParam=ELASTIC_NET, tol=1e-12).fit(data)
     return float(model.coefficients[0]), float(model.intercept)
+
+
+TUNING_SETTINGS = tuple((reg, share) for reg in (0.001, 0.01, 0.1, 0.3) for share in (0.0, 0.8))
+FOLDS = 5
+
+
+def held_out_predictions(training: DataFrame, settings: tuple[tuple[float, float], ...] = TUNING_SETTINGS) -> DataFrame:
+    """Each training row predicted by the other folds' line, per (regularization, L1 share) setting.
+
+    Columns: reg, l1_share, player_id, fold (player_id modulo 5), x, y,
+    predicted, rmse (of the whole setting). The moments of the other folds
+    are five rows, so they and the settings' errors are broadcast.
+    """
+    rows = training.select("player_id", F.pmod("player_id", F.lit(FOLDS)).cast("int").alias("fold"), "x", "y")
+    others = F.filter(F.sequence(F.lit(0), F.lit(FOLDS - 1)), lambda f: f != F.col("fold"))
+    moments = rows.select(F.explode(others).alias("fold"), "x", "y").groupBy("fold").agg(
+        F.avg("x").alias("mx"),
+        F.avg("y").alias("my"),
+        F.stddev_pop("x").alias("sx"),
+        F.stddev_pop("y").alias("sy"),
+        F.covar_pop("x", "y").alias("cxy"),
+    )
+    choices = F.array(*[F.struct(F.lit(float(reg)).alias("reg"), F.lit(float(share)).alias("l1_share")) for reg, share in settings])
+    tried = rows.join(F.broadcast(moments), "fold", "left").select("*", F.inline(choices))
+    z = F.col("cxy") / F.col("sx")
+    shrunk = F.signum(z) * F.greatest(F.abs(z) - F.col("reg") * F.col("l1_share"), F.lit(0.0))
+    line = shrunk / (F.col("sx") * (1 + F.col("reg") * (1 - F.col("l1_share")) / F.col("sy")))
+    slope = F.when((F.col("sx") == 0) | (F.col("sy") == 0), 0.0).otherwise(line)
+    tried = tried.withColumn("predicted", F.col("my") + slope * (F.col("x") - F.col("mx")))
+    errors = tried.groupBy("reg", "l1_share").agg(F.sqrt(F.avg(F.pow(F.col("y") - F.col("predicted"), 2))).alias("rmse"))
+    return tried.join(F.broadcast(errors), ["reg", "l1_share"]).select(
+        "reg", "l1_share", "player_id", "fold", "x", "y", "predicted", "rmse"
+    )

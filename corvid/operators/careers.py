@@ -79,15 +79,34 @@ def _same_centres(a: dict[int, list[float]], b: dict[int, list[float]]) -> bool:
     return all(abs(x - y) <= CENTRE_TOLERANCE * (1.0 + abs(x)) for c in a for x, y in zip(a[c], b[c]))
 
 
-def cluster_players(features: DataFrame, k: int = 5, seed: int = 1, max_iter: int = 200, max_rounds: int = 50) -> DataFrame:
+def standardized_features(career_rated: DataFrame) -> DataFrame:
+    """(player_id, features): how a player plays, each feature less its mean and over its deviation.
+
+    The player id is no feature, so renumbering players changes nothing. A
+    feature that is equal for all players is 0.
+    """
+    names = [name for name in FEATURES if name != "player_id"]
+    spread = career_rated.agg(*[F.struct(F.avg(n).alias("mean"), F.stddev_pop(n).alias("sd")).alias(n) for n in names])
+
+    def scaled(name: str) -> Column:
+        return F.when(F.col(f"s.{name}.sd") > 0, (F.col(name) - F.col(f"s.{name}.mean")) / F.col(f"s.{name}.sd")).otherwise(0.0)
+
+    one_row = F.broadcast(spread.select(F.struct("*").alias("s")))
+    return career_rated.join(one_row).select("player_id", F.array(*[scaled(n) for n in names]).alias("features"))
+
+
+def cluster_players(
+    features: DataFrame, k: int = 5, seed: int = 1, max_iter: int = 200, max_rounds: int = 500, width: int = len(FEATURES)
+) -> DataFrame:
     """(player_id, cluster, centre): k-means groups with each centre the mean of its members.
 
     MLlib fits the model; Lloyd rounds then continue from its centres until
     they are the means of the points nearest to them, so every player is
     nearest to the centre of its own cluster. Each round is one aggregation
-    with the k centres as literals, so the plan does not grow.
+    with the k centres as literals, so the plan does not grow. Centres that
+    still move after ``max_rounds`` are an error. ``width`` is the number of
+    features.
     """
-    width = len(FEATURES)
     data = features.select("player_id", "features").persist()
     vectors = data.select(array_to_vector("features").alias("v"))
     model = KMeans(k=k, seed=seed, featuresCol="v", maxIter=max_iter, tol=CENTRE_TOLERANCE).fit(vectors)
@@ -98,6 +117,8 @@ def cluster_players(features: DataFrame, k: int = 5, seed: int = 1, max_iter: in
             centres = means
             break
         centres = means
+    else:
+        raise RuntimeError(f"the clusters have not settled after {max_rounds} rounds")
     nearest, _ = _nearest(F.col("features"), centres)
     assigned = data.select("player_id", "features", nearest.cast("int").alias("cluster"))
     centre_col = F.lit(None).cast("array<double>")

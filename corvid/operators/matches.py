@@ -9,7 +9,7 @@ needed except the small grouped sum of minutes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 REGULAR_TIME, EXTRA_TIME = 90, 120
@@ -167,9 +167,6 @@ def minutes_played_corrected(matches: DataFrame) -> DataFrame:
     return m.select("match_id", "team_id", "player_id", clamped.cast("int").alias("minutes"))
 
 
-PROFILE_GOAL = "struct<player_id: bigint, team_id: bigint, count: int>"
-
-
 def match_profiles(matches: DataFrame) -> DataFrame:
     """Header plus sorted booked players and (player, team, count) scorer lists."""
     distinct = distinct_matches(matches)
@@ -219,3 +216,42 @@ def match_profiles(matches: DataFrame) -> DataFrame:
         scorers("goals").alias("goals"),
         scorers("own_goals").alias("own_goals"),
     )
+
+
+def league_table(matches: DataFrame, teams: DataFrame) -> DataFrame:
+    """Standings per team and gameweek over the played matches up to that gameweek.
+
+    A null score counts 0, and a match won on penalties is a win. A team
+    missing from ``teams`` is named by its id.
+    """
+    played = distinct_matches(matches.filter(F.col("status") == "Played"))
+    entries = played.select("winner", "gameweek", "teams_data", F.explode("teams_data").alias("key", "entry"))
+    all_goals = F.aggregate(
+        F.map_values("teams_data"), F.lit(0).cast("bigint"), lambda total, t: total + F.coalesce(t["score"], F.lit(0).cast("bigint"))
+    )
+    goals = F.coalesce(F.col("entry.score"), F.lit(0).cast("bigint"))
+    rows = entries.select(
+        F.col("key").try_cast("bigint").alias("team_id"), "gameweek", "winner", goals.alias("own"), (all_goals - goals).alias("other")
+    )
+    weeks = rows.groupBy("team_id", "gameweek").agg(
+        F.count("*").alias("played"),
+        F.count_if(F.col("winner") == F.col("team_id")).alias("won"),
+        F.count_if(F.col("winner") == 0).alias("drawn"),
+        F.sum("own").alias("goals_for"),
+        F.sum("other").alias("goals_against"),
+    )
+    so_far = Window.partitionBy("team_id").orderBy("gameweek").rowsBetween(Window.unboundedPreceding, 0)
+    sums = {name: F.sum(name).over(so_far) for name in ("played", "won", "drawn", "goals_for", "goals_against")}
+    named = weeks.withColumns(sums).join(teams.select("team_id", F.col("name").alias("team")), "team_id", "left")
+    return named.select(
+        "team_id",
+        "gameweek",
+        F.coalesce("team", F.col("team_id").cast("string")).alias("team"),
+        "played",
+        "won",
+        "drawn",
+        (F.col("played") - F.col("won") - F.col("drawn")).alias("lost"),
+        "goals_for",
+        "goals_against",
+        (3 * F.col("won") + F.col("drawn")).alias("points"),
+    )

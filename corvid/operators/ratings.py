@@ -1,59 +1,41 @@
-"""Player ratings from per-match performance.
+"""Player ratings and form from per-match performance.
 
 * ``match_ratings``: each match starts from 0.5; rating = round5((0.5 + p) / 2).
 * ``running_ratings``: the rating is carried from match to match in match-id
   order; r_n = round5((r_(n-1) + p_n) / 2) from r_0 = 0.5.
 * ``final_ratings``: the rating of the player's last (match_id, team_id).
+* ``form_windows``: the mean performance over a player's last matches.
 
 Performance doubles are read back as the decimal they print as, so a value
 such as 0.64375 is rounded as exactly that.
 
-The running rating is a rounded recurrence, so no window frame expresses
-it, and one player (player 0 stands for "no player" in every match) can
-hold a large share of all rows. The fold is therefore split into bounded
-segments of a player's sorted rows:
-
-1. Rows are range-partitioned on (player, match, team); a segment is one
-   player's rows inside one partition, so no segment exceeds a partition.
-2. Each step maps an integer rating (in 1e-5 units) to the next one
-   monotonically, so a segment maps an interval of inputs onto an interval
-   of outputs. Pass 1 folds each segment from the two ends of the interval
-   every rating must lie in; a segment of more than a few dozen rows
-   squeezes any input down to one to three candidate outputs.
-3. Pass 2 folds each segment from every candidate its predecessor can emit,
-   giving a small input → output table per segment.
-4. A per-player chain through those tables (one short array per player)
-   fixes the true input of every segment, and pass 3 folds each segment once
-   from it, emitting the per-row ratings.
-
-The folds run in ``applyInPandas`` with exact integer arithmetic; each
-group holds at most one partition's rows of one player.
+One player (player 0 stands for "no player" in every match) can hold a large
+share of all rows, so no step sorts or holds a whole career. Careers are cut
+into blocks of consecutive match ids. For the running rating, a block is
+summed up by one step: in units of 1e-5 a match turns rating ``r`` into
+``(r + a) >> 1`` with a whole number ``a``, and several matches in a row into
+``(r + a) >> k``. Blocks of blocks are summed up the same way, then starting
+ratings are handed back down to the rows.
 """
 
 from __future__ import annotations
 
-import math
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corvid.functions.numeric import EXACT, SCALE, from_scaled, round5, round5_scaled
+from corvid.functions.numeric import EXACT, SCALE, TIE_SLACK, from_scaled, round5
 from corvid.session import shared_dir
 
 START = "0.5"
 START_UNITS = 50_000
 KEYS = ("match_id", "player_id", "team_id")
-SEGMENT_ROWS = 200_000  # target rows per partition of the segmented fold
-# Careers up to this many rows are folded whole, in one row each, JVM-side.
-WHOLE_CAREER_ROWS = 2_000
-MAX_CANDIDATES = 4096  # inputs tabulated per segment before giving up
-# Performance is carried in 1e-5 units with 12 more decimals: an integer of 1e-17.
-FRACTION_DIGITS = 12
-_UNIT = 10**FRACTION_DIGITS
-# A quotient this close below a tie (in 1e-17) rounds as the tie, as in round5.
-_SLACK = 1
+BLOCK_BITS = 9  # a block spans 2**9 match ids, a block of blocks 2**18
+BLOCK_LEVELS = 2
+# Ratings stay below 2**30 units (about 10,737) in size. After 31 matches at
+# most two ratings are possible, so no step needs a longer shift.
+LIMIT_UNITS = 1 << 30
+LONGEST_SHIFT = 31
+FORM_MATCHES = 5
 
 
 def match_ratings(metrics: DataFrame) -> DataFrame:
@@ -64,169 +46,72 @@ def match_ratings(metrics: DataFrame) -> DataFrame:
     return metrics.select(*KEYS, rating.alias("rating"), change.alias("change"))
 
 
-def _step(rating: int, perf: int) -> int:
-    """floor((rating + perf) / 2 + 0.5) in 1e-5 units; ``perf`` in 1e-17 units."""
-    return (rating * _UNIT + perf + _UNIT + 2 * _SLACK) // (2 * _UNIT)
-
-
-def _fold(start: int, perfs: list[int]) -> int:
-    r = start
-    for p in perfs:
-        r = _step(r, p)
-    return r
-
+def _long(value: int) -> Column:
+    return F.lit(value).cast("bigint")
 
-def _perf_units(values) -> list[int]:
-    return [int(Decimal(v).scaleb(FRACTION_DIGITS)) for v in values]
 
+def _left(value: Column, bits: Column) -> Column:
+    return F.call_function("shiftleft", value, bits)
 
-def _ordered(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pdf.sort_values(["match_id", "team_id"], kind="stable")
-
-
-def _images(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Pass 1: one row per segment with the outputs folded from ``lo`` and ``hi``."""
-    pdf = _ordered(pdf)
-    perfs = _perf_units(pdf["p"])
-    first = bool(pdf["is_first"].iloc[0])
-    lo, hi = (START_UNITS, START_UNITS) if first else (int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0]))
-    return pd.DataFrame(
-        {"player_id": [pdf["player_id"].iloc[0]], "seg": [pdf["seg"].iloc[0]], "out_lo": [_fold(lo, perfs)], "out_hi": [_fold(hi, perfs)]}
-    )
 
+def _after(step: Column, rating: Column) -> Column:
+    """The rating that ``step`` makes of ``rating``."""
+    return F.call_function("shiftright", rating + step["a"], step["k"])
 
-def _tables(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Pass 2: the segment's output for every candidate input."""
-    pdf = _ordered(pdf)
-    perfs = _perf_units(pdf["p"])
-    lo, hi = int(pdf["in_lo"].iloc[0]), int(pdf["in_hi"].iloc[0])
-    if hi - lo + 1 > MAX_CANDIDATES:
-        raise ValueError(f"segment of player {pdf['player_id'].iloc[0]} has {hi - lo + 1} candidate inputs")
-    inputs = list(range(lo, hi + 1))
-    return pd.DataFrame(
-        {
-            "player_id": [pdf["player_id"].iloc[0]] * len(inputs),
-            "seg": [pdf["seg"].iloc[0]] * len(inputs),
-            "c": inputs,
-            "out": [_fold(c, perfs) for c in inputs],
-        }
-    )
 
+def _joined(first: Column, second: Column) -> Column:
+    """The one step that does what ``first`` and then ``second`` do.
 
-def _outputs(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Pass 3: per-row ratings from the segment's true input."""
-    pdf = _ordered(pdf)
-    r = int(pdf["start"].iloc[0])
-    units, prev = [], []
-    for p in _perf_units(pdf["p"]):
-        prev.append(r)
-        r = _step(r, p)
-        units.append(r)
-    return pd.DataFrame(
-        {"match_id": pdf["match_id"].values, "player_id": pdf["player_id"].values, "team_id": pdf["team_id"].values, "units": units, "prev": prev}
+    While the shifts add up to less than 31, the steps add up too. Beyond,
+    the outcome is ``low`` or ``low + 1``, depending on whether the rating
+    reaches a threshold, and the new step is built to switch exactly there.
+    """
+    low = _after(second, _after(first, _long(-LIMIT_UNITS)))
+    between = F.least(_left(low + 1, second["k"]) - second["a"], _long(LIMIT_UNITS))
+    threshold = F.least(_left(between, first["k"]) - first["a"], _long(LIMIT_UNITS))
+    bits = first["k"] + second["k"]
+    a = F.when(bits < LONGEST_SHIFT, first["a"] + _left(second["a"], first["k"])).otherwise(
+        _left(low + 1, F.lit(LONGEST_SHIFT)) - threshold
     )
+    return F.struct(a.alias("a"), F.least(bits, F.lit(LONGEST_SHIFT)).alias("k"))
 
 
-def _whole_careers(rows: DataFrame) -> DataFrame:
-    """The fold over each player's sorted career held in one row (short careers only)."""
-    career = rows.groupBy("player_id").agg(F.array_sort(F.collect_list(F.struct("match_id", "team_id", "p"))).alias("career"))
-    # In 1e-5 units: a_n = floor((a_(n-1) + p_n) / 2 + 0.5 + slack), from a_0 = 50000.
-    folded = F.aggregate(
-        "career",
-        F.array(F.lit(START_UNITS).cast("bigint")),
-        lambda acc, x: F.concat(
-            acc, F.array(round5_scaled((F.element_at(acc, -1).cast("decimal(20,0)") + x["p"]) / F.lit(2 * SCALE)))
-        ),
-    )
-    zipped = F.arrays_zip(
-        F.col("career").alias("m"), F.slice(folded, 2, F.size("career")).alias("units"), F.slice(folded, 1, F.size("career")).alias("prev")
+def _with_previous(steps: DataFrame, levels: int, block_bits: int) -> DataFrame:
+    """``steps`` (player_id, place, team_id, a, k) as (player_id, step, previous), with the rating before each."""
+    block = F.shiftright("place", block_bits) if levels else _long(0)
+    blocks = steps.groupBy("player_id", block.alias("block")).agg(
+        F.array_sort(F.collect_list(F.struct("place", "team_id", "a", "k"))).alias("steps")
     )
-    return career.select("player_id", F.inline(zipped)).select(
-        F.col("m.match_id").alias("match_id"), "player_id", F.col("m.team_id").alias("team_id"), "units", "prev"
+    if levels:
+        nothing = F.struct(_long(0).alias("a"), F.lit(0).alias("k"))
+        whole = blocks.select("player_id", F.col("block").alias("place"), F.aggregate("steps", nothing, _joined).alias("whole"))
+        above = whole.select("player_id", "place", _long(0).alias("team_id"), "whole.a", "whole.k")
+        starts = _with_previous(above, levels - 1, block_bits)
+        starts = starts.select("player_id", F.col("step.place").alias("block"), F.col("previous").alias("start"))
+        blocks = blocks.join(starts, ["player_id", "block"])
+    else:
+        blocks = blocks.withColumn("start", _long(START_UNITS))
+    ratings = F.aggregate(
+        "steps", F.array("start"), lambda done, step: F.concat(done, F.array(_after(step, F.element_at(done, -1))))
     )
+    previous = F.slice(ratings, 1, F.size("steps"))
+    return blocks.select("player_id", F.inline(F.arrays_zip(F.col("steps").alias("step"), previous.alias("previous"))))
 
 
-def running_ratings(metrics: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+def running_ratings(metrics: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """(match_id, player_id, team_id, rating, change), carried forward per player."""
-    spark = metrics.sparkSession
-    shared_dir(spark)
-    perf = (F.col("performance").cast(EXACT) * F.lit(SCALE)).cast(f"decimal(30,{FRACTION_DIGITS})")
-    rows = metrics.select("player_id", "match_id", "team_id", perf.alias("p")).checkpoint()
-    stats = (
-        rows.groupBy("player_id")
-        .agg(F.count("*").alias("n"), F.min("p").alias("pmin"), F.max("p").alias("pmax"))
-        .agg(F.sum("n").alias("n"), F.max("n").alias("longest"), F.min("pmin").alias("pmin"), F.max("pmax").alias("pmax"))
-        .first()
-    )
-    if not stats["n"]:
-        return spark.createDataFrame([], "match_id bigint, player_id bigint, team_id bigint, rating double, change double")
-    if stats["longest"] <= min(segment_rows, WHOLE_CAREER_ROWS):
-        return _with_ratings(_whole_careers(rows))
-    # Every rating stays within [lo, hi]: the start and all performances, widened by one unit.
-    lo = min(START_UNITS, math.floor(stats["pmin"]))
-    hi = max(START_UNITS, math.ceil(stats["pmax"]) + 1)
-    parts = max(1, -(-stats["n"] // segment_rows))
-    ordered = (
-        rows.repartitionByRange(parts, "player_id", "match_id", "team_id")
-        .withColumn("seg", F.spark_partition_id())
-        .checkpoint()
-    )
-    by_player = Window.partitionBy("player_id").orderBy("seg")
-    segments = ordered.select("player_id", "seg").distinct().withColumn("prev_seg", F.lag("seg").over(by_player))
-
-    # Pass 1: images of [lo, hi] (of the exact start for a player's first segment).
-    tagged = ordered.join(segments, ["player_id", "seg"]).select(
-        "*", F.col("prev_seg").isNull().alias("is_first"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi")
-    )
-    images = tagged.groupBy("player_id", "seg").applyInPandas(
-        _images, "player_id bigint, seg int, out_lo bigint, out_hi bigint"
-    )
-
-    # Pass 2: tabulate each segment over the outputs its predecessor can emit.
-    bounds = segments.join(
-        images.select("player_id", F.col("seg").alias("prev_seg"), F.col("out_lo").alias("in_lo"), F.col("out_hi").alias("in_hi")),
-        ["player_id", "prev_seg"],
-        "left",
-    ).select(
+    shared_dir(metrics.sparkSession)
+    perf = (F.col("performance").cast(EXACT) * F.lit(SCALE)).cast("decimal(30,12)")
+    # floor((r + p) / 2 + 0.5) equals (r + floor(p + 1)) >> 1 for whole r; a hair below a tie counts as the tie.
+    a = F.floor(perf + F.lit("1").cast("decimal(1,0)") + F.lit(TIE_SLACK).cast("decimal(13,12)") * F.lit(2)).cast("bigint")
+    steps = metrics.select("player_id", F.col("match_id").alias("place"), "team_id", a.alias("a"), F.lit(1).alias("k")).checkpoint()
+    rated = _with_previous(steps, BLOCK_LEVELS, block_bits).withColumn("units", _after(F.col("step"), F.col("previous")))
+    return rated.select(
+        F.col("step.place").alias("match_id"),
         "player_id",
-        "seg",
-        "prev_seg",
-        F.coalesce("in_lo", F.lit(START_UNITS).cast("bigint")).alias("in_lo"),
-        F.coalesce("in_hi", F.lit(START_UNITS).cast("bigint")).alias("in_hi"),
-    )
-    tables = ordered.join(bounds, ["player_id", "seg"]).groupBy("player_id", "seg").applyInPandas(
-        _tables, "player_id bigint, seg int, c bigint, out bigint"
-    )
-
-    # Chain through the segments of each player; one short array per player.
-    per_segment = tables.groupBy("player_id", "seg").agg(F.collect_list(F.struct("c", "out")).alias("table"))
-    chains = per_segment.groupBy("player_id").agg(F.array_sort(F.collect_list(F.struct("seg", "table"))).alias("segs"))
-    start = F.array(F.lit(START_UNITS).cast("bigint"))
-    inputs = F.aggregate(
-        "segs",
-        start,
-        lambda acc, s: F.concat(
-            acc, F.array(F.get(F.filter(s["table"], lambda e: e["c"] == F.element_at(acc, -1)), 0)["out"])
-        ),
-    )
-    starts = chains.select(
-        "player_id", F.inline(F.arrays_zip(F.transform("segs", lambda s: s["seg"]).alias("seg"), F.slice(inputs, 1, F.size("segs")).alias("start")))
-    )
-
-    # Pass 3: per-row ratings from each segment's true input.
-    out = ordered.join(starts, ["player_id", "seg"]).groupBy("player_id", "seg").applyInPandas(
-        _outputs, "match_id bigint, player_id bigint, team_id bigint, units bigint, prev bigint"
-    )
-    return _with_ratings(out)
-
-
-def _with_ratings(out: DataFrame) -> DataFrame:
-    return out.select(
-        "match_id",
-        "player_id",
-        "team_id",
+        F.col("step.team_id").alias("team_id"),
         from_scaled(F.col("units")).alias("rating"),
-        from_scaled(F.col("units") - F.col("prev")).alias("change"),
+        from_scaled(F.col("units") - F.col("previous")).alias("change"),
     )
 
 
@@ -236,3 +121,29 @@ def final_ratings(ratings: DataFrame) -> DataFrame:
         F.max_by("rating", F.struct("match_id", "team_id")).alias("rating"),
         F.count("*").alias("matches"),
     )
+
+
+def form_windows(metrics: DataFrame, matches: int = FORM_MATCHES, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """(match_id, player_id, team_id, performance, window_matches, form) per metrics row.
+
+    ``form`` is the mean performance over the row and the player's
+    ``matches - 1`` rows before it, fewer at the start of a career. Rows are
+    numbered per player from the row counts of the blocks before; each run of
+    2**block_bits rows is then averaged on its own, with the few rows before
+    it copied in.
+    """
+    block = F.shiftright("match_id", block_bits)
+    rows = metrics.select(*KEYS, "performance", block.alias("block"))
+    counts = rows.groupBy("player_id", "block").agg(F.count("*").alias("rows"))
+    before = Window.partitionBy("player_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("player_id", "block", F.coalesce(F.sum("rows").over(before), _long(0)).alias("start"))
+    in_block = F.row_number().over(Window.partitionBy("player_id", "block").orderBy("match_id", "team_id"))
+    numbered = rows.withColumn("number", in_block).join(starts, ["player_id", "block"])
+    numbered = numbered.withColumn("number", F.col("start") + F.col("number") - 1)
+    own, reached = F.shiftright("number", block_bits), F.shiftright(F.col("number") + (matches - 1), block_bits)
+    runs = numbered.select(*KEYS, "performance", "number", own.alias("own"), F.explode(F.sequence(own, reached)).alias("run"))
+    window = Window.partitionBy("player_id", "run").orderBy("number").rowsBetween(1 - matches, 0)
+    formed = runs.withColumns(
+        {"window_matches": F.count("*").over(window).cast("int"), "form": F.avg("performance").over(window)}
+    )
+    return formed.filter("own = run").select(*KEYS, "performance", "window_matches", "form")

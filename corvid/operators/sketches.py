@@ -136,7 +136,8 @@ def valid_sketches(lines: DataFrame) -> DataFrame:
 
     Columns: ``line_no``, ``word``, ``countrycode``, ``recognized`` (from
     true/false/1/0), ``timestamp``, ``first_x``, ``first_y`` (first point
-    of the first stroke, null when either array is empty).
+    of the first stroke, null when either array is empty), ``key_id``,
+    ``n_strokes``.
     """
     parsed = parse_sketch_lines(lines)
     v = F.col("_v")
@@ -149,7 +150,25 @@ def valid_sketches(lines: DataFrame) -> DataFrame:
         J.string_value(J.field(v, "timestamp")).alias("timestamp"),
         F.try_variant_get(v, "$.drawing[0][0][0]", "double").alias("first_x"),
         F.try_variant_get(v, "$.drawing[0][1][0]", "double").alias("first_y"),
+        J.string_value(J.field(v, "key_id")).alias("key_id"),
+        F.size(F.try_variant_get(v, "$.drawing", "array<variant>")).alias("n_strokes"),
+    )
+
+
+def sketch_facts(lines: DataFrame) -> DataFrame:
+    """One row of text columns per key_id of the valid sketches, from its first line.
+
+    Columns: key_id, word, countrycode, timestamp, recognized ('True' or
+    'False') and total_strokes.
+    """
+    facts = F.struct(
+        "word",
+        "countrycode",
+        "timestamp",
+        F.when(F.col("recognized"), "True").otherwise("False").alias("recognized"),
+        F.col("n_strokes").cast("string").alias("total_strokes"),
     )
+    return valid_sketches(lines).groupBy("key_id").agg(F.min_by(facts, "line_no").alias("facts")).select("key_id", "facts.*")
 
 
 def drawn_on_weekend(timestamp: Column) -> Column:

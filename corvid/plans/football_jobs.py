@@ -75,6 +75,11 @@ def match_squads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.match_squads(_matches(spark, tables_dir))
 
 
+def league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standings of every team after each gameweek."""
+    return M.league_table(_matches(spark, tables_dir), read_table(spark, tables_dir, "teams"))
+
+
 def minutes_played(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes of bench members and substituted players."""
     return M.minutes_played(_matches(spark, tables_dir))
@@ -120,6 +125,11 @@ def running_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.running_ratings(metrics_frame(spark, tables_dir))
 
 
+def player_form_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's mean performance over their last five matches, match by match."""
+    return R.form_windows(metrics_frame(spark, tables_dir))
+
+
 def final_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating after each player's last match (per-match ratings)."""
     return R.final_ratings(R.match_ratings(metrics_frame(spark, tables_dir)))
@@ -168,6 +178,13 @@ def player_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.with_centres(clustered)
 
 
+def player_clusters_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five k-means clusters by how players play: standardized features without the player id."""
+    features = C.standardized_features(career_ratings(spark, tables_dir)).persist()
+    clusters = C.cluster_players(features, width=len(C.FEATURES) - 1)
+    return clusters.join(features, "player_id").select("player_id", "cluster", "features", "centre")
+
+
 def _football_inputs(tables_dir: str) -> tuple[str, ...]:
     return (table_path(tables_dir, "match_events"), table_path(tables_dir, "matches"))
 
@@ -270,6 +287,18 @@ def age_rating_model(spark: SparkSession, tables_dir: str, as_of: dt.date = AM.D
     return AM.age_rating_model(age_training_rows(spark, tables_dir, as_of).persist())
 
 
+def age_model_tuning_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare regularization settings of the age model by held-out error.
+
+    Writes one summary row per setting with its rmse, and returns every
+    training row's held-out prediction per setting.
+    """
+    out = out_dir or job_dir(spark, "age_model_tuning", tables_dir, _football_inputs(tables_dir))
+    tried = spark.read.parquet(write_table(AM.held_out_predictions(age_training_rows(spark, tables_dir)), f"{out}/predictions"))
+    write_table(tried.select("reg", "l1_share", "rmse").distinct(), f"{out}/summary")
+    return tried
+
+
 def predicted_ratings(spark: SparkSession, tables_dir: str, as_of: dt.date = AM.DEFAULT_AS_OF) -> DataFrame:
     """Predicted rating from age for every registered player with a birth date."""
     slope, intercept = AM.fit_age_model(age_training_rows(spark, tables_dir, as_of))
@@ -459,3 +488,23 @@ SELECT pm.player_id, COUNT(*) AS matches, SUM(tot.fouls) AS fouls, SUM(tot.own_g
   AVG(pm.pass_accuracy) AS pass_accuracy, AVG(pm.shot_effectiveness) AS shot_effectiveness
 FROM pm JOIN tot USING (match_id, player_id, team_id) GROUP BY pm.player_id
 """
+
+PLAYER_FORM_WINDOWS_SQL = f"""
+WITH pm AS ({PLAYER_MATCH_METRICS_SQL})
+SELECT match_id, player_id, team_id, performance, COUNT(*) OVER w AS window_matches, AVG(performance) OVER w AS form
+FROM pm WINDOW w AS (PARTITION BY player_id ORDER BY match_id, team_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+
+LEAGUE_TABLE_SQL = """
+WITH m AS (SELECT * FROM matches WHERE status = 'Played' QUALIFY row_number() OVER (PARTITION BY wy_id) = 1),
+e AS (SELECT wy_id, gameweek, winner, unnest(map_entries(teams_data)) AS t FROM m),
+s AS (SELECT wy_id, gameweek, winner, CAST(t.key AS BIGINT) AS team_id, COALESCE(t.value.score, 0) AS score FROM e),
+r AS (SELECT a.*, COALESCE(b.score, 0) AS other FROM s a LEFT JOIN s b ON a.wy_id = b.wy_id AND a.team_id <> b.team_id),
+g AS (SELECT DISTINCT team_id, gameweek FROM r)
+SELECT g.team_id, g.gameweek, COALESCE(ANY_VALUE(teams.name), CAST(g.team_id AS VARCHAR)) AS team, COUNT(*) AS played,
+  COUNT(*) FILTER (WHERE winner = g.team_id) AS won, COUNT(*) FILTER (WHERE winner = 0) AS drawn,
+  COUNT(*) FILTER (WHERE winner NOT IN (0, g.team_id)) AS lost, SUM(score) AS goals_for, SUM(other) AS goals_against,
+  3 * COUNT(*) FILTER (WHERE winner = g.team_id) + COUNT(*) FILTER (WHERE winner = 0) AS points
+FROM g JOIN r ON r.team_id = g.team_id AND r.gameweek <= g.gameweek LEFT JOIN teams ON teams.team_id = g.team_id
+GROUP BY g.team_id, g.gameweek
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from corvid.operators import graph as G
 from corvid.operators import pagerank as PR
+from corvid.operators.components import connected_components
 from corvid.session import job_dir
 from corvid.sources.sinks import write_table
 from corvid.sources.tables import read_table, table_path
@@ -45,6 +46,13 @@ def node_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.node_degrees(_edges(spark, tables_dir))
 
 
+def link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The connected part of every node: its smallest node and its number of nodes."""
+    parts = connected_components(_edges(spark, tables_dir), "src", "dst").persist()
+    sizes = parts.groupBy("component").agg(F.count("*").alias("size"))
+    return parts.join(sizes, "component").select("node", "component", "size")
+
+
 def rank_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mass each node receives in the first step, before damping."""
     return G.rank_contributions(_edges(spark, tables_dir))

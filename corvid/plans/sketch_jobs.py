@@ -36,6 +36,19 @@ def sketch_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str
     return checked.drop("line")
 
 
+def sketch_tables_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the shapes and shape statistics tables that the shape jobs read, and a quarantine of invalid lines.
+
+    Returns one row per sketch with the columns of both tables.
+    """
+    out = out_dir or job_dir(spark, "sketch_tables", tables_dir)
+    sketch_validation(spark, tables_dir, f"{out}/quarantine")
+    facts = spark.read.parquet(write_table(K.sketch_facts(_lines(spark, tables_dir)), f"{out}/sketches"))
+    write_table(facts.select("key_id", "word", "countrycode"), f"{out}/shapes")
+    write_table(facts.select("key_id", "word", "timestamp", "recognized", "total_strokes"), f"{out}/shape_stats")
+    return facts
+
+
 def sketch_recognition_job(spark: SparkSession, tables_dir: str, word: str = "cat") -> DataFrame:
     """Recognized and weekend-unrecognized counts of the valid sketches of ``word``."""
     return K.recognition_counts(K.valid_sketches(_lines(spark, tables_dir)), word)

@@ -38,10 +38,10 @@ def _brute_running(rows):
     return expected
 
 
-@pytest.mark.parametrize("segment_rows", [R.SEGMENT_ROWS, 7])
-def test_running_ratings_fold(metrics, segment_rows):
+@pytest.mark.parametrize("block_bits", [R.BLOCK_BITS, 2])
+def test_running_ratings_fold(metrics, block_bits):
     rows = metrics.select("match_id", "player_id", "team_id", "performance").collect()
-    got = {(r.match_id, r.player_id, r.team_id): r.rating for r in R.running_ratings(metrics, segment_rows).collect()}
+    got = {(r.match_id, r.player_id, r.team_id): r.rating for r in R.running_ratings(metrics, block_bits).collect()}
     assert got == _brute_running(rows)
 
 
@@ -51,11 +51,32 @@ def test_running_ratings_split_long_careers(spark):
     rows += [(m, 7, 3, float(round(rng.uniform(-0.3, 1.1), 6))) for m in range(300)]
     rows += [(m, 8, 3, 0.64375) for m in range(0, 300, 3)]  # ties in the sixth decimal
     metrics = spark.createDataFrame(rows, "match_id bigint, player_id bigint, team_id bigint, performance double")
-    got = {(r.match_id, r.player_id, r.team_id): r.rating for r in R.running_ratings(metrics, segment_rows=25).collect()}
+    got = {(r.match_id, r.player_id, r.team_id): r.rating for r in R.running_ratings(metrics, block_bits=5).collect()}
     want = _brute_running(metrics.collect())
     assert got == want
 
 
+def test_running_ratings_of_a_very_long_career_and_short_blocks(spark):
+    rng = np.random.default_rng(5)
+    rows = [(m, 0, 1, float(round(rng.uniform(-2, 6), 5))) for m in range(5_000)]
+    gaps = [*range(40), 600, 601, 602, *range(1_100, 1_200)]  # three matches alone in the middle block
+    rows += [(m, 5, 2, float(round(rng.choice([0.0, 0.5, 0.50001]), 5))) for m in gaps]
+    rows += [(3, 6, 2, 0.8)]
+    metrics = spark.createDataFrame(rows, "match_id bigint, player_id bigint, team_id bigint, performance double")
+    got = {(r.match_id, r.player_id, r.team_id): r.rating for r in R.running_ratings(metrics).collect()}
+    assert got == _brute_running(metrics.collect())
+
+
+@pytest.mark.parametrize("block_bits", [R.BLOCK_BITS, 1])
+def test_form_windows(spark, block_bits):
+    performances = [0.8, 0.2, 0.6, 0.4, 0.5, 0.1]
+    rows = [(10 * m, 4, 1, p) for m, p in enumerate(performances)] + [(5, 9, 1, 0.3)]
+    metrics = spark.createDataFrame(rows, "match_id bigint, player_id bigint, team_id bigint, performance double")
+    got = R.form_windows(metrics, block_bits=block_bits).orderBy("player_id", "match_id").collect()
+    assert [round(r.form, 5) for r in got] == [0.8, 0.5, 0.53333, 0.5, 0.5, 0.36, 0.3]
+    assert [r.window_matches for r in got] == [1, 2, 3, 4, 5, 5, 1]
+
+
 def test_chemistry_aggregates(metrics):
     chem = CH.match_chemistry(R.match_ratings(metrics)).persist()
     rows = chem.collect()
