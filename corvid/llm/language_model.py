@@ -1,7 +1,8 @@
-"""Score texts with a mixture of hashed-context bit predictors."""
+"""Score running text with a mixture of hashed-context bit predictors."""
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections import Counter
 from collections.abc import Iterator
@@ -11,129 +12,205 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm.texts import about, in_fold, read_documents, small_batches
+from corvid.llm.texts import in_fold, read_documents, small_batches
 from corvid.session import shared_dir
 
-# Bytes before the predicted one that each predictor sees; the last one sees the whole word so far.
-ORDERS = (1, 2, 3, 4, None)
-# Slots of a predictor's table, as a power of two; a slot counts zeros and ones.
-SLOT_BITS = 19
-BLOCKS = 32
-# Partitions of the vocabulary that share one set of tables, which bounds what is summed.
-PARTS_PER_TABLE = 8
-# Adding to the tables costs the same for any number of tokens, so many are added at once.
-TOKENS_AT_ONCE = 100_000
-# About so many tokens train the mixing weights.
-TRAINING_WORDS = 20_000
-# Workers know the scores of tokens with this share of all tokens, as many as its inverse at most.
+# Bytes before the predicted one that each predictor sees, across words; two more
+# see the word so far, alone and with the word before it.
+BYTE_ORDERS = (1, 2, 3, 4)
+N_PREDICTORS = len(BYTE_ORDERS) + 2
+# One slot of each predictor per so many bytes of training text, rounded up to a power of two.
+BYTES_PER_SLOT = 64
+LEAST_SLOT_BITS = 16
+BLOCKS = 64
+# Texts are gathered until they hold this many bytes, and looked at in steps of as many.
+STEP_BYTES = 1 << 15
+# Workers know the counts of tokens with this share of all tokens, as many as its inverse at most.
 COMMON_SHARE = 2e-6
 REMEMBERED_WORDS = 500_000
 
-RATE = 0.002
 # Added to both counts of a slot.
-FLOOR = 0.02
+FLOOR = 0.05
+# Levels of how often a context was seen; those of the last two predictors pick the weights.
+LEVELS = 8
+GATES = LEVELS * LEVELS
+KNOTS = 33
+# What a step leaves of the curvature that earlier steps gathered.
+MEMORY = 0.95
 END_OF_WORD, END_OF_TEXT = b" ", b"\n"
-MULTIPLIER = 0x9E3779B97F4A7C15
-
-
-def contexts(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of all tokens, a hash of each predictor's context for each byte, and where tokens start."""
-    data = np.frombuffer(b"".join(tokens), np.uint8)
-    lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
-    starts = np.cumsum(lengths) - lengths
-    place = np.arange(len(data)) - np.repeat(starts, lengths)
-    odd = np.uint64(MULTIPLIER)
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Counts are stored as one of 256 steps, exact up to 63.
+COUNT_STEPS = np.concatenate([np.arange(64), np.geomspace(64, 2**40, 192)])
+
+
+def _byte_paths() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A Huffman code that gives frequent letters few bits: where each byte's path starts, its length, and all nodes and bits."""
+    common = b" etaoinshrdlcumwfgypbvkjxqz"
+    heap = [(0.9 ** common.index(b) if b in common else 0.003, b, [b]) for b in range(256)]
+    heapq.heapify(heap)
+    paths: list[list[tuple[int, int]]] = [[] for _ in range(256)]
+    for node in range(1, 256):
+        zero, one = heapq.heappop(heap), heapq.heappop(heap)
+        for bit, (_, _, below) in enumerate((zero, one)):
+            for byte in below:
+                paths[byte].insert(0, (node, bit))
+        heapq.heappush(heap, (zero[0] + one[0], 256 + node, zero[2] + one[2]))
+    lengths = np.array([len(p) for p in paths])
+    nodes, bits = np.array([step for path in paths for step in path]).T
+    return np.cumsum(lengths) - lengths, lengths, nodes.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93), bits.astype(np.uint8)
+
+
+PATH_STARTS, PATH_LENGTHS, PATH_NODES, PATH_BITS = _byte_paths()
+
+
+def contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and a hash of each predictor's context for each byte; contexts end where a text starts."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    begins = np.cumsum(lengths) - lengths
     values = data.astype(np.uint64) + np.uint64(1)
-    hashes = np.zeros((len(ORDERS), len(data)), np.uint64)
+    hashes = np.zeros((N_PREDICTORS, len(data)), np.uint64)
     shifted = np.zeros(len(data), np.uint64)
-    for back in range(1, max(o for o in ORDERS if o) + 1):
+    for back in range(1, max(BYTE_ORDERS) + 1):
         before = np.zeros(len(data), np.uint64)
         before[back:] = values[:-back]
-        before[place < back] = 0
-        shifted = shifted * odd + before
-        if back in ORDERS:
-            hashes[ORDERS.index(back)] = shifted
-    # A running sum with a weight per place is the hash of everything before it in the token.
-    powers = np.cumprod(np.full(int(lengths.max(initial=1)), odd, np.uint64))
-    running = np.append(np.uint64(0), np.cumsum(values * powers[place]))
-    hashes[-1] = running[:-1] - np.repeat(running[starts], lengths)
-    hashes = (hashes ^ (hashes >> np.uint64(29))) * odd + np.arange(len(ORDERS), dtype=np.uint64)[:, None]
-    return data, hashes, starts
-
-
-def slots(data: np.ndarray, hashes: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each predictor's slot for one bit of every byte, given the higher bits, and the bit itself."""
-    node = (data.astype(np.uint64) | np.uint64(256)) >> np.uint64(8 - bit)
-    mixed = (hashes ^ (node * np.uint64(0xD6E8FEB86659FD93))) * np.uint64(MULTIPLIER)
-    return (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int64), (data >> (7 - bit)) & 1
-
-
-def count_bits(tables: np.ndarray, tokens: list[bytes]) -> None:
-    """Add every token's bits to ``tables`` (predictor, bit, slot)."""
-    data, hashes, _ = contexts(tokens)
-    for bit in range(8):
-        at, ones = slots(data, hashes, bit)
-        for order in range(len(ORDERS)):
-            flat = at[order] + (ones.astype(np.int64) << SLOT_BITS)
-            tables[order] += np.bincount(flat, minlength=2 << SLOT_BITS).reshape(2, -1)
+        for ahead in range(back):
+            before[(begins + ahead)[ahead < lengths]] = 0
+        shifted = shifted * MULTIPLIER + before
+        if back in BYTE_ORDERS:
+            hashes[BYTE_ORDERS.index(back)] = shifted
+    starting = np.zeros(len(data), bool)
+    starting[1:] = data[:-1] == END_OF_WORD[0]
+    starting[begins] = True
+    starts = np.flatnonzero(starting)
+    sizes = np.diff(starts, append=len(data))
+    # A running sum with a weight per place in the word is the hash of everything before it in the word.
+    powers = np.cumprod(np.full(int(sizes.max(initial=1)), MULTIPLIER, np.uint64))
+    running = np.append(np.uint64(0), np.cumsum(values * powers[np.arange(len(data)) - np.repeat(starts, sizes)]))
+    hashes[-2] = running[:-1] - np.repeat(running[starts], sizes)
+    words = running[starts + sizes] - running[starts]
+    previous = np.append(np.uint64(0), words[:-1])
+    previous[np.searchsorted(starts, begins)] = 0
+    hashes[-1] = hashes[-2] + np.repeat((previous ^ (previous >> np.uint64(31))) * MULTIPLIER, sizes)
+    hashes = (hashes ^ (hashes >> np.uint64(29))) * MULTIPLIER + np.arange(N_PREDICTORS, dtype=np.uint64)[:, None]
+    return data, hashes
+
+
+def decisions(data: np.ndarray, hashes: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every bit of the code of every byte: the byte's place, each predictor's slot, and the bit."""
+    lengths = PATH_LENGTHS[data]
+    place = np.repeat(np.arange(len(data)), lengths)
+    step = np.arange(len(place)) + np.repeat(PATH_STARTS[data] - np.cumsum(lengths) + lengths, lengths)
+    nodes = PATH_NODES[step]
+    slots = np.empty((N_PREDICTORS, len(place)), np.int64)
+    for predictor, own in enumerate(hashes):
+        slots[predictor] = (((own[place] ^ nodes) * MULTIPLIER) >> np.uint64(64 - slot_bits)).view(np.int64)
+    return place, slots, PATH_BITS[step]
+
+
+def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return np.log((ones + np.float32(FLOOR)) / (zeros + np.float32(FLOOR)))
+
+
+def level(seen: np.ndarray) -> np.ndarray:
+    """0 for a new context, then one more for each fourfold count."""
+    return np.minimum(np.ceil(np.log2(seen + 1) / 2), LEVELS - 1).astype(np.int64)
 
 
 def squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -20, 20)))
 
 
-def predictions(tables: np.ndarray, at: np.ndarray, own: np.ndarray | None = None, bit: np.ndarray | None = None):
-    """Each predictor's log odds of a one, and the gate that picks the weights.
+def mix(weights: np.ndarray, inputs: list[np.ndarray], gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weighted sum of the predictors' log odds, and its cell in the table that refines it."""
+    mixed = sum(own[gate] * x for own, x in zip(weights, inputs))
+    knot = np.clip(np.rint((mixed + 12) * ((KNOTS - 1) / 24)), 0, KNOTS - 1).astype(np.int64)
+    return mixed, gate * KNOTS + knot
+
+
+class Learner:
+    """Learns from running text: each step is predicted from what came before it, then counted.
 
-    The gate tells how often the whole word so far was seen, and how often the
-    last three bytes were. With ``own``, that many occurrences of ``bit`` are
-    left out, so that a word in the tables is predicted as if it were new.
+    ``tables`` holds the ones of a slot in the upper and the zeros in the lower
+    32 bits. ``cells`` counts bits and ones by what was predicted.
     """
-    orders = np.arange(len(ORDERS))[:, None]
-    zeros, ones = tables[orders, 0, at], tables[orders, 1, at]
-    if own is not None:
-        zeros = np.maximum(zeros - own * (1 - bit), 0)
-        ones = np.maximum(ones - own * bit, 0)
-    seen = zeros + ones
-    inputs = np.log((ones + FLOOR) / (zeros + FLOOR))
-    level = np.minimum(np.log2(seen[[-1, 2]] + 1), 11.5).astype(np.int64)
-    return inputs, level[0] * 12 + level[1]
-
-
-def train_mixer(tables: np.ndarray, tokens: list[bytes]) -> dict[str, np.ndarray]:
-    """Learn the mixing weights and the final refinement online, one bit of a few words at a time."""
-    weights = np.full((144, len(ORDERS)), 1 / len(ORDERS))
-    knots = np.linspace(-12, 12, 33)
-    refined = np.tile(squash(knots), (12, 1))
-    for begin in range(0, len(tokens), 64):
-        data, hashes, _ = contexts(tokens[begin : begin + 64])
-        for bit in range(8):
-            at, ones = slots(data, hashes, bit)
-            inputs, gate = predictions(tables, at, np.float32(1), ones)
-            mixed = (weights[gate].T * inputs).sum(axis=0)
-            error = ones - squash(mixed)
-            np.add.at(weights, gate, RATE * (error * np.clip(inputs, -8, 8)).T)
-            knot = np.clip(np.rint((mixed + 12) / 24 * 32), 0, 32).astype(np.int64)
-            level = gate // 12
-            np.add.at(refined, (level, knot), RATE * (ones - refined[level, knot]))
-            np.clip(refined, 1e-6, 1 - 1e-6, out=refined)
-    return {"weights": weights, "refined": refined}
-
-
-def token_bits(model: dict, tokens: list[bytes]) -> np.ndarray:
-    """The cost of each token in bits."""
-    if not tokens:
-        return np.zeros(0)
-    data, hashes, starts = contexts(tokens)
-    cost = np.zeros(len(data))
-    for bit in range(8):
-        at, ones = slots(data, hashes, bit)
-        inputs, gate = predictions(model["tables"], at)
-        mixed = np.clip((model["weights"][gate].T * inputs).sum(axis=0), -20, 20)
-        knot = np.clip(np.rint((mixed + 12) / 24 * 32), 0, 32).astype(np.int64)
-        p = np.clip(0.75 * squash(mixed) + 0.25 * model["refined"][gate // 12, knot], 1e-9, 1 - 1e-9)
-        cost -= np.log2(np.where(ones == 1, p, 1 - p))
-    return np.add.reduceat(cost, starts)
+
+    def __init__(self, slot_bits: int):
+        self.slot_bits = slot_bits
+        self.tables = np.zeros((N_PREDICTORS, 1 << slot_bits), np.uint64)
+        self.weights = np.full((N_PREDICTORS, GATES), 1.5 / N_PREDICTORS, np.float32)
+        self.curvature = np.ones((N_PREDICTORS, GATES))
+        self.bits = np.zeros(GATES)
+        self.cells = np.zeros((2, GATES * KNOTS))
+
+    def learn(self, texts: list[bytes]) -> None:
+        data, hashes = contexts(texts)
+        for begin in range(0, len(data), STEP_BYTES):
+            step = slice(begin, begin + STEP_BYTES)
+            _, slots, ones = decisions(data[step], hashes[:, step], self.slot_bits)
+            counts = [table[at] for table, at in zip(self.tables, slots)]
+            pairs = [((c & np.uint64(0xFFFFFFFF)).astype(np.float32), (c >> np.uint64(32)).astype(np.float32)) for c in counts]
+            inputs = [log_odds(*pair) for pair in pairs]
+            gate = level(sum(pairs[-2])) * LEVELS + level(sum(pairs[-1]))
+            mixed, cell = mix(self.weights, inputs, gate)
+            p = squash(mixed)
+            error, spread = ones - p, p * (1 - p)
+            self.curvature *= MEMORY
+            for k, x in enumerate(inputs):
+                self.curvature[k] += np.bincount(gate, spread * x * x, GATES)
+                self.weights[k] += np.bincount(gate, error * x, GATES) / (N_PREDICTORS * (self.curvature[k] + 1))
+            self.bits += np.bincount(gate, minlength=GATES)
+            self.cells += np.bincount(cell, minlength=GATES * KNOTS), np.bincount(cell, ones, GATES * KNOTS)
+            added = np.where(ones == 1, np.uint64(1 << 32), np.uint64(1))
+            for table, at in zip(self.tables, slots):
+                np.add.at(table, at, added)
+
+
+def slot_bits_for(n_bytes: int, most: int) -> int:
+    """Slots of each predictor's table, as a power of two, for so many bytes of training text."""
+    return min(most, max(LEAST_SLOT_BITS, (n_bytes // BYTES_PER_SLOT).bit_length()))
+
+
+def stored(tables: np.ndarray) -> np.ndarray:
+    """Both counts of each slot as steps of ``COUNT_STEPS``, in 16 bits."""
+    zeros, ones = (np.searchsorted(COUNT_STEPS, c, "right") - 1 for c in (tables & np.uint64(0xFFFFFFFF), tables >> np.uint64(32)))
+    return (ones << 8 | zeros).astype(np.uint16)
+
+
+def finished(tables: np.ndarray, weights: np.ndarray, cells: np.ndarray) -> dict[str, np.ndarray]:
+    """What scoring needs: stored counts with what each pair of them means, weights, and refined probabilities."""
+    ones, zeros = (c.ravel().astype(np.float32) for c in np.meshgrid(COUNT_STEPS, COUNT_STEPS, indexing="ij"))
+    expected = np.tile(squash(np.linspace(-12, 12, KNOTS)), GATES)
+    refined = (cells[1] + 20 * expected) / (cells[0] + 20)
+    return {"tables": tables, "odds": log_odds(zeros, ones), "levels": level(zeros + ones), "weights": weights.astype(np.float32), "refined": refined}
+
+
+def text_bits(model: dict, texts: list[bytes]) -> np.ndarray:
+    """The cost of each text in bits."""
+    costs = np.zeros(len(texts))
+    slot_bits = model["tables"].shape[1].bit_length() - 1
+    for first, group in grouped(texts):
+        data, hashes = contexts(group)
+        owner = np.repeat(np.arange(first, first + len(group)), [len(t) for t in group])
+        for begin in range(0, len(data), STEP_BYTES):
+            step = slice(begin, begin + STEP_BYTES)
+            place, slots, ones = decisions(data[step], hashes[:, step], slot_bits)
+            pairs = [table[at] for table, at in zip(model["tables"], slots)]
+            gate = model["levels"][pairs[-2]] * LEVELS + model["levels"][pairs[-1]]
+            mixed, cell = mix(model["weights"], [model["odds"][pair] for pair in pairs], gate)
+            p = np.clip(0.5 * squash(mixed) + 0.5 * model["refined"][cell], 1e-6, 1 - 1e-6)
+            costs += np.bincount(owner[step][place], -np.log2(np.where(ones == 1, p, 1 - p)), len(texts))
+    return costs
+
+
+def grouped(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
+    """Neighbouring texts of ``STEP_BYTES`` together or a little more, with the place of the first."""
+    first, size = 0, 0
+    for at, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= STEP_BYTES or at == len(texts):
+            yield first, texts[first:at]
+            first, size = at, 0
 
 
 def text_tokens(text: bytes | None) -> list[bytes]:
@@ -168,69 +245,76 @@ def count_tokens(docs: DataFrame, text_column: str, training: str) -> DataFrame:
     )
 
 
-def fit(vocabulary: DataFrame) -> dict:
-    """Predictor tables over the whole training vocabulary, and the weights that mix them.
-
-    The predictors spell tokens that training texts may lack, so each known
-    token teaches them once, however frequent it is.
+def fit(texts: DataFrame, slot_bits: int) -> dict[str, np.ndarray]:
+    """Predictor tables and mixing weights from the running text of all rows of a one-column frame.
 
-    Tables are of fixed size. Workers fill their own from a few partitions of
-    the vocabulary each, and blocks of them are added up.
+    As many learners as the cluster has cores each read their share of the
+    texts. Counts are added up by block; weights are averaged by the bits they
+    were used for.
     """
-    shape = (len(ORDERS), 2, 1 << SLOT_BITS)
+    spark = texts.sparkSession
+    shape = (N_PREDICTORS, GATES)
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros(shape, np.float32)
-        tokens: list[bytes] = []
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner = None
         for batch in batches:
-            tokens += batch.column(0).to_pylist()
-            if len(tokens) >= TOKENS_AT_ONCE:
-                count_bits(tables, tokens)
-                tokens = []
-        if tokens:
-            count_bits(tables, tokens)
-        if tables.any():
-            yield from blocks(dict(enumerate(np.split(tables.ravel(), BLOCKS))))
+            learner = learner or Learner(slot_bits)
+            for _, group in grouped([b"".join(text_tokens(text)) for text in batch.column(0).to_pylist()]):
+                learner.learn(group)
+        if learner:
+            for block, counts in enumerate(np.split(learner.tables.ravel(), BLOCKS)):
+                yield row(block, counts)
+            yield row(BLOCKS, np.concatenate([(learner.weights * learner.bits).ravel(), learner.bits, learner.cells.ravel()]))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, raw in zip(*(c.to_pylist() for c in batch.columns)):
-                sums[block] = sums.get(block, np.float32(0)) + np.frombuffer(raw, np.float32)
-        yield from blocks(sums)
-
-    def blocks(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for block, values in parts.items():
-            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([values.tobytes()], pa.binary())], ["block", "counts"])
-
-    trained = vocabulary.filter("n_train > 0").select("token")
-    shared = trained.coalesce(max(1, trained.rdd.getNumPartitions() // PARTS_PER_TABLE))
-    summed = shared.mapInArrow(fill, "block int, counts binary").repartition("block").mapInArrow(add, "block int, counts binary")
-    tables = np.zeros((BLOCKS, math.prod(shape) // BLOCKS), np.float32)
-    for row in summed.collect():
-        tables[row["block"]] = np.frombuffer(row["counts"], np.float32)
-    tables = tables.reshape(shape)
-    sample = about(trained, TRAINING_WORDS, "token").collect()
-    return {"tables": tables, **train_mixer(tables, [bytes(row["token"]) for row in sample])}
-
-
-def score_texts(docs: DataFrame, training: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+            for block, raw in zip(*batch.columns):
+                block = block.as_py()
+                values = np.frombuffer(raw.as_buffer(), np.uint64 if block < BLOCKS else np.float64)
+                if block in sums:
+                    sums[block] += values
+                else:
+                    sums[block] = values.copy()
+        for block, values in sums.items():
+            yield row(block, stored(values) if block < BLOCKS else values)
+
+    def row(block: int, values: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([values.tobytes()], pa.binary())], ["block", "sums"])
+
+    shares = texts.select(F.col(texts.columns[0]).cast("binary")).coalesce(spark.sparkContext.defaultParallelism)
+    summed = shares.mapInArrow(learn, "block int, sums binary").repartition("block").mapInArrow(add, "block int, sums binary")
+    tables = np.zeros((BLOCKS, (N_PREDICTORS << slot_bits) // BLOCKS), np.uint16)
+    new = Learner(0)
+    weights, cells = new.weights, new.cells
+    for found in summed.toLocalIterator():
+        if found["block"] < BLOCKS:
+            tables[found["block"]] = np.frombuffer(found["sums"], np.uint16)
+        else:
+            used, bits, cells = np.split(np.frombuffer(found["sums"]), [weights.size, weights.size + GATES])
+            weights = np.where(bits > 0, used.reshape(shape) / np.maximum(bits, 1), weights)
+            cells = cells.reshape(2, -1)
+    return finished(tables.reshape(N_PREDICTORS, -1), weights, cells)
+
+
+def score_texts(
+    docs: DataFrame, training: str, id_column: str = "doc_id", text_column: str = "text", most_slot_bits: int = 23
+) -> DataFrame:
     """Log probabilities of texts under a model learned from those rows where the column ``training`` is true.
 
     One row per id: n_tokens, n_known (tokens that occur in training texts),
     train_tokens, base_score (add-one word frequencies) and score (the mixed
     model), both as base-10 logarithms.
 
-    A first, hidden bit tells whether a token repeats one of the training
-    texts, with their frequencies, or is spelled out. Each bit of a spelled
-    token is predicted from the bits before it and several hashed contexts
-    inside the token. The predictors' counts come from all training texts;
-    weights that depend on how well a context is known mix them, and a last
-    table refines the result. Both ways add up to the token's probability, and
-    tokens to the text.
+    The mixed model predicts a text bit by bit from several hashed contexts:
+    the last bytes, across words, and the word so far, alone and with the word
+    before it. Counts and mixing weights come from the running text of all
+    training rows; weights depend on how well the longest contexts are known,
+    and a last table refines the result.
 
-    A token costs the same wherever it occurs, so each one is scored once.
-    Workers know the most common ones; the others are joined by token.
+    Tables grow with the training texts up to ``2 ** most_slot_bits`` slots for
+    each context. A slot takes 48 bytes of a worker's memory while learning and
+    12 while scoring, over all contexts together.
 
     A null or empty text is one end mark. Texts of equal ids, null included,
     are added up. Without training texts, base_score rests on add-one alone
@@ -242,40 +326,33 @@ def score_texts(docs: DataFrame, training: str, id_column: str = "doc_id", text_
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(training).alias("training"))
     vocabulary = count_tokens(texts, "text", "training").checkpoint()
     totals = vocabulary.agg(
-        F.sum("n_train").alias("n"), F.sum("n_all").alias("n_all"), F.count_if(F.expr("n_train > 0")).alias("v"), F.count_if(F.expr("n_train = 1")).alias("once")
+        F.sum("n_train").alias("n"),
+        F.sum("n_all").alias("n_all"),
+        F.count_if(F.expr("n_train > 0")).alias("v"),
+        F.sum(F.col("n_train") * F.octet_length("token")).alias("bytes"),
     ).first()
-    # As many tokens are new as training tokens were when their last text was read.
-    spelled = (totals["once"] + 1) / ((totals["n"] or 0) + 1)
     train_tokens, room = totals["n"] or 0, (totals["n"] or 0) + (totals["v"] or 0) + 1
-    model = spark.sparkContext.broadcast(fit(vocabulary))
+    model = spark.sparkContext.broadcast(fit(texts.filter("training").select("text"), slot_bits_for(totals["bytes"] or 0, most_slot_bits)))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            new = math.log(spelled) - token_bits(model.value, batch.column(0).to_pylist()) * math.log(2)
-            with np.errstate(divide="ignore"):
-                repeated = np.log((1 - spelled) * batch.column(1).to_numpy() / max(1, train_tokens))
-            score = np.logaddexp(new, repeated) / math.log(10)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], ["token", "n_train", "n_all", "score"])
-
-    scored = vocabulary.mapInArrow(score, "token binary, n_train long, n_all long, score double")
-    scored = scored.withColumn("base", F.log10((F.col("n_train") + 1) / F.lit(float(room)))).checkpoint()
+    scored = vocabulary.withColumn("base", F.log10((F.col("n_train") + 1) / F.lit(float(room))))
     common = scored.filter(F.col("n_all") >= COMMON_SHARE * (totals["n_all"] or 0)).collect()
-    known = spark.sparkContext.broadcast({bytes(r["token"]): (int(r["n_train"] > 0), r["base"], r["score"]) for r in common})
+    known = spark.sparkContext.broadcast({bytes(r["token"]): (int(r["n_train"] > 0), r["base"]) for r in common})
 
     def add_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with the sums over a text's common tokens, and one for each other token."""
+        """A row with a text's score and the sums over its common tokens, and one for each other token."""
         find = known.value.get
         for batch in batches:
             ids, tokens, numbers, sums = [], [], [], []
-            for row, text in enumerate(batch.column(1).to_pylist()):
-                all_tokens = text_tokens(text)
+            split = [text_tokens(text) for text in batch.column(1).to_pylist()]
+            scores = text_bits(model.value, [b"".join(t) for t in split]) * -math.log10(2)
+            for row, all_tokens in enumerate(split):
                 found = list(map(find, all_tokens))
                 rest = Counter(t for t, f in zip(all_tokens, found) if f is None) if None in found else {}
-                n_known, base, total = map(sum, zip(*filter(None, found))) if len(rest) < len(found) and any(found) else (0, 0.0, 0.0)
+                n_known, base = map(sum, zip(*filter(None, found))) if any(found) else (0, 0.0)
                 # This token is none of a text, and spreads these rows evenly.
                 tokens += [b"\n%d" % row + str(batch.column(0)[row].as_py()).encode(), *rest]
                 numbers += [0, *rest.values()]
-                sums += [(len(all_tokens), n_known, base, total), *[(0, 0, 0.0, 0.0)] * len(rest)]
+                sums += [(len(all_tokens), n_known, base, float(scores[row])), *[(0, 0, 0.0, 0.0)] * len(rest)]
                 ids += [row] * (1 + len(rest))
             columns = zip(*sums) if sums else ((), (), (), ())
             types = pa.int64(), pa.int64(), pa.float64(), pa.float64()
@@ -288,13 +365,13 @@ def score_texts(docs: DataFrame, training: str, id_column: str = "doc_id", text_
     rows = texts.select("id", F.col("text").cast("binary")).mapInArrow(
         add_common, f"id {id_type}, token binary, n long, n_tokens long, n_known long, base_sum double, score_sum double"
     )
-    joined = rows.join(scored.select("token", "n_train", "base", "score"), "token", "left")
+    joined = rows.join(scored.select("token", "n_train", "base"), "token", "left")
     return joined.groupBy("id").agg(
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(F.col("n_train") > 0, F.col("n")).otherwise(0)).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         F.sum(F.col("base_sum") + F.coalesce(F.col("n") * F.col("base"), F.lit(0.0))).alias("base_score"),
-        F.sum(F.col("score_sum") + F.coalesce(F.col("n") * F.col("score"), F.lit(0.0))).alias("score"),
+        F.sum("score_sum").alias("score"),
     ).withColumnRenamed("id", id_column)
 
 

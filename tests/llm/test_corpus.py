@@ -159,6 +159,16 @@ def test_token_probabilities(docs):
     assert by_id[5]["score"] == pytest.approx(by_id[6]["score"])
 
 
+def test_word_order_and_frequency_change_the_score(spark):
+    # Made-up sentences.
+    line = "seven green birds sing about old stone walls"
+    texts = [line] * 40 + [line, " ".join(reversed(line.split()))]
+    docs = spark.createDataFrame([(i, t, i < 40) for i, t in enumerate(texts)], "doc_id long, text string, training boolean")
+    scores = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, "training").collect()}
+    assert scores[40] > scores[41] + 3
+    assert language_model.slot_bits_for(10**8, 23) > language_model.slot_bits_for(10**7, 23)
+
+
 def test_empty_tables(docs):
     none = docs.filter("false")
     assert simhash.near_duplicate_groups(none).count() == sharding.byte_balanced_shards(none, 4).count() == 0
