@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from operator import eq
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,32 +13,37 @@ from corvid.session import shared_dir
 
 WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
-MEASURES = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long"
+MEASURES = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long, n_doubled_words long"
 
 # Each rule bounds a measure from above. The second value is the least
-# distance from the group's upper quartile that counts as an outlier, so
-# groups in which nearly all documents agree do not reject small deviations.
+# distance from the group's ninth decile that counts as an outlier. It matters
+# where nearly all documents agree: a single symbol or doubled word among ten
+# words, one repeated line among three, and a few long words are no outliers.
 RULES = {
-    "symbols_per_word": ("m.n_symbols / m.n_words", 0.2),
-    "dup_line_share": ("m.n_dup_lines / m.n_lines", 0.5),
-    "chars_per_word": ("m.word_chars / m.n_words", 8.0),
+    "symbols_per_word": ("m.n_symbols / m.n_words", 0.1),
+    "dup_line_share": ("m.n_dup_lines / m.n_lines", 0.35),
+    "chars_per_word": ("m.word_chars / m.n_words", 2.0),
+    "doubled_word_share": ("m.n_doubled_words / m.n_words", 0.1),
 }
-# A group's quartiles are used from this many documents on; smaller groups follow their language.
+# The fence lies this many times the distance from the median to the ninth decile above the latter.
+SPREADS = 4
+# A group's quantiles are used from this many documents on; smaller groups follow their language.
 LEAST_ROWS = 100
 # Groups up to this number are broadcast; a threshold row takes under 100 bytes.
 BROADCAST_GROUPS = 100_000
 
 
-def measure(text: bytes | None) -> tuple[int, int, int, int, int, int]:
+def measure(text: bytes | None) -> tuple[int, ...]:
     """The measures of one UTF-8 text, in the order of ``MEASURES``; zeros for null.
 
     Words are separated by ASCII white space. ``n_lines`` are lines with a
     word, ``n_dup_lines`` those equal to an earlier one, ``n_repeat_words``
-    the words that lie in a five-word window found twice or more.
+    the words that lie in a five-word window found twice or more, and
+    ``n_doubled_words`` those equal to the word before them.
     """
     words = text.split() if text else []
     if not words:
-        return 0, 0, 0 if not text else sum(text.count(c) for c in SYMBOLS), 0, 0, 0
+        return 0, 0, 0 if not text else sum(text.count(c) for c in SYMBOLS), 0, 0, 0, 0
     lines = [line for line in text.split(b"\n") if line.strip()]
     windows = list(zip(*(words[i:] for i in range(WINDOW))))
     repeated = 0
@@ -56,6 +63,7 @@ def measure(text: bytes | None) -> tuple[int, int, int, int, int, int]:
         len(lines),
         len(lines) - len(set(lines)),
         repeated,
+        sum(map(eq, words, words[1:])),
     )
 
 
@@ -70,7 +78,7 @@ def with_quality(
     A document fails the base rules with under 10 words or over 20 % of its
     words in repeated windows. The others meet thresholds that come from the
     data: per language and source, quantile sketches of each measure give an
-    upper fence (the upper quartile plus three interquartile ranges). Sketches
+    upper fence (the ninth decile plus four times its distance from the median). Sketches
     of sources merge into those of their language, which bound the fence from
     above, so a source full of junk cannot raise its own bar, and which stand
     in for sources with few documents.
@@ -84,10 +92,11 @@ def with_quality(
     small_batches(spark)
     shared_dir(spark)
 
+    names = [part.split()[0] for part in MEASURES.split(", ")]
+
     @F.arrow_udf(MEASURES)
     def measures(texts: pa.Array) -> pa.Array:
-        columns = zip(*map(measure, texts.cast(pa.binary()).to_pylist())) if len(texts) else [[]] * 6
-        names = [part.split()[0] for part in MEASURES.split(", ")]
+        columns = zip(*map(measure, texts.cast(pa.binary()).to_pylist())) if len(texts) else [[]] * len(names)
         return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
     measured = docs.select(
@@ -121,8 +130,8 @@ def with_quality(
 
 
 def _fence(sketch: str, slack: float):
-    low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-    return high + F.greatest(3 * (high - low), F.lit(slack))
+    middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.9))
+    return high + F.greatest(SPREADS * (high - middle), F.lit(slack))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

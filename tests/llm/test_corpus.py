@@ -151,6 +151,15 @@ def test_quality_thresholds_catch_symbols(spark):
     assert rejected == {150, 151, 152}
 
 
+def test_quality_thresholds_follow_the_group(spark):
+    # Made-up texts: clean ones, then one with few symbols, one of doubled words and one of long words.
+    doubled = " ".join(w for w in VOCABULARY[:12] for _ in "ab")
+    texts = [prose(i, 40) for i in range(150)] + [prose(999, 34).replace(" ", " | ", 5), doubled, " ".join(a + b for a, b in zip(VOCABULARY, VOCABULARY[1:]))]
+    docs = spark.createDataFrame([(i, t, "en", None) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    rejected = {r["doc_id"] for r in quality.with_quality(docs).collect() if not r["quality"]["kept"]}
+    assert rejected == {150, 151, 152}
+
+
 def test_token_probabilities(docs):
     rows = language_model.score_texts(docs.withColumn("training", F.expr("doc_id <> 5 and doc_id is not null")), "training").collect()
     by_id = {r["doc_id"]: r for r in rows}
