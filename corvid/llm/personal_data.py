@@ -29,12 +29,11 @@ CANDIDATE = re.compile(r"(?<![^\W_])[A-Za-z0-9](?:[._/-]?[A-Za-z0-9]){5,}+(?![^\
 # Candidates that need no context: random-looking strings of 16 or more characters.
 RANDOM_LENGTH, RANDOM_DIGITS, RANDOM_LETTERS = 16, 3, 2
 
-ROUNDS = 3
 # A pattern counts once it holds this many different instances, of which this share is known.
 LEAST_INSTANCES = 5
 LEAST_CONFIDENCE = 0.8
-# A pattern holds this share of all instances at least, so there are as many patterns as its inverse at most.
-LEAST_SHARE = 1e-5
+# Tables of up to this many rows, of about 100 bytes each, are broadcast to what they are joined to.
+BROADCAST_ROWS = 300_000
 
 
 def passes_luhn(digits: str) -> bool:
@@ -102,13 +101,14 @@ def has_digit_or_at(text: str | None) -> bool:
     return bool(text) and ("@" in text or re.search("[0-9]", text) is not None)
 
 
-def learn_patterns(docs: DataFrame, text_column: str = "text") -> list[str]:
-    """Contexts in which identifiers stand, bootstrapped from known ones.
+def learn_patterns(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """Contexts in which identifiers stand, bootstrapped from known ones: a table with the column ``pattern``.
 
     Every context is linked to the different strings that follow it. In each
     round a context's confidence is the mean score of its strings, and a
     string that is not known yet takes the highest confidence of its contexts;
-    so strings found in one context vouch for the next one.
+    so strings found in one context vouch for the next one. Rounds end when
+    they bring no new context.
     """
     spark = docs.sparkSession
     small_batches(spark)
@@ -133,23 +133,26 @@ def learn_patterns(docs: DataFrame, text_column: str = "text") -> list[str]:
         .agg(F.max("known").cast("double").alias("known"))
         .checkpoint()
     )
-    least = max(LEAST_INSTANCES, LEAST_SHARE * graph.count())
-    scored = graph.withColumn("score", F.col("known"))
-    for last in [False] * (ROUNDS - 1) + [True]:
+    scored, n_before = graph.withColumn("score", F.col("known")), 0
+    while True:
         patterns = scored.groupBy("pattern").agg(F.avg("score").alias("confidence"), F.count("*").alias("instances"))
-        patterns = patterns.filter((F.col("instances") >= least) & (F.col("confidence") >= LEAST_CONFIDENCE))
-        if last:
-            # At most 1 / LEAST_SHARE patterns.
-            return sorted(row["pattern"] for row in patterns.select("pattern").collect())
-        # The same bound holds for the broadcast side.
-        vouched = graph.join(F.broadcast(patterns), "pattern").groupBy("instance").agg(F.max("confidence").alias("vouched"))
+        patterns = patterns.filter((F.col("instances") >= LEAST_INSTANCES) & (F.col("confidence") >= LEAST_CONFIDENCE)).checkpoint()
+        # Scores only rise, so a pattern that was found stays.
+        n_patterns = patterns.count()
+        if n_patterns == n_before:
+            return patterns.select("pattern")
+        n_before = n_patterns
+        vouched = graph.join(_sized(patterns, n_patterns), "pattern").groupBy("instance").agg(F.max("confidence").alias("vouched"))
         scored = graph.join(vouched, "instance", "left").select(
             "pattern", "instance", F.greatest("known", F.coalesce("vouched", F.lit(0.0))).alias("score")
         )
-        scored = scored.checkpoint()
 
 
-def with_personal_data(docs: DataFrame, patterns: list[str], text_column: str = "text", into: str = "spans") -> DataFrame:
+def _sized(rows: DataFrame, n_rows: int) -> DataFrame:
+    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
+
+
+def with_personal_data(docs: DataFrame, patterns: DataFrame, text_column: str = "text", into: str = "spans") -> DataFrame:
     """``docs`` with an array column ``into`` of spans: kind, start and end in characters, end exclusive.
 
     Addresses, IP numbers, cards and phone numbers are found by their form.
@@ -157,24 +160,51 @@ def with_personal_data(docs: DataFrame, patterns: list[str], text_column: str =
     behind one of ``patterns``. Spans are ordered by kind, then start; spans of
     different kinds may overlap. Null and empty texts have none. Other columns
     pass through; one already named ``into`` is replaced.
+
+    Candidates meet the patterns in a join, and return to their texts by a
+    digest of the text, so equal texts are looked up once.
     """
     small_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(frozenset(patterns))
+    shared_dir(docs.sparkSession)
 
     @F.arrow_udf(SPANS)
     def spans(texts: pa.Array) -> pa.Array:
-        trusted = shared.value
         out = []
         for text in texts.to_pylist():
             found = []
             if has_digit_or_at(text):
                 found = base_spans(text)
                 base = {(a, b) for _, a, b in found}
-                found += [("id", a, b) for p, a, b, known in candidates(text, found) if (a, b) not in base and (known or p in trusted)]
+                found += [("id", a, b) for _, a, b, known in candidates(text, found) if known and (a, b) not in base]
             out.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
         return pa.array(out, SPAN_TYPE)
 
-    return docs.withColumn(into, spans(text_column))
+    def unknown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                (digest, pattern, start, end)
+                for digest, text in zip(*(c.to_pylist() for c in batch.columns))
+                if has_digit_or_at(text)
+                for pattern, start, end, known in candidates(text, base_spans(text))
+                if not known
+            ]
+            columns = zip(*rows) if rows else ((), (), (), ())
+            types = pa.string(), pa.string(), pa.int32(), pa.int32()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["digest", "pattern", "start", "end"])
+
+    digest = F.md5(F.col(text_column).cast("binary"))
+    open_ = docs.select(digest, text_column).mapInArrow(unknown, "digest string, pattern string, start int, end int")
+    behind = (
+        open_.join(_sized(patterns, patterns.count()), "pattern")
+        .groupBy(F.col("digest").alias("__digest"))
+        .agg(F.array_sort(F.collect_set(F.struct(F.lit("id").alias("kind"), "start", "end"))).alias("__behind"))
+        .checkpoint()
+    )
+    found = docs.withColumn(into, spans(text_column)).join(_sized(behind, behind.count()), digest == F.col("__digest"), "left")
+    is_id = lambda s: s["kind"] == "id"
+    ids = F.array_sort(F.concat(F.filter(into, is_id), "__behind"))
+    merged = F.when(F.col("__behind").isNull(), F.col(into)).otherwise(F.concat(F.filter(into, lambda s: ~is_id(s)), ids))
+    return found.withColumn(into, merged).drop("__digest", "__behind")
 
 
 def redacted(docs: DataFrame, spans_column: str = "spans", text_column: str = "text") -> DataFrame:

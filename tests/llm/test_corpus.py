@@ -125,6 +125,26 @@ def test_personal_data_and_contexts(spark):
     assert {r["doc_id"]: r["text"] for r in personal_data.redacted(found).collect()}[1] == 'the token = "[ID]" is short'
 
 
+def test_contexts_are_followed_to_the_end(spark):
+    # Invented identifiers. Each context passes once the one before it vouches for two of its strings.
+    known = [f"{random.Random(i).getrandbits(100) | 1 << 99:025x}" for i in range(11)]
+    words = ["alpha", "bravo", "delta", "gamma", "kappa", "omega"]
+    links = [[], *[[f"u{k}a-4711", f"u{k}b-4711"] for k in range(len(words))]]
+    texts = [f"{word} {s}" for k, word in enumerate(words) for s in [*known, *links[k], *links[k + 1]]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    patterns = personal_data.learn_patterns(docs)
+    assert {r["pattern"] for r in patterns.collect()} == {f"{word} " for word in words}
+    found = personal_data.with_personal_data(docs, patterns).filter("size(spans) <> 1 or spans[0].kind <> 'id'")
+    assert found.count() == 0
+
+
+def test_rare_contexts_count_in_large_tables(spark):
+    # Invented identifiers among 700,000 room numbers.
+    rooms = spark.range(1000).select(F.expr("array_join(transform(sequence(1, 700), n -> concat('room ', 1000000 + id * 700 + n)), ' ')").alias("text"))
+    keys = spark.createDataFrame([(f"token {random.Random(i).getrandbits(100) | 1 << 99:025x}",) for i in range(6)], "text string")
+    assert [r["pattern"] for r in personal_data.learn_patterns(rooms.union(keys)).collect()] == ["token "]
+
+
 def test_toxic_terms_are_learned_and_misspellings_caught(spark):
     # "zorkface" stands for an insult.
     rows = [(prose(i, 40) + (" you zorkface go" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
@@ -181,5 +201,5 @@ def test_word_order_and_frequency_change_the_score(spark):
 def test_empty_tables(docs):
     none = docs.filter("false")
     assert simhash.near_duplicate_groups(none).count() == sharding.byte_balanced_shards(none, 4).count() == 0
-    assert quality.with_quality(none).count() == personal_data.learn_patterns(none).__len__() == 0
+    assert quality.with_quality(none).count() == personal_data.learn_patterns(none).count() == 0
     assert language_model.score_texts(none.withColumn("training", F.lit(True)), "training").count() == 0
