@@ -20,23 +20,34 @@ LEAST_SHARE = 0.02
 # A term is this many times as frequent in toxic documents as in others.
 LEAST_RATIO = 20
 SHORTEST, LONGEST = 3, 14
-# Longer terms may be misspelled by one edit.
-EXACT_LENGTH = 5
+# Terms of so many letters may be misspelled by one edit, and by two.
+ONE_EDIT, TWO_EDITS = 4, 8
+# The term's own weight counts as this many documents with a misspelled form.
+INHERITED = 0.25
+# A misspelled form counts with at least this share of its term's weight.
+LEAST_TRUST = 0.3
 # Words before and after a term that tell how it is used.
 CONTEXT = 4
 END = "$"
+EXACT = "~0"
 REMEMBERED_WORDS = 300_000
 
 letters_of = re.compile(r"[^\W\d_]+").findall
 QUOTES = frozenset("\"'`«»‘’‚“”„‹›")
+AROUND_WORDS = "".join(QUOTES) + ".,;:!?()[]{}<>-–—…_|/#" + END
+
+
+def edits_allowed(length: int) -> int:
+    return (length >= ONE_EDIT) + (length >= TWO_EDITS)
 
 
 def lexicon_automaton(terms: list[str]) -> Callable[[str], tuple[str, int] | None]:
-    """A function from a word to the term it matches and the edits (0 or 1), or None.
+    """A function from a word to the term it matches and the edits (0 to 2), or None.
 
     Terms that end in ``$`` match whole words, others match beginnings. The
     trie of the terms and their Levenshtein automata are walked together: a
-    state is a set of trie nodes with the edits spent to reach them. States
+    state is a set of trie nodes with the edits spent to reach them, and the
+    letter that is due where two letters are swapped, which is one edit. States
     are built when a word first needs them, and nearly all words leave the
     automaton after a few letters.
     """
@@ -55,33 +66,48 @@ def lexicon_automaton(terms: list[str]) -> Callable[[str], tuple[str, int] | Non
         term_at[node] = term
         longest[node] = max(longest[node], len(term.rstrip(END)))
 
-    def closed(reached: dict[int, int]) -> frozenset[tuple[int, int]]:
+    budget = [edits_allowed(n) for n in longest]
+
+    def closed(reached: dict[tuple[int, str], int]) -> frozenset:
         """With letters of terms that the word leaves out."""
-        for node, edits in list(reached.items()):
-            if edits == 0:
-                for letter, child in trie[node].items():
-                    if letter != END and longest[child] > EXACT_LENGTH:
-                        reached[child] = min(1, reached.get(child, 1))
+        todo = [node for node, due in reached if not due]
+        while todo:
+            node = todo.pop()
+            edits = reached[node, ""] + 1
+            for letter, child in trie[node].items():
+                if letter != END and edits <= budget[child] and edits < reached.get((child, ""), 3):
+                    reached[child, ""] = edits
+                    todo.append(child)
         return frozenset(reached.items())
 
-    def step(state: frozenset[tuple[int, int]], letter: str) -> frozenset[tuple[int, int]]:
-        reached: dict[int, int] = {}
-        for node, edits in state:
+    def step(state: frozenset, letter: str) -> frozenset:
+        reached: dict[tuple[int, str], int] = {}
+
+        def reach(node: int, edits: int, due: str = "") -> None:
+            if edits <= budget[node] and edits < reached.get((node, due), 3):
+                reached[node, due] = edits
+
+        for (node, due), edits in state:
+            if due:
+                if letter == due:
+                    reach(node, edits)
+                continue
             if letter in trie[node]:
-                child = trie[node][letter]
-                reached[child] = min(edits, reached.get(child, 1))
-            if edits == 0 and letter != END and longest[node] > EXACT_LENGTH:
-                reached[node] = min(1, reached.get(node, 1))
+                reach(trie[node][letter], edits)
+            if letter != END and edits < budget[node]:
+                reach(node, edits + 1)
                 for other, child in trie[node].items():
-                    if other != END and longest[child] > EXACT_LENGTH:
-                        reached[child] = min(1, reached.get(child, 1))
+                    if other not in (END, letter):
+                        reach(child, edits + 1)
+                        if letter in trie[child]:
+                            reach(trie[child][letter], edits + 1, other)
         return closed(reached)
 
-    def found(state: frozenset[tuple[int, int]]) -> tuple[int, str] | None:
-        hits = [(e, term_at[n]) for n, e in state if n in term_at and (e == 0 or len(term_at[n].rstrip(END)) > EXACT_LENGTH)]
+    def found(state: frozenset) -> tuple[int, str] | None:
+        hits = [(e, term_at[n]) for (n, due), e in state if not due and n in term_at and e <= edits_allowed(len(term_at[n].rstrip(END)))]
         return min(hits, default=None)
 
-    first = closed({0: 0})
+    first = closed({(0, ""): 0})
     moves: dict[frozenset, dict[str, frozenset]] = {}
 
     def match(word: str) -> tuple[str, int] | None:
@@ -101,17 +127,23 @@ def lexicon_automaton(terms: list[str]) -> Callable[[str], tuple[str, int] | Non
     return match
 
 
-def text_matcher(terms: list[str], known: dict[str, tuple | None]) -> Callable[[str | None], list[tuple[str, list[str]]]]:
+def text_matcher(terms: list[str], known: dict[str, str | None]) -> Callable[[str | None], list[tuple[str, list[str]]]]:
     """A function from a text to its hits: each the term with its edits, and the hit's context.
 
+    A star after the edits tells that digits or signs stand inside the word.
+
     The context holds the words around the hit, and a mark that tells whether
     quotation marks stand on both sides of it.
     """
     match = lexicon_automaton(terms)
 
-    def look_up(part: str) -> tuple[str, int] | None:
-        hits = [hit for word in letters_of(part.lower()) if (hit := match(word))]
-        return min(hits, key=lambda h: h[1], default=None)
+    def look_up(part: str) -> str | None:
+        words = letters_of(part.lower())
+        whole = part.lower().strip(AROUND_WORDS)
+        hits = [(hit[1], hit[0], "") for word in words if (hit := match(word))]
+        if len(words) > 1 or words and words[0] != whole:
+            hits += [(hit[1], hit[0], "*") for hit in [match(whole)] if hit and hit[1]]
+        return "{1}~{0}{2}".format(*min(hits)) if hits else None
 
     def hits_of(text: str | None) -> list[tuple[str, list[str]]]:
         parts = text.split() if text else []
@@ -119,12 +151,11 @@ def text_matcher(terms: list[str], known: dict[str, tuple | None]) -> Callable[[
             known[part] = look_up(part)
         out = []
         for at in [i for i, p in enumerate(parts) if known[p]]:
-            term, edits = known[parts[at]]
             before, after = parts[max(0, at - CONTEXT) : at], parts[at + 1 : at + 1 + CONTEXT]
             opened = any(p[0] in QUOTES for p in [*before, parts[at]])
             closed_ = any(p.rstrip(".,;:!?")[-1:] in QUOTES for p in [parts[at], *after])
-            around = {w for p in [*before, *after] if not known.get(p) for w in letters_of(p.lower())}
-            out.append((f"{term}~{edits}", ["<quoted>" if opened and closed_ else "<plain>", *sorted(around)]))
+            around = {w for p in [*before, *after] if not (known.get(p) or "").endswith(EXACT) for w in letters_of(p.lower())}
+            out.append((known[parts[at]], ["<quoted>" if opened and closed_ else "<plain>", *sorted(around)]))
         if len(known) > REMEMBERED_WORDS:
             known.clear()
         return out
@@ -185,16 +216,29 @@ def fit(labelled: DataFrame) -> dict:
         # Made once in each task.
         if not matchers:
             matchers.append(text_matcher(terms, {}))
-        return {f for term, context in matchers[0](text) for f in [term, *(f"near {w}" for w in context)]} or {"<none>"}
+        hits = matchers[0](text)
+        near = {f"near {w}" for term, context in hits if term.endswith(EXACT) for w in context}
+        return {term for term, _ in hits} | (near or {"<none>"})
 
     rows = _document_counts(labelled, features).filter("toxic + others >= 20 or feature not like 'near %'").collect()
     found = {r["feature"]: (r["toxic"], r["others"]) for r in rows}
     ratio = lambda t, o, a, b: math.log((t + 0.5) / (a + 1)) - math.log((o + 0.5) / (b + 1))
+
+    def weight(term: str, form: str) -> float:
+        """Misspelled forms weigh as much as the term until labelled documents tell otherwise."""
+        t, o = found.get(term + EXACT, (0, 0))
+        if form != "0":
+            own = found.get(f"{term}~{form}", (0, 0))
+            t, o = (n + INHERITED * (all_ + 0.5) / (t + o + 1) - 0.5 for n, all_ in zip(own, (t, o)))
+        return ratio(t, o, toxic, others)
+
+    weights = {f"{term}~{form}": weight(term, form) for term in terms for form in ("0", "1", "2", "1*", "2*")}
     no_hit = found.get("<none>", (0, 0))
     with_hit = toxic - no_hit[0], others - no_hit[1]
     return {
         "terms": terms,
-        "weights": {f: ratio(*n, toxic, others) for f, n in found.items() if "~" in f},
+        # Misspelled forms that clean documents hold nearly as often are no hits.
+        "weights": {f: w for f, w in weights.items() if w >= LEAST_TRUST * weights[f.split("~")[0] + EXACT]},
         # Among documents with a hit, so that a context only tells how terms are used.
         "contexts": {f[5:]: ratio(*n, *with_hit) for f, n in found.items() if f.startswith("near ")},
         "prior": math.log((no_hit[0] + 0.5) / (no_hit[1] + 1)),
@@ -223,8 +267,9 @@ def with_toxicity(docs: DataFrame, model: dict, text_column: str = "text", into:
             for text in texts.to_pylist():
                 odds = model["prior"]
                 for term, context in hits_of(text):
-                    use = sum(contexts.get(word, 0.0) for word in context)
-                    odds += max(0.0, weights.get(term, 0.0) + max(-8.0, min(2.0, use)))
+                    if term in weights:
+                        use = sum(contexts.get(word, 0.0) for word in context)
+                        odds += max(0.0, weights[term] + max(-8.0, min(2.0, use)))
                 out.append(1 / (1 + math.exp(-min(odds, 30.0))))
             yield pa.array(out, pa.float64())
 

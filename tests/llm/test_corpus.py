@@ -152,10 +152,19 @@ def test_toxic_terms_are_learned_and_misspellings_caught(spark):
     texts = [(1, "what a zorkface"), (2, prose(500, 40)), (3, None), (4, "")]
     scores = {r["doc_id"]: r["toxicity"] for r in toxicity.with_toxicity(spark.createDataFrame(texts, "doc_id long, text string"), model).collect()}
     assert scores[1] > 0.3 > max(scores[2], scores[3], scores[4])
-    assert toxicity.lexicon_automaton(["zorkface$"])("zorkfcae") is None
+    assert toxicity.lexicon_automaton(["zorkface$"])("zorkfcae") == ("zorkface$", 1)
     assert toxicity.lexicon_automaton(["zorkface$"])("zorcface") == ("zorkface$", 1)
 
 
+def test_disguised_and_short_terms_are_caught(spark):
+    # "zorky" and "blimpet" stand for insults; the misspelled forms are made up too.
+    rows = [(prose(i, 40) + (f" you {('zorky', 'blimpet')[i % 8 // 4]} go" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    texts = [f"what a {w}" for w in ("zorky", "zoorky", "zroky", "z0rky!", "bl*mpet", "(blimp3t)", "window", "zone", "4*5")]
+    scored = toxicity.with_toxicity(spark.createDataFrame([(t,) for t in texts], "text string"), model)
+    assert [r["toxicity"] > 0.3 for r in scored.collect()] == [True] * 6 + [False] * 3
+
+
 def test_languages(spark):
     rows = [(prose(i, 30), "en") for i in range(20)] + [("der schnelle braune fuchs springt über den faulen hund", "de")] * 20
     model = language.fit(spark.createDataFrame(rows, "text string, lang string"), "text", "lang")
