@@ -28,10 +28,16 @@ NOT_SPACE = "\x1c\x1d\x1e\x1f"
 # The lexicon holds words with this share of all words, so there are as many as its inverse at most. Such a
 # word has the share in at least one partition, so each partition reports those only.
 FREQUENT_SHARE = 2e-6
-# Words whose ids a worker remembers; beyond, it starts anew.
-REMEMBERED_WORDS = 300_000
+# Words that a partition counts at once; beyond, it drops those too rare to be frequent.
+COUNTED_WORDS = 300_000
+# Memory for words whose ids a worker remembers, and the same for parts of words; beyond, it starts anew.
+REMEMBERED_BYTES = 16 << 20
+# What an entry takes besides its word and ids.
+ENTRY_BYTES = 200
 # About so many bytes of words are merged at once.
 MERGED_BYTES = 1 << 18
+# Texts are split into words until they hold this many characters.
+SPLIT_CHARACTERS = 1 << 20
 
 
 def byte_characters() -> list[str]:
@@ -116,18 +122,42 @@ def merged(ids: np.ndarray, piece: np.ndarray, tables: dict[str, np.ndarray]) ->
     return ids[order], piece[order]
 
 
-def word_encoder(vocabulary: dict) -> Callable[[list[str]], list[bytes]]:
+class Remembered(dict):
+    """Token ids of words, for a bounded amount of memory."""
+
+    size = 0
+
+    def learn(self, words: list[str], ids: Iterable[bytes]) -> None:
+        for word, found in zip(words, ids):
+            self[word] = found
+            self.size += len(word) + len(found) + ENTRY_BYTES
+
+    def make_room(self) -> None:
+        if self.size > REMEMBERED_BYTES:
+            self.clear()
+            self.size = 0
+
+
+def encoding_tables(vocabulary: dict) -> dict:
+    """What encoding words needs of a vocabulary, in arrays: some megabytes in each worker."""
+    vocab, letters = vocabulary["vocab"], byte_characters()
+    return {
+        "merges": merge_tables(vocabulary["merges"]),
+        "alone": np.array([vocab[c] for c in letters]),
+        "last": np.array([vocab[c + vocabulary["suffix"]] for c in letters]),
+        "pattern": vocabulary["pattern"].replace(r"\s", WHITE_SPACE),
+        "special": {text: np.array([i], "<u4").tobytes() for text, i in vocabulary["special"].items()},
+    }
+
+
+def word_encoder(tables: dict) -> Callable[[list[str]], list[bytes]]:
     """A function from words (texts without white space) to the token ids of each as little-endian 32-bit integers."""
     import regex
 
-    vocab, suffix, letters = vocabulary["vocab"], vocabulary["suffix"], byte_characters()
-    tables = merge_tables(vocabulary["merges"])
-    alone = np.array([vocab[c] for c in letters])
-    last = np.array([vocab[c + suffix] for c in letters])
-    pieces = regex.compile(vocabulary["pattern"].replace(r"\s", WHITE_SPACE)).findall
-    special = {text: np.array([i], "<u4").tobytes() for text, i in vocabulary["special"].items()}
+    alone, last, special = tables["alone"], tables["last"], tables["special"]
+    pieces = regex.compile(tables["pattern"]).findall
     specials = regex.compile("(" + "|".join(map(regex.escape, special)) + ")").split if special else lambda w: [w]
-    known: dict[str, bytes] = {}
+    known = Remembered()
 
     def learn(new: list[bytes]) -> Iterator[bytes]:
         """The ids of pieces given as UTF-8."""
@@ -136,7 +166,7 @@ def word_encoder(vocabulary: dict) -> Callable[[list[str]], list[bytes]]:
         ends = np.cumsum(lengths) - 1
         ids = alone[data]
         ids[ends] = last[data[ends]]
-        ids, piece = merged(ids, np.repeat(np.arange(len(new)), lengths), tables)
+        ids, piece = merged(ids, np.repeat(np.arange(len(new)), lengths), tables["merges"])
         raw = ids.astype("<u4").tobytes()
         cuts = (4 * np.searchsorted(piece, np.arange(len(new) + 1))).tolist()
         return (raw[a:b] for a, b in zip(cuts, cuts[1:]))
@@ -154,15 +184,14 @@ def word_encoder(vocabulary: dict) -> Callable[[list[str]], list[bytes]]:
 
     def encode(words: list[str]) -> list[bytes]:
         split = [parts(word) for word in words]
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
+        known.make_room()
         new = [p for p in set().union(*split).difference(known) if isinstance(p, str)]
         begin = size = 0
         raw = [p.encode() for p in new]
         for end, piece in enumerate(raw, 1):
             size += len(piece)
             if size >= MERGED_BYTES or end == len(raw):
-                known.update(zip(new[begin:end], learn(raw[begin:end])))
+                known.learn(new[begin:end], learn(raw[begin:end]))
                 begin, size = end, 0
         return [b"".join([known[p] if isinstance(p, str) else p for p in found]) for found in split]
 
@@ -195,7 +224,7 @@ def frequent_words(texts: DataFrame) -> list[str]:
                 words = split_words(text)
                 total += len(words)
                 seen.update(words)
-            if len(seen) > REMEMBERED_WORDS:
+            if len(seen) > COUNTED_WORDS:
                 seen = Counter({w: n for w, n in seen.items() if n > 1 and n >= total * FREQUENT_SHARE})
         rows = [(w, n) for w, n in seen.items() if n > 1 and n >= total * FREQUENT_SHARE]
         # The empty word stands for all words.
@@ -315,30 +344,42 @@ def encode(docs: DataFrame, tokenizer_path: str, text_column: str = "text", into
     spark = docs.sparkSession
     small_batches(spark)
     folder = shared_dir(spark)
-    vocabulary = read_vocabulary(tokenizer_path)
+    tables = encoding_tables(read_vocabulary(tokenizer_path))
     words = frequent_words(docs.select(text_column))
     file = io.BytesIO()
-    np.save(file, compile_lexicon(dict(zip([w.encode() for w in words], word_encoder(vocabulary)(words)))))
+    np.save(file, compile_lexicon(dict(zip([w.encode() for w in words], word_encoder(tables)(words)))))
     name = f"lexicon-{uuid.uuid4().hex}.npy"
     write_bytes(spark, path := f"{folder}/{name}", file.getvalue())
     spark.sparkContext.addFile(path)
-    # Under 50,000 tokens and merges; the workers' functions and remembered words live beside them.
-    shared = spark.sparkContext.broadcast({"vocabulary": vocabulary, "known": {}})
+    # The words that a worker remembers live beside the tables, for its later tasks.
+    shared = spark.sparkContext.broadcast({"tables": tables, "known": Remembered()})
 
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = shared.value["known"]
         lookup = lexicon_lookup(np.load(SparkFiles.get(name), mmap_mode="r"))
-        merge = word_encoder(shared.value["vocabulary"])
-        for texts in batches:
-            split = [split_words(t) for t in texts.to_pylist()]
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
+        merge = word_encoder(shared.value["tables"])
+
+        def encoded(texts: list[str | None]) -> Iterator[bytes]:
+            split = [split_words(t) for t in texts]
+            known.make_room()
             new = list(set().union(*split).difference(known))
-            known.update(zip(new, lookup([w.encode() for w in new])))
-            unseen = [w for w in new if known[w] is None]
-            known.update(zip(unseen, merge(unseen)))
-            yield pa.array([b"".join(map(known.__getitem__, words)) for words in split], pa.binary())
+            found = lookup([w.encode() for w in new])
+            rest = iter(merge([w for w, i in zip(new, found) if i is None]))
+            known.learn(new, [next(rest) if i is None else i for i in found])
+            return (b"".join(map(known.__getitem__, words)) for words in split)
+
+        for batch in batches:
+            out: list[bytes] = []
+            some: list[str | None] = []
+            size = 0
+            for text in batch:
+                some.append(text.as_py())
+                size += len(some[-1] or "")
+                if size >= SPLIT_CHARACTERS:
+                    out += encoded(some)
+                    some, size = [], 0
+            yield pa.array([*out, *encoded(some)], pa.binary())
 
     return docs.withColumn(into, ids(text_column))
 
