@@ -19,9 +19,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; documents without an id stay."""
-    groups = simhash.near_duplicate_groups(docs)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each near-duplicate group. Every row counts as a document, repeated ids and rows without one too."""
+    shared_dir(spark)
+    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    groups = simhash.near_duplicate_groups(rows, id_column="_row")
+    return rows.join(groups.filter("_row <> component_id").select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
