@@ -8,7 +8,7 @@ typed values are then read with a declared type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON whitespace, which may precede the opening brace of an object.
@@ -24,6 +24,19 @@ def parse(text: Column) -> Column:
     return F.when(F.try_variant_get(pair, "$[1]", "string") == _END, F.try_variant_get(pair, "$[0]", "variant"))
 
 
+def with_parsed(rows: DataFrame, text: str, into: str) -> DataFrame:
+    """``rows`` with the VARIANT of the text column ``text`` in ``into``, as :func:`parse` gives it.
+
+    The value comes out of a generator, which the optimizer never copies into
+    the expressions that read it, so each text is parsed once.
+    """
+    pair = F.array(F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{_END}"]'))))
+    value = F.transform(
+        pair, lambda p: F.when(F.try_variant_get(p, "$[1]", "string") == _END, F.try_variant_get(p, "$[0]", "variant"))
+    )
+    return rows.select("*", F.explode_outer(value).alias(into))
+
+
 def is_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` parsed and is a JSON object (not null, array or scalar)."""
     return F.coalesce(parsed.isNotNull() & text.rlike(_OBJECT_START), F.lit(False))

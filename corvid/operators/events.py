@@ -76,14 +76,18 @@ def counter_columns(event_code: Column, sub_event_code: Column, tag_ids: Column)
     return [values[name].alias(name) for name in COUNTERS]
 
 
+def counted_events(events: DataFrame) -> DataFrame:
+    """(id, match_id, player_id, team_id, 16 counters) per row of events that hold no copies."""
+    return events.select("id", *KEYS, *counter_columns(F.col("event_code"), F.col("sub_event_code"), F.col("tags.id")))
+
+
 def event_counters(events: DataFrame) -> DataFrame:
     """(id, match_id, player_id, team_id, 16 counters) per distinct event id.
 
     Copies of an event share its match, so one shuffle by match brings them
     together, and totals per match need no other.
     """
-    counted = events.select("id", *KEYS, *counter_columns(F.col("event_code"), F.col("sub_event_code"), F.col("tags.id")))
-    return counted.repartition("match_id").dropDuplicates(["match_id", "id"])
+    return counted_events(events).repartition("match_id").dropDuplicates(["match_id", "id"])
 
 
 def player_match_totals(counters: DataFrame) -> DataFrame:

@@ -37,6 +37,9 @@ SKETCH_SCHEMA = StructType(
 # Fields a record must carry, in the order they are checked.
 REQUIRED_FIELDS = ("word", "countrycode", "recognized", "key_id", "drawing")
 
+# The JSON type of arrays of arrays of integer arrays, each of which may be empty.
+INTEGER_STROKES = r"^ARRAY<(VOID|ARRAY<(VOID|ARRAY<(VOID|BIGINT)>)>)>$"
+
 # Letters and whitespace only, as Unicode defines them; the four separator
 # controls U+001C to U+001F also count as whitespace.
 WORD_PATTERN = r"^[\p{L}\p{IsWhite_Space}\x{1C}-\x{1F}]*$"
@@ -48,13 +51,16 @@ SATURDAY, SUNDAY = 5, 6  # weekday(): Monday is 0
 
 def parse_sketch_lines(lines: DataFrame) -> DataFrame:
     """Attach the parsed VARIANT ``_v`` and the object flag ``_object`` to each line."""
-    parsed = J.parse(F.col("line"))
-    return lines.withColumn("_v", parsed).withColumn("_object", J.is_object(F.col("line"), F.col("_v")))
+    return J.with_parsed(lines, "line", "_v").withColumn("_object", J.is_object(F.col("line"), F.col("_v")))
 
 
 def _typed_fields(v: Column) -> list[Column]:
     drawing_type = SKETCH_SCHEMA["drawing"].dataType.simpleString()
-    drawing = F.try_variant_get(v, "$.drawing", drawing_type)
+    found = F.try_variant_get(v, "$.drawing", drawing_type)
+    integers = J.json_type(J.field(v, "drawing")).rlike(INTEGER_STROKES) & F.forall(
+        found, lambda stroke: stroke.isNotNull() & F.forall(stroke, lambda axis: axis.isNotNull() & F.forall(axis, lambda c: c.isNotNull()))
+    )
+    drawing = F.when(integers, found)
     return [
         J.string_value(J.field(v, "word")).alias("word"),
         J.string_value(J.field(v, "countrycode")).alias("countrycode"),
@@ -70,7 +76,7 @@ def sketch_records(lines: DataFrame) -> DataFrame:
     """Typed records of every line that is a JSON object.
 
     Values of the wrong JSON type become null: a numeric ``key_id``, a
-    ``recognized`` of 0, 1 or text. ``n_strokes`` is null with the drawing.
+    ``recognized`` of 0, 1 or text, a ``drawing`` with any number but integers. ``n_strokes`` is null with the drawing.
     """
     parsed = parse_sketch_lines(lines).filter("_object")
     out = parsed.select("line_no", *_typed_fields(F.col("_v")))

@@ -28,10 +28,15 @@ def sketch_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sketch_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Validity and first failing rule per line; rejected lines go to a quarantine table."""
-    lines = _lines(spark, tables_dir)
-    checked = K.validate_sketches(lines, keep_line=True)
+    """Validity and first failing rule per line; rejected lines go to a quarantine table.
+
+    Lines are checked once: the verdicts are written, with the text of rejected
+    lines, and both results are read from there.
+    """
     target = quarantine_dir or f"{job_dir(spark, 'sketch_validation', tables_dir)}/quarantine"
+    verdicts = K.validate_sketches(_lines(spark, tables_dir), keep_line=True)
+    verdicts = verdicts.withColumn("line", F.when(~F.col("valid"), F.col("line")))
+    checked = spark.read.parquet(write_table(verdicts, f"{target}_verdicts"))
     write_table(checked.filter(~F.col("valid")).select("line_no", "reason", "line"), target)
     return checked.drop("line")
 

@@ -62,10 +62,11 @@ def read_text_feed(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def deduplicated_feed(lines: DataFrame, resend_horizon: str | None = None) -> DataFrame:
+def deduplicated_feed(lines: DataFrame, resend_horizon: str | None = None, whole_ids: bool = False) -> DataFrame:
     """Classified lines with repeats removed: events by id, matches by wyId.
 
-    Rejects are keyed by their offset, so each reject line is kept once.
+    Rejects and lines without an id are keyed by their offset, so each of
+    them is kept. ``whole_ids`` is that of :func:`corvid.streaming.feed.classify`.
     Without ``resend_horizon`` every id ever seen stays in the state, so a
     repeat is dropped however late it comes. With a horizon such as
     ``"6 hours"``, a repeat is dropped when it arrives within that delay of
@@ -75,13 +76,14 @@ def deduplicated_feed(lines: DataFrame, resend_horizon: str | None = None) -> Da
     arriving more than the horizon behind the newest arrival is then late
     and dropped, so use it only where arrival times do not run backwards.
     """
-    classified = FD.classify(lines)
+    classified = FD.classify(lines, whole_ids)
     # Lines without an id, and rejects, are told apart by their offset, if they have one, and their text.
     ident = F.coalesce(
         F.when(F.col("kind") == FD.EVENT, F.col("event_id").cast("string")).when(F.col("kind") == FD.MATCH, F.col("match_id").cast("string")),
         F.concat(F.lit("offset:"), F.coalesce(F.col("offset").cast("string"), F.lit("")), F.lit(":"), F.col("line")),
     )
-    keyed = classified.withColumn("ident", ident)
+    # Past this point only rejects need their text; the others go on as parsed.
+    keyed = classified.withColumn("ident", ident).withColumn("line", F.when(F.col("kind") == FD.REJECT, F.col("line")))
     if resend_horizon is None:
         return keyed.dropDuplicates(["kind", "ident"])
     seen_at = F.coalesce(F.col("arrived_at"), F.current_timestamp())
@@ -102,7 +104,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     batch = batch.persist()
     kinds = {r["kind"] for r in batch.select("kind").distinct().collect()}
     if FD.EVENT in kinds:
-        counters = E.event_counters(FD.typed_events(batch)).persist()
+        counters = E.counted_events(FD.typed_events(batch)).persist()
         _write_partition(counters, out_dir, "event_counters", batch_id)
         _write_partition(E.player_match_totals(counters), out_dir, "player_partials", batch_id)
         counters.unpersist()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from corvid.operators import events as E
 from corvid.operators import matches as M
+from corvid.sources import files
 from corvid.sources.tables import read_table
 from corvid.streaming import feed as FD
 from corvid.streaming import ingest as IN
@@ -135,3 +136,38 @@ def test_resend_horizon_bounds_the_state(spark, scratch_dir):
     empty = _batch_totals(spark.createDataFrame([], FD.FEED_SCHEMA))
     rows = IN.merged_player_totals(spark, f"{scratch_dir}/o", empty).collect()
     assert [r.n_events for r in rows] == [4]
+
+
+def test_events_without_an_id_all_count(spark, scratch_dir):
+    event = {"eventId": 10, "matchId": 5, "teamId": 1, "playerId": 9, "tags": [{"id": 101}]}
+    rows = [(i, None, json.dumps(event)) for i in range(3)]
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], FD.FEED_SCHEMA).write.parquet(f"{scratch_dir}/three/{i}")
+    spark.createDataFrame(rows, FD.FEED_SCHEMA).write.parquet(f"{scratch_dir}/one/0")
+    empty = _batch_totals(spark.createDataFrame([], FD.FEED_SCHEMA))
+    for source in ("one", "three"):
+        _stream(spark, f"{scratch_dir}/{source}/*", f"{scratch_dir}/{source}_out", per_trigger=1)
+        totals = IN.merged_player_totals(spark, f"{scratch_dir}/{source}_out", empty).collect()
+        assert [(r.n_events, r.goals) for r in totals] == [(3, 3)]
+
+
+def test_lines_without_whole_ids_are_rejected_on_request(spark):
+    rows = [
+        (0, None, '{"eventId": 8, "id": 1, "matchId": 5, "playerId": 0, "teamId": 2}'),
+        (1, None, '{"eventId": 8, "id": "1", "matchId": 5, "playerId": 0, "teamId": 2}'),
+        (2, None, '{"eventId": 8, "id": 1, "matchId": 5, "playerId": 0}'),
+        (3, None, '{"wyId": 5.5}'),
+    ]
+    df = spark.createDataFrame(rows, FD.FEED_SCHEMA)
+    got = {r.offset: (r.kind, r.match_id, r.reason) for r in FD.classify(df, whole_ids=True).collect()}
+    assert got == {0: ("event", 5, None), **{i: ("reject", None, "missing_id") for i in (1, 2, 3)}}
+    assert {r.kind for r in FD.classify(df).collect()} == {"event", "match"}
+
+
+def test_raw_text_feeds(spark, scratch_dir):
+    line = '{"wyId": 5}'
+    spark.createDataFrame([(line,)], "value string").write.text(f"{scratch_dir}/text")
+    for number, stream in enumerate((IN.read_text_feed(spark, f"{scratch_dir}/text"), files.read_feed(spark, "text", path=f"{scratch_dir}/text"))):
+        query = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch_dir}/c{number}").trigger(availableNow=True).start(f"{scratch_dir}/o{number}")
+        query.awaitTermination()
+        assert [(r.offset, r.line, r.arrived_at is None) for r in spark.read.parquet(f"{scratch_dir}/o{number}").collect()] == [(None, line, False)]
