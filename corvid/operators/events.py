@@ -97,6 +97,11 @@ def player_match_totals(counters: DataFrame) -> DataFrame:
     )
 
 
+def summed_totals(partials: DataFrame) -> DataFrame:
+    """Totals per (match_id, player_id, team_id) from partial ones."""
+    return partials.groupBy(*KEYS).agg(*[F.sum(c).cast("bigint").alias(c) for c in ("n_events", *COUNTERS)])
+
+
 def team_match_totals(counters: DataFrame) -> DataFrame:
     """Per (match_id, team_id): events, passes, duels, shots, fouls and goals."""
     picked = {

@@ -83,8 +83,7 @@ def _with_previous(steps: DataFrame, levels: int, block_bits: int) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("place", "team_id", "a", "k"))).alias("steps")
     )
     if levels:
-        nothing = F.struct(_long(0).alias("a"), F.lit(0).alias("k"))
-        whole = blocks.select("player_id", F.col("block").alias("place"), F.aggregate("steps", nothing, _joined).alias("whole"))
+        whole = blocks.select("player_id", F.col("block").alias("place"), joined_steps(F.col("steps")).alias("whole"))
         above = whole.select("player_id", "place", _long(0).alias("team_id"), "whole.a", "whole.k")
         starts = _with_previous(above, levels - 1, block_bits)
         starts = starts.select("player_id", F.col("step.place").alias("block"), F.col("previous").alias("start"))
@@ -98,13 +97,28 @@ def _with_previous(steps: DataFrame, levels: int, block_bits: int) -> DataFrame:
     return blocks.select("player_id", F.inline(F.arrays_zip(F.col("steps").alias("step"), previous.alias("previous"))))
 
 
-def running_ratings(metrics: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
-    """(match_id, player_id, team_id, rating, change), carried forward per player."""
-    shared_dir(metrics.sparkSession)
+def rating_steps(metrics: DataFrame) -> DataFrame:
+    """(player_id, place, team_id, a, k): what each metrics row does to a rating; ``place`` is the match id."""
     perf = (F.col("performance").cast(EXACT) * F.lit(SCALE)).cast("decimal(30,12)")
     # floor((r + p) / 2 + 0.5) equals (r + floor(p + 1)) >> 1 for whole r; a hair below a tie counts as the tie.
     a = F.floor(perf + F.lit("1").cast("decimal(1,0)") + F.lit(TIE_SLACK).cast("decimal(13,12)") * F.lit(2)).cast("bigint")
-    steps = metrics.select("player_id", F.col("match_id").alias("place"), "team_id", a.alias("a"), F.lit(1).alias("k")).checkpoint()
+    return metrics.select("player_id", F.col("match_id").alias("place"), "team_id", a.alias("a"), F.lit(1).alias("k"))
+
+
+def joined_steps(steps: Column) -> Column:
+    """The one step (a, k) that does what an array of steps does in order."""
+    return F.aggregate(steps, F.struct(_long(0).alias("a"), F.lit(0).alias("k")), _joined)
+
+
+def rating_after(step: Column) -> Column:
+    """The rating that ``step`` makes of the starting one."""
+    return from_scaled(_after(step, _long(START_UNITS)))
+
+
+def running_ratings(metrics: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """(match_id, player_id, team_id, rating, change), carried forward per player."""
+    shared_dir(metrics.sparkSession)
+    steps = rating_steps(metrics).checkpoint()
     rated = _with_previous(steps, BLOCK_LEVELS, block_bits).withColumn("units", _after(F.col("step"), F.col("previous")))
     return rated.select(
         F.col("step.place").alias("match_id"),

@@ -119,6 +119,15 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     batch.unpersist()
 
 
+def use_rocksdb(spark: SparkSession) -> None:
+    """Keep de-duplication state, which holds every id seen, in RocksDB (off the heap) unless the session chose a provider.
+
+    A restarted query keeps the provider recorded in its checkpoint.
+    """
+    if spark.conf.get(STATE_STORE_KEY, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+
+
 def ingest_feed(
     lines: DataFrame,
     out_dir: str,
@@ -133,12 +142,7 @@ def ingest_feed(
     ``resend_horizon`` bounds the de-duplication state (see
     :func:`deduplicated_feed`).
     """
-    spark = lines.sparkSession
-    # The de-duplication state holds every id seen; keep it in RocksDB (off
-    # the heap) unless the session chose a provider. A restarted query keeps
-    # the provider recorded in its checkpoint.
-    if spark.conf.get(STATE_STORE_KEY, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
-        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+    use_rocksdb(lines.sparkSession)
     writer = (
         deduplicated_feed(lines, resend_horizon)
         .writeStream.option("checkpointLocation", f"{out_dir}/_checkpoint")
@@ -158,7 +162,4 @@ def read_output(spark: SparkSession, out_dir: str, table: str, empty: DataFrame)
 
 def merged_player_totals(spark: SparkSession, out_dir: str, empty: DataFrame) -> DataFrame:
     """Running totals per (match, player, team): the sum of every batch's partial sums."""
-    partials = read_output(spark, out_dir, "player_partials", empty)
-    return partials.groupBy(*E.KEYS).agg(
-        F.sum("n_events").cast("bigint").alias("n_events"), *[F.sum(c).cast("bigint").alias(c) for c in E.COUNTERS]
-    )
+    return E.summed_totals(read_output(spark, out_dir, "player_partials", empty))
