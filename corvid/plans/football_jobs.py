@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.operators import age_model as AM
+from corvid.operators import backtest as B
 from corvid.operators import careers as C
 from corvid.operators import chemistry as CH
 from corvid.operators import events as E
@@ -217,6 +218,20 @@ def written_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{job_dir(spark, 'player_metrics', tables_dir, _football_inputs(tables_dir))}/metrics")
 
 
+def win_chance_backtest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The chance that the prediction would have given each played match beforehand, next to its outcome.
+
+    Writes the table and a summary of how often the favourite won. Reads the
+    metrics job's tables.
+    """
+    out = out_dir or job_dir(spark, "win_chance_backtest", tables_dir, _football_inputs(tables_dir))
+    running = R.running_ratings(written_metrics(spark, tables_dir))
+    chemistry = spark.read.parquet(f"{job_dir(spark, 'player_metrics', tables_dir, _football_inputs(tables_dir))}/chemistry")
+    table = spark.read.parquet(write_table(B.win_chance_backtest(_matches(spark, tables_dir), running, chemistry), f"{out}/chances"))
+    write_table(B.favourite_summary(table), f"{out}/summary")
+    return table
+
+
 def clustered_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cold-start-adjusted clusters with features, from the written metrics tables."""
     src = job_dir(spark, "player_metrics", tables_dir, _football_inputs(tables_dir))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from corvid import __version__
-
 # Settings every job relies on: UTC wall clock for text timestamps, adaptive
 # execution for join choice, partition coalescing and skew splitting.
 SESSION_DEFAULTS = {
@@ -53,6 +53,13 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@cache
+def _code_digest() -> str:
+    """A digest of all modules of this package."""
+    modules = sorted(Path(__file__).parent.rglob("*.py"))
+    return hashlib.sha1(b"".join(m.read_bytes() for m in modules)).hexdigest()
+
+
 def job_dir(spark: SparkSession, job: str, source: str, inputs: tuple[str, ...] = ()) -> str:
     """A stable folder for ``job`` run over the tables at ``source``.
 
@@ -60,10 +67,11 @@ def job_dir(spark: SparkSession, job: str, source: str, inputs: tuple[str, ...]
     output and a stopped streaming job resumes from its own checkpoint.
     With ``inputs`` (paths of the input tables) the folder also depends on
     their files, so a folder's finished output always belongs to the
-    current version of those tables.
+    current version of those tables. It always depends on the code of this
+    package, so a new version never reads what an older one computed.
     """
     from corvid.sources.fs import fingerprint
 
-    key = f"{__version__}:{source.rstrip('/')}:" + "||".join(fingerprint(spark, p) for p in inputs)
+    key = f"{_code_digest()}:{source.rstrip('/')}:" + "||".join(fingerprint(spark, p) for p in inputs)
     digest = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/corvid/{job}/{digest}"

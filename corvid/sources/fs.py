@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -35,19 +36,17 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Names, sizes and modification times of every file under ``path``, as one string.
+    """A digest of the names, sizes and modification times of every file under ``path``.
 
-    Two equal fingerprints mean the files were not rewritten in between.
+    Two equal fingerprints mean the files were not rewritten in between. Spark
+    lists the files as a table, without their content, so only one row comes
+    back however many there are.
     """
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
+    if not exists(spark, path):
         return f"{path}:missing"
-    entries = []
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        status = files.next()
-        entries.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
-    return "|".join(sorted(entries))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return ":".join(map(str, files.agg(F.count("*"), digest).first()))
 
 
 def committed(spark: SparkSession, path: str) -> bool:
