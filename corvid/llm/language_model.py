@@ -6,6 +6,8 @@ import heapq
 import math
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +17,17 @@ from pyspark.sql import functions as F
 from corvid.llm.texts import in_fold, read_documents, small_batches
 from corvid.session import shared_dir
 
-# Bytes before the predicted one that each predictor sees, across words; two more
-# see the word so far, alone and with the word before it.
-BYTE_ORDERS = (1, 2, 3, 4)
-N_PREDICTORS = len(BYTE_ORDERS) + 2
+# How many words before the predicted one each predictor sees, and how many letters within a word that is spelled out.
+WORD_ORDERS = (0, 1, 2)
+LETTER_ORDERS = (1, 2, 4)
+N_PREDICTORS = len(WORD_ORDERS)
 # One slot of each predictor per so many bytes of training text, rounded up to a power of two.
 BYTES_PER_SLOT = 64
 LEAST_SLOT_BITS = 16
 BLOCKS = 64
-# Texts are gathered until they hold this many bytes, and looked at in steps of as many.
+# Each learner reads about so many bytes of training text.
+SHARE_BYTES = 64 << 20
+# Texts are gathered until they hold this many bytes.
 STEP_BYTES = 1 << 15
 # Workers know the counts of tokens with this share of all tokens, as many as its inverse at most.
 COMMON_SHARE = 2e-6
@@ -31,9 +35,9 @@ REMEMBERED_WORDS = 500_000
 
 # Added to both counts of a slot.
 FLOOR = 0.05
-# Levels of how often a context was seen; those of the last two predictors pick the weights.
+# Levels of how often a context was seen; those of the last two predictors pick the weights, apart for words and letters.
 LEVELS = 8
-GATES = LEVELS * LEVELS
+GATES = 2 * LEVELS * LEVELS
 KNOTS = 33
 # What a step leaves of the curvature that earlier steps gathered.
 MEMORY = 0.95
@@ -41,71 +45,106 @@ END_OF_WORD, END_OF_TEXT = b" ", b"\n"
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Counts are stored as one of 256 steps, exact up to 63.
 COUNT_STEPS = np.concatenate([np.arange(64), np.geomspace(64, 2**40, 192)])
+# Letters from frequent to rare, for the code that spells words.
+LETTERS = b" etaoinshrdlcumwfgypbvkjxqz"
 
 
-def _byte_paths() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A Huffman code that gives frequent letters few bits: where each byte's path starts, its length, and all nodes and bits."""
-    common = b" etaoinshrdlcumwfgypbvkjxqz"
-    heap = [(0.9 ** common.index(b) if b in common else 0.003, b, [b]) for b in range(256)]
+def binary_code(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A Huffman code, which gives heavy symbols few bits: each one's number of bits, and all nodes and bits in a row."""
+    n = len(weights)
+    parent, side = np.zeros(2 * n, np.int64), np.zeros(2 * n, np.uint8)
+    heap = list(zip(weights.tolist(), range(n)))
     heapq.heapify(heap)
-    paths: list[list[tuple[int, int]]] = [[] for _ in range(256)]
-    for node in range(1, 256):
-        zero, one = heapq.heappop(heap), heapq.heappop(heap)
-        for bit, (_, _, below) in enumerate((zero, one)):
-            for byte in below:
-                paths[byte].insert(0, (node, bit))
-        heapq.heappush(heap, (zero[0] + one[0], 256 + node, zero[2] + one[2]))
-    lengths = np.array([len(p) for p in paths])
-    nodes, bits = np.array([step for path in paths for step in path]).T
-    return np.cumsum(lengths) - lengths, lengths, nodes.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93), bits.astype(np.uint8)
-
-
-PATH_STARTS, PATH_LENGTHS, PATH_NODES, PATH_BITS = _byte_paths()
-
-
-def contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts, and a hash of each predictor's context for each byte; contexts end where a text starts."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    begins = np.cumsum(lengths) - lengths
-    values = data.astype(np.uint64) + np.uint64(1)
-    hashes = np.zeros((N_PREDICTORS, len(data)), np.uint64)
-    shifted = np.zeros(len(data), np.uint64)
-    for back in range(1, max(BYTE_ORDERS) + 1):
-        before = np.zeros(len(data), np.uint64)
+    for node in range(n, 2 * n - 1):
+        (a, zero), (b, one) = heapq.heappop(heap), heapq.heappop(heap)
+        parent[zero] = parent[one] = node
+        side[one] = 1
+        heapq.heappush(heap, (a + b, node))
+    symbol, at = np.arange(n), np.arange(n)
+    steps = []
+    while len(at := at[inner := parent[at] > 0]):
+        symbol = symbol[inner]
+        steps.append((symbol, parent[at], side[at]))
+        at = parent[at]
+    symbols, nodes, bits = (np.concatenate(c) for c in zip(*steps)) if steps else (np.zeros(0, np.int64),) * 3
+    order = np.argsort(symbols, kind="stable")
+    return np.bincount(symbols, minlength=n), nodes[order], bits[order].astype(np.uint8)
+
+
+@dataclass
+class Code:
+    """Tokens as symbols, and each symbol as a path of binary decisions.
+
+    The common tokens come first, then the escape before a word that is
+    spelled out, then the 256 bytes to spell it.
+    """
+
+    symbols: dict[bytes, int]
+    lengths: np.ndarray
+    starts: np.ndarray
+    nodes: np.ndarray
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, counts: dict[bytes, int], others: int) -> Code:
+        """A code for tokens that occur so often, next to so many ``others``."""
+        letters = np.array([0.9 ** LETTERS.index(b) if b in LETTERS else 0.003 for b in range(256)])
+        words = binary_code(np.array([*counts.values(), others + 1], float))
+        spelling = binary_code(letters)
+        lengths = np.concatenate([words[0], spelling[0]])
+        nodes = np.concatenate([words[1], spelling[1] + 2 * len(words[0])]).astype(np.uint64)
+        return cls(
+            {token: i for i, token in enumerate(counts)},
+            lengths,
+            np.cumsum(lengths) - lengths,
+            nodes * np.uint64(0xD6E8FEB86659FD93),
+            np.concatenate([words[2], spelling[2]]),
+        )
+
+    def read(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The symbols of tokenized texts, each predictor's context for each, and the text that each belongs to.
+
+        Spelled-out letters come after the symbols of all words.
+        """
+        tokens = [t for text in texts for t in text]
+        escape = len(self.symbols)
+        words = np.fromiter(map(self.symbols.get, tokens, repeat(escape)), np.int64, len(tokens))
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        unknown = words == escape
+        spelled = list(compress(tokens, unknown.tolist()))
+        letters = np.frombuffer(b"".join(spelled), np.uint8).astype(np.int64) + escape + 1
+        letter_sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        hashes = [contexts(words, sizes, WORD_ORDERS), contexts(letters, letter_sizes, LETTER_ORDERS)]
+        return np.concatenate([words, letters]), np.concatenate(hashes, axis=1), np.concatenate([owner, np.repeat(owner[unknown], letter_sizes)])
+
+    def decisions(self, symbols: np.ndarray, hashes: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every bit of every symbol: the symbol's place, each predictor's slot, and the bit."""
+        lengths = self.lengths[symbols]
+        place = np.repeat(np.arange(len(symbols)), lengths)
+        step = np.arange(len(place)) + np.repeat(self.starts[symbols] - np.cumsum(lengths) + lengths, lengths)
+        nodes = self.nodes[step]
+        slots = np.empty((N_PREDICTORS, len(place)), np.int64)
+        for predictor, own in enumerate(hashes):
+            slots[predictor] = (((own[place] ^ nodes) * MULTIPLIER) >> np.uint64(64 - slot_bits)).view(np.int64)
+        return place, slots, self.bits[step]
+
+
+def contexts(symbols: np.ndarray, sizes: np.ndarray, orders: tuple[int, ...]) -> np.ndarray:
+    """A hash of the last few symbols before each one, for each of ``orders``; ``sizes`` part them into sequences."""
+    begins = np.cumsum(sizes) - sizes
+    values = symbols.astype(np.uint64) + np.uint64(1)
+    hashes = np.zeros((len(orders), len(symbols)), np.uint64)
+    shifted = np.zeros(len(symbols), np.uint64)
+    for back in range(1, max(orders) + 1):
+        before = np.zeros(len(symbols), np.uint64)
         before[back:] = values[:-back]
         for ahead in range(back):
-            before[(begins + ahead)[ahead < lengths]] = 0
+            before[(begins + ahead)[ahead < sizes]] = 0
         shifted = shifted * MULTIPLIER + before
-        if back in BYTE_ORDERS:
-            hashes[BYTE_ORDERS.index(back)] = shifted
-    starting = np.zeros(len(data), bool)
-    starting[1:] = data[:-1] == END_OF_WORD[0]
-    starting[begins] = True
-    starts = np.flatnonzero(starting)
-    sizes = np.diff(starts, append=len(data))
-    # A running sum with a weight per place in the word is the hash of everything before it in the word.
-    powers = np.cumprod(np.full(int(sizes.max(initial=1)), MULTIPLIER, np.uint64))
-    running = np.append(np.uint64(0), np.cumsum(values * powers[np.arange(len(data)) - np.repeat(starts, sizes)]))
-    hashes[-2] = running[:-1] - np.repeat(running[starts], sizes)
-    words = running[starts + sizes] - running[starts]
-    previous = np.append(np.uint64(0), words[:-1])
-    previous[np.searchsorted(starts, begins)] = 0
-    hashes[-1] = hashes[-2] + np.repeat((previous ^ (previous >> np.uint64(31))) * MULTIPLIER, sizes)
-    hashes = (hashes ^ (hashes >> np.uint64(29))) * MULTIPLIER + np.arange(N_PREDICTORS, dtype=np.uint64)[:, None]
-    return data, hashes
-
-
-def decisions(data: np.ndarray, hashes: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every bit of the code of every byte: the byte's place, each predictor's slot, and the bit."""
-    lengths = PATH_LENGTHS[data]
-    place = np.repeat(np.arange(len(data)), lengths)
-    step = np.arange(len(place)) + np.repeat(PATH_STARTS[data] - np.cumsum(lengths) + lengths, lengths)
-    nodes = PATH_NODES[step]
-    slots = np.empty((N_PREDICTORS, len(place)), np.int64)
-    for predictor, own in enumerate(hashes):
-        slots[predictor] = (((own[place] ^ nodes) * MULTIPLIER) >> np.uint64(64 - slot_bits)).view(np.int64)
-    return place, slots, PATH_BITS[step]
+        if back in orders:
+            hashes[orders.index(back)] = shifted
+    return (hashes ^ (hashes >> np.uint64(29))) * MULTIPLIER + np.array(orders, np.uint64)[:, None]
 
 
 def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -117,6 +156,11 @@ def level(seen: np.ndarray) -> np.ndarray:
     return np.minimum(np.ceil(np.log2(seen + 1) / 2), LEVELS - 1).astype(np.int64)
 
 
+def gates(second: np.ndarray, last: np.ndarray, spelled: np.ndarray) -> np.ndarray:
+    """Which weights a bit takes, by the levels of the last two predictors and whether it spells a word."""
+    return (spelled * LEVELS + second) * LEVELS + last
+
+
 def squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -20, 20)))
 
@@ -132,38 +176,37 @@ class Learner:
     """Learns from running text: each step is predicted from what came before it, then counted.
 
     ``tables`` holds the ones of a slot in the upper and the zeros in the lower
-    32 bits. ``cells`` counts bits and ones by what was predicted.
+    32 bits, which one share of the texts never fills. ``cells`` counts bits
+    and ones by what was predicted.
     """
 
-    def __init__(self, slot_bits: int):
-        self.slot_bits = slot_bits
+    def __init__(self, code: Code | None, slot_bits: int):
+        self.code, self.slot_bits = code, slot_bits
         self.tables = np.zeros((N_PREDICTORS, 1 << slot_bits), np.uint64)
         self.weights = np.full((N_PREDICTORS, GATES), 1.5 / N_PREDICTORS, np.float32)
         self.curvature = np.ones((N_PREDICTORS, GATES))
         self.bits = np.zeros(GATES)
         self.cells = np.zeros((2, GATES * KNOTS))
 
-    def learn(self, texts: list[bytes]) -> None:
-        data, hashes = contexts(texts)
-        for begin in range(0, len(data), STEP_BYTES):
-            step = slice(begin, begin + STEP_BYTES)
-            _, slots, ones = decisions(data[step], hashes[:, step], self.slot_bits)
-            counts = [table[at] for table, at in zip(self.tables, slots)]
-            pairs = [((c & np.uint64(0xFFFFFFFF)).astype(np.float32), (c >> np.uint64(32)).astype(np.float32)) for c in counts]
-            inputs = [log_odds(*pair) for pair in pairs]
-            gate = level(sum(pairs[-2])) * LEVELS + level(sum(pairs[-1]))
-            mixed, cell = mix(self.weights, inputs, gate)
-            p = squash(mixed)
-            error, spread = ones - p, p * (1 - p)
-            self.curvature *= MEMORY
-            for k, x in enumerate(inputs):
-                self.curvature[k] += np.bincount(gate, spread * x * x, GATES)
-                self.weights[k] += np.bincount(gate, error * x, GATES) / (N_PREDICTORS * (self.curvature[k] + 1))
-            self.bits += np.bincount(gate, minlength=GATES)
-            self.cells += np.bincount(cell, minlength=GATES * KNOTS), np.bincount(cell, ones, GATES * KNOTS)
-            added = np.where(ones == 1, np.uint64(1 << 32), np.uint64(1))
-            for table, at in zip(self.tables, slots):
-                np.add.at(table, at, added)
+    def learn(self, texts: list[list[bytes]]) -> None:
+        symbols, hashes, _ = self.code.read(texts)
+        place, slots, ones = self.code.decisions(symbols, hashes, self.slot_bits)
+        counts = [table[at] for table, at in zip(self.tables, slots)]
+        pairs = [((c & np.uint64(0xFFFFFFFF)).astype(np.float32), (c >> np.uint64(32)).astype(np.float32)) for c in counts]
+        inputs = [log_odds(*pair) for pair in pairs]
+        gate = gates(level(sum(pairs[-2])), level(sum(pairs[-1])), symbols[place] > len(self.code.symbols))
+        mixed, cell = mix(self.weights, inputs, gate)
+        p = squash(mixed)
+        error, spread = ones - p, p * (1 - p)
+        self.curvature *= MEMORY
+        for k, x in enumerate(inputs):
+            self.curvature[k] += np.bincount(gate, spread * x * x, GATES)
+            self.weights[k] += np.bincount(gate, error * x, GATES) / (N_PREDICTORS * (self.curvature[k] + 1))
+        self.bits += np.bincount(gate, minlength=GATES)
+        self.cells += np.bincount(cell, minlength=GATES * KNOTS), np.bincount(cell, ones, GATES * KNOTS)
+        added = np.where(ones == 1, np.uint64(1 << 32), np.uint64(1))
+        for table, at in zip(self.tables, slots):
+            np.add.at(table, at, added)
 
 
 def slot_bits_for(n_bytes: int, most: int) -> int:
@@ -171,9 +214,9 @@ def slot_bits_for(n_bytes: int, most: int) -> int:
     return min(most, max(LEAST_SLOT_BITS, (n_bytes // BYTES_PER_SLOT).bit_length()))
 
 
-def stored(tables: np.ndarray) -> np.ndarray:
+def stored(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Both counts of each slot as steps of ``COUNT_STEPS``, in 16 bits."""
-    zeros, ones = (np.searchsorted(COUNT_STEPS, c, "right") - 1 for c in (tables & np.uint64(0xFFFFFFFF), tables >> np.uint64(32)))
+    zeros, ones = (np.searchsorted(COUNT_STEPS, c, "right") - 1 for c in (zeros, ones))
     return (ones << 8 | zeros).astype(np.uint16)
 
 
@@ -185,29 +228,26 @@ def finished(tables: np.ndarray, weights: np.ndarray, cells: np.ndarray) -> dict
     return {"tables": tables, "odds": log_odds(zeros, ones), "levels": level(zeros + ones), "weights": weights.astype(np.float32), "refined": refined}
 
 
-def text_bits(model: dict, texts: list[bytes]) -> np.ndarray:
-    """The cost of each text in bits."""
+def text_bits(code: Code, model: dict, texts: list[list[bytes]]) -> np.ndarray:
+    """The cost of each tokenized text in bits."""
     costs = np.zeros(len(texts))
     slot_bits = model["tables"].shape[1].bit_length() - 1
     for first, group in grouped(texts):
-        data, hashes = contexts(group)
-        owner = np.repeat(np.arange(first, first + len(group)), [len(t) for t in group])
-        for begin in range(0, len(data), STEP_BYTES):
-            step = slice(begin, begin + STEP_BYTES)
-            place, slots, ones = decisions(data[step], hashes[:, step], slot_bits)
-            pairs = [table[at] for table, at in zip(model["tables"], slots)]
-            gate = model["levels"][pairs[-2]] * LEVELS + model["levels"][pairs[-1]]
-            mixed, cell = mix(model["weights"], [model["odds"][pair] for pair in pairs], gate)
-            p = np.clip(0.5 * squash(mixed) + 0.5 * model["refined"][cell], 1e-6, 1 - 1e-6)
-            costs += np.bincount(owner[step][place], -np.log2(np.where(ones == 1, p, 1 - p)), len(texts))
+        symbols, hashes, owner = code.read(group)
+        place, slots, ones = code.decisions(symbols, hashes, slot_bits)
+        pairs = [table[at] for table, at in zip(model["tables"], slots)]
+        gate = gates(model["levels"][pairs[-2]], model["levels"][pairs[-1]], symbols[place] > len(code.symbols))
+        mixed, cell = mix(model["weights"], [model["odds"][pair] for pair in pairs], gate)
+        p = np.clip(0.5 * squash(mixed) + 0.5 * model["refined"][cell], 1e-6, 1 - 1e-6)
+        costs[first : first + len(group)] = np.bincount(owner[place], -np.log2(np.where(ones == 1, p, 1 - p)), len(group))
     return costs
 
 
-def grouped(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
-    """Neighbouring texts of ``STEP_BYTES`` together or a little more, with the place of the first."""
+def grouped(texts: list[list[bytes]]) -> Iterator[tuple[int, list[list[bytes]]]]:
+    """Neighbouring texts of about ``STEP_BYTES`` together, with the place of the first; a longer text stands alone."""
     first, size = 0, 0
     for at, text in enumerate(texts, 1):
-        size += len(text)
+        size += sum(map(len, text))
         if size >= STEP_BYTES or at == len(texts):
             yield first, texts[first:at]
             first, size = at, 0
@@ -245,21 +285,28 @@ def count_tokens(docs: DataFrame, text_column: str, training: str) -> DataFrame:
     )
 
 
-def fit(texts: DataFrame, slot_bits: int) -> dict[str, np.ndarray]:
-    """Predictor tables and mixing weights from the running text of all rows of a one-column frame.
+def merged_counts(packed: np.ndarray, sums: np.ndarray | None) -> np.ndarray:
+    """Zeros and ones of packed slots, added to ``sums`` in 64 bits each."""
+    found = np.stack([packed & np.uint64(0xFFFFFFFF), packed >> np.uint64(32)])
+    return found if sums is None else sums + found
 
-    As many learners as the cluster has cores each read their share of the
-    texts. Counts are added up by block; weights are averaged by the bits they
-    were used for.
+
+def fit(texts: DataFrame, code: Code, slot_bits: int, n_bytes: int) -> dict[str, np.ndarray]:
+    """Predictor tables and mixing weights from the running text of all rows of the frame (id, text).
+
+    Texts are dealt by their id into shares of about ``SHARE_BYTES``, whatever
+    the cluster, and one learner reads each share. Counts are added up by
+    block; weights are averaged by the bits they were used for.
     """
     spark = texts.sparkSession
     shape = (N_PREDICTORS, GATES)
+    shared = spark.sparkContext.broadcast(code)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner = None
         for batch in batches:
-            learner = learner or Learner(slot_bits)
-            for _, group in grouped([b"".join(text_tokens(text)) for text in batch.column(0).to_pylist()]):
+            learner = learner or Learner(shared.value, slot_bits)
+            for _, group in grouped([text_tokens(text) for text in batch.column(0).to_pylist()]):
                 learner.learn(group)
         if learner:
             for block, counts in enumerate(np.split(learner.tables.ravel(), BLOCKS)):
@@ -271,21 +318,21 @@ def fit(texts: DataFrame, slot_bits: int) -> dict[str, np.ndarray]:
         for batch in batches:
             for block, raw in zip(*batch.columns):
                 block = block.as_py()
-                values = np.frombuffer(raw.as_buffer(), np.uint64 if block < BLOCKS else np.float64)
-                if block in sums:
-                    sums[block] += values
+                if block < BLOCKS:
+                    sums[block] = merged_counts(np.frombuffer(raw.as_buffer(), np.uint64), sums.get(block))
                 else:
-                    sums[block] = values.copy()
+                    sums[block] = np.frombuffer(raw.as_buffer()) + sums.get(block, 0)
         for block, values in sums.items():
-            yield row(block, stored(values) if block < BLOCKS else values)
+            yield row(block, stored(*values) if block < BLOCKS else values)
 
     def row(block: int, values: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([values.tobytes()], pa.binary())], ["block", "sums"])
 
-    shares = texts.select(F.col(texts.columns[0]).cast("binary")).coalesce(spark.sparkContext.defaultParallelism)
+    dealt = texts.withColumn("place", F.xxhash64("id", F.length("text"))).repartition(n_bytes // SHARE_BYTES + 1, "place")
+    shares = dealt.sortWithinPartitions("place").select(F.col("text").cast("binary"))
     summed = shares.mapInArrow(learn, "block int, sums binary").repartition("block").mapInArrow(add, "block int, sums binary")
     tables = np.zeros((BLOCKS, (N_PREDICTORS << slot_bits) // BLOCKS), np.uint16)
-    new = Learner(0)
+    new = Learner(None, 0)
     weights, cells = new.weights, new.cells
     for found in summed.toLocalIterator():
         if found["block"] < BLOCKS:
@@ -298,27 +345,29 @@ def fit(texts: DataFrame, slot_bits: int) -> dict[str, np.ndarray]:
 
 
 def score_texts(
-    docs: DataFrame, training: str, id_column: str = "doc_id", text_column: str = "text", most_slot_bits: int = 23
+    docs: DataFrame, training: str, id_column: str = "doc_id", text_column: str = "text", most_slot_bits: int = 24
 ) -> DataFrame:
     """Log probabilities of texts under a model learned from those rows where the column ``training`` is true.
 
-    One row per id: n_tokens, n_known (tokens that occur in training texts),
-    train_tokens, base_score (add-one word frequencies) and score (the mixed
-    model), both as base-10 logarithms.
+    One row per document: its id, n_tokens, n_known (tokens that occur in
+    training texts), train_tokens, base_score (add-one word frequencies) and
+    score (the mixed model), both as base-10 logarithms, and bits_per_byte
+    (the model's cost of the text, tokens parted by one white space each).
 
-    The mixed model predicts a text bit by bit from several hashed contexts:
-    the last bytes, across words, and the word so far, alone and with the word
-    before it. Counts and mixing weights come from the running text of all
-    training rows; weights depend on how well the longest contexts are known,
-    and a last table refines the result.
+    The mixed model takes a text as binary decisions: each common word is a
+    path in a code tree, others are spelled out. Every bit is predicted from
+    several hashed contexts, the last words or letters. Counts and mixing
+    weights come from the running text of all training rows; weights depend
+    on how well the longest contexts are known, and a last table refines the
+    result.
 
     Tables grow with the training texts up to ``2 ** most_slot_bits`` slots for
-    each context. A slot takes 48 bytes of a worker's memory while learning and
-    12 while scoring, over all contexts together.
+    each context. A slot takes 24 bytes of a worker's memory while learning and
+    6 while scoring, over all contexts together.
 
-    A null or empty text is one end mark. Texts of equal ids, null included,
-    are added up. Without training texts, base_score rests on add-one alone
-    and the predictors know nothing. An empty table gives no rows.
+    A null or empty text is one end mark. Repeated ids, null included, have a
+    row each. Without training texts, base_score rests on add-one alone and
+    the predictors know nothing. An empty table gives no rows.
     """
     spark = docs.sparkSession
     small_batches(spark)
@@ -332,47 +381,57 @@ def score_texts(
         F.sum(F.col("n_train") * F.octet_length("token")).alias("bytes"),
     ).first()
     train_tokens, room = totals["n"] or 0, (totals["n"] or 0) + (totals["v"] or 0) + 1
-    model = spark.sparkContext.broadcast(fit(texts.filter("training").select("text"), slot_bits_for(totals["bytes"] or 0, most_slot_bits)))
-
     scored = vocabulary.withColumn("base", F.log10((F.col("n_train") + 1) / F.lit(float(room))))
-    common = scored.filter(F.col("n_all") >= COMMON_SHARE * (totals["n_all"] or 0)).collect()
-    known = spark.sparkContext.broadcast({bytes(r["token"]): (int(r["n_train"] > 0), r["base"]) for r in common})
+    common = scored.filter(F.col("n_all") >= COMMON_SHARE * (totals["n_all"] or 0)).orderBy("token").collect()
+    counts = {bytes(r["token"]): r["n_train"] for r in common}
+    code, n_bytes = Code.of(counts, train_tokens - sum(counts.values())), totals["bytes"] or 0
+    model = fit(texts.filter("training").select("id", "text"), code, slot_bits_for(n_bytes, most_slot_bits), n_bytes)
+    # Of each common token whether it is known, and its base score; the escape stands for all others.
+    facts = np.array([*[(r["n_train"] > 0, r["base"]) for r in common], (0, 0)], float)
+    shared = spark.sparkContext.broadcast((code, model, facts))
 
     def add_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row with a text's score and the sums over its common tokens, and one for each other token."""
-        find = known.value.get
+        code, model, facts = shared.value
         for batch in batches:
-            ids, tokens, numbers, sums = [], [], [], []
-            split = [text_tokens(text) for text in batch.column(1).to_pylist()]
-            scores = text_bits(model.value, [b"".join(t) for t in split]) * -math.log10(2)
-            for row, all_tokens in enumerate(split):
-                found = list(map(find, all_tokens))
-                rest = Counter(t for t, f in zip(all_tokens, found) if f is None) if None in found else {}
-                n_known, base = map(sum, zip(*filter(None, found))) if any(found) else (0, 0.0)
-                # This token is none of a text, and spreads these rows evenly.
-                tokens += [b"\n%d" % row + str(batch.column(0)[row].as_py()).encode(), *rest]
-                numbers += [0, *rest.values()]
-                sums += [(len(all_tokens), n_known, base, float(scores[row])), *[(0, 0, 0.0, 0.0)] * len(rest)]
-                ids += [row] * (1 + len(rest))
-            columns = zip(*sums) if sums else ((), (), (), ())
-            types = pa.int64(), pa.int64(), pa.float64(), pa.float64()
+            split = [text_tokens(text) for text in batch.column(2).to_pylist()]
+            costs = text_bits(code, model, split)
+            rows: list[int] = []
+            others: list[Counter[bytes]] = []
+            sums = np.zeros((len(split), 2))
+            for row, tokens in enumerate(split):
+                found = np.fromiter(map(code.symbols.get, tokens, repeat(len(facts) - 1)), np.int64, len(tokens))
+                sums[row] = facts[found].sum(0)
+                others.append(Counter(compress(tokens, (found == len(facts) - 1).tolist())))
+                rows += [row] * len(others[-1])
+            n = len(split)
+            keys = batch.column(0).take(pa.array([*range(n), *rows], pa.int64()))
+            # Main rows have a token of their own, which spreads them evenly and is none of any text.
+            tokens = [*[b"\n%d" % key for key in batch.column(0).to_pylist()], *[t for some in others for t in some]]
+            numbers = np.concatenate([np.zeros(n, np.int64), np.fromiter((c for some in others for c in some.values()), np.int64, len(rows))])
+            own = [np.array([len(t) for t in split], np.int64), sums[:, 0].astype(np.int64), sums[:, 1], costs, np.array([sum(map(len, t)) for t in split], np.int64)]
+            columns = [pa.array(np.concatenate([c, np.zeros(len(rows), c.dtype)])) for c in own]
+            ids = pa.concat_arrays([batch.column(1), pa.nulls(len(rows), batch.column(1).type)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(ids, pa.int64())), pa.array(tokens, pa.binary()), pa.array(numbers, pa.int64()), *[pa.array(c, t) for c, t in zip(columns, types)]],
-                ["id", "token", "n", "n_tokens", "n_known", "base_sum", "score_sum"],
+                [keys, ids, pa.array(tokens, pa.binary()), pa.array(numbers), *columns],
+                ["key", "id", "token", "n", "n_tokens", "n_known", "base_sum", "bits", "n_bytes"],
             )
 
     id_type = texts.schema["id"].dataType.simpleString()
-    rows = texts.select("id", F.col("text").cast("binary")).mapInArrow(
-        add_common, f"id {id_type}, token binary, n long, n_tokens long, n_known long, base_sum double, score_sum double"
+    rows = texts.select(F.monotonically_increasing_id().alias("key"), "id", F.col("text").cast("binary")).mapInArrow(
+        add_common, f"key long, id {id_type}, token binary, n long, n_tokens long, n_known long, base_sum double, bits double, n_bytes long"
     )
     joined = rows.join(scored.select("token", "n_train", "base"), "token", "left")
-    return joined.groupBy("id").agg(
+    bits = F.sum("bits")
+    return joined.groupBy("key").agg(
+        F.any_value("id", True).alias(id_column),
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(F.col("n_train") > 0, F.col("n")).otherwise(0)).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         F.sum(F.col("base_sum") + F.coalesce(F.col("n") * F.col("base"), F.lit(0.0))).alias("base_score"),
-        F.sum("score_sum").alias("score"),
-    ).withColumnRenamed("id", id_column)
+        (bits * -math.log10(2)).alias("score"),
+        (bits / F.sum("n_bytes")).alias("bits_per_byte"),
+    ).drop("key")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -380,4 +439,4 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_documents(spark, tables_dir).select("doc_id", "text")
     held_out = in_fold("doc_id", 7, 2)
     scores = score_texts(docs.withColumn("training", ~held_out), "training")
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")

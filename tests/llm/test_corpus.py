@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,9 +196,40 @@ def test_token_probabilities(docs):
     rows = language_model.score_texts(docs.withColumn("training", F.expr("doc_id <> 5 and doc_id is not null")), "training").collect()
     by_id = {r["doc_id"]: r for r in rows}
     assert len(rows) == len(TEXTS) + 1 and by_id[0]["n_tokens"] == by_id[1]["n_tokens"] == 1
-    assert all(r["score"] < 0 and r["n_known"] <= r["n_tokens"] for r in rows)
     assert by_id[5]["score"] == pytest.approx(by_id[6]["score"])
 
+    def tokens(text: str | None) -> list[bytes]:
+        return [*(text or "").encode().lower().split(), b"\n"]
+
+    seen = Counter(t for i, text in enumerate(TEXTS) if i != 5 for t in tokens(text))
+    for i, text in enumerate(TEXTS):
+        own, r = tokens(text), by_id[i]
+        base = sum(math.log10((seen[t] + 1) / (seen.total() + len(seen) + 1)) for t in own)
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(t in seen for t in own), seen.total())
+        assert r["base_score"] == pytest.approx(base)
+        assert r["bits_per_byte"] * sum(len(t) + (t != b"\n") for t in own) == pytest.approx(-r["score"] / math.log10(2))
+
+
+def test_repeated_ids_keep_their_own_scores(spark):
+    docs = spark.createDataFrame([(1, "one two", True), (1, "one two three", True), (None, None, True), (None, "x", True)], "doc_id long, text string, training boolean")
+    rows = language_model.score_texts(docs, "training").collect()
+    assert sorted((r["doc_id"] or 0, r["n_tokens"]) for r in rows) == [(0, 1), (0, 2), (1, 3), (1, 4)]
+
+
+def test_counts_of_many_shares_do_not_overflow():
+    packed = np.array([(2**31 + 5) << 32 | (2**32 - 1)], np.uint64)
+    sums = language_model.merged_counts(packed, None)
+    for _ in range(3):
+        sums = language_model.merged_counts(packed, sums)
+    assert sums.tolist() == [[4 * (2**32 - 1)], [4 * (2**31 + 5)]]
+
+
+def test_probabilities_of_a_code_add_up():
+    # With a made-up code of three tokens, the bits of all symbols of each kind make a whole tree.
+    code = language_model.Code.of({b"a ": 5, b"b ": 2, b"\n": 1}, 1)
+    assert sum(0.5 ** code.lengths[:4]) == sum(0.5 ** code.lengths[4:]) == 1
+    assert code.lengths[0] == code.lengths[:4].min()
+
 
 def test_word_order_and_frequency_change_the_score(spark):
     # Made-up sentences.
