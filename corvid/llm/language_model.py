@@ -22,7 +22,7 @@ WORD_ORDERS = (0, 1, 2)
 LETTER_ORDERS = (1, 2, 4)
 N_PREDICTORS = len(WORD_ORDERS)
 # One slot of each predictor per so many bytes of training text, rounded up to a power of two.
-BYTES_PER_SLOT = 64
+BYTES_PER_SLOT = 256
 LEAST_SLOT_BITS = 16
 BLOCKS = 64
 # Each learner reads about so many bytes of training text.
@@ -45,8 +45,10 @@ END_OF_WORD, END_OF_TEXT = b" ", b"\n"
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Counts are stored as one of 256 steps, exact up to 63.
 COUNT_STEPS = np.concatenate([np.arange(64), np.geomspace(64, 2**40, 192)])
-# Letters from frequent to rare, for the code that spells words.
-LETTERS = b" etaoinshrdlcumwfgypbvkjxqz"
+# What is known of a text before its rare tokens are looked up.
+SUMS = ("n_tokens", "n_known", "base_sum", "bits", "n_bytes")
+# Characters from frequent to rare, for the code that spells words; those that are rare as words hold many digits.
+LETTERS = b" etaoinsrhdlcu0123456789mfpgwybvkxjqz.,-_/:'\"()="
 
 
 def binary_code(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,7 +90,7 @@ class Code:
     @classmethod
     def of(cls, counts: dict[bytes, int], others: int) -> Code:
         """A code for tokens that occur so often, next to so many ``others``."""
-        letters = np.array([0.9 ** LETTERS.index(b) if b in LETTERS else 0.003 for b in range(256)])
+        letters = np.array([0.95 ** LETTERS.index(b) if b in LETTERS else 0.003 for b in range(256)])
         words = binary_code(np.array([*counts.values(), others + 1], float))
         spelling = binary_code(letters)
         lengths = np.concatenate([words[0], spelling[0]])
@@ -152,8 +154,9 @@ def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 def level(seen: np.ndarray) -> np.ndarray:
-    """0 for a new context, then one more for each fourfold count."""
-    return np.minimum(np.ceil(np.log2(seen + 1) / 2), LEVELS - 1).astype(np.int64)
+    """0 for a new context, 1 from one count on, then one more for each fourfold count; read off the exponent of a 32-bit float."""
+    exponent = ((seen + np.float32(1)).astype(np.float32).view(np.int32) >> 23) - 127
+    return np.minimum((exponent + 1) >> 1, LEVELS - 1)
 
 
 def gates(second: np.ndarray, last: np.ndarray, spelled: np.ndarray) -> np.ndarray:
@@ -192,9 +195,10 @@ class Learner:
         symbols, hashes, _ = self.code.read(texts)
         place, slots, ones = self.code.decisions(symbols, hashes, self.slot_bits)
         counts = [table[at] for table, at in zip(self.tables, slots)]
-        pairs = [((c & np.uint64(0xFFFFFFFF)).astype(np.float32), (c >> np.uint64(32)).astype(np.float32)) for c in counts]
+        # The lower half of a slot comes first in memory.
+        pairs = [c.view("<u4").reshape(-1, 2).T.astype(np.float32) for c in counts]
         inputs = [log_odds(*pair) for pair in pairs]
-        gate = gates(level(sum(pairs[-2])), level(sum(pairs[-1])), symbols[place] > len(self.code.symbols))
+        gate = gates(level(sum(pairs[-2])), level(sum(pairs[-1])), (symbols > len(self.code.symbols))[place])
         mixed, cell = mix(self.weights, inputs, gate)
         p = squash(mixed)
         error, spread = ones - p, p * (1 - p)
@@ -230,27 +234,26 @@ def finished(tables: np.ndarray, weights: np.ndarray, cells: np.ndarray) -> dict
 
 def text_bits(code: Code, model: dict, texts: list[list[bytes]]) -> np.ndarray:
     """The cost of each tokenized text in bits."""
-    costs = np.zeros(len(texts))
     slot_bits = model["tables"].shape[1].bit_length() - 1
-    for first, group in grouped(texts):
-        symbols, hashes, owner = code.read(group)
-        place, slots, ones = code.decisions(symbols, hashes, slot_bits)
-        pairs = [table[at] for table, at in zip(model["tables"], slots)]
-        gate = gates(model["levels"][pairs[-2]], model["levels"][pairs[-1]], symbols[place] > len(code.symbols))
-        mixed, cell = mix(model["weights"], [model["odds"][pair] for pair in pairs], gate)
-        p = np.clip(0.5 * squash(mixed) + 0.5 * model["refined"][cell], 1e-6, 1 - 1e-6)
-        costs[first : first + len(group)] = np.bincount(owner[place], -np.log2(np.where(ones == 1, p, 1 - p)), len(group))
-    return costs
-
-
-def grouped(texts: list[list[bytes]]) -> Iterator[tuple[int, list[list[bytes]]]]:
-    """Neighbouring texts of about ``STEP_BYTES`` together, with the place of the first; a longer text stands alone."""
-    first, size = 0, 0
+    symbols, hashes, owner = code.read(texts)
+    place, slots, ones = code.decisions(symbols, hashes, slot_bits)
+    pairs = [table[at] for table, at in zip(model["tables"], slots)]
+    gate = gates(model["levels"][pairs[-2]], model["levels"][pairs[-1]], (symbols > len(code.symbols))[place])
+    mixed, cell = mix(model["weights"], [model["odds"][pair] for pair in pairs], gate)
+    p = np.clip(0.5 * squash(mixed) + 0.5 * model["refined"][cell], 1e-6, 1 - 1e-6)
+    return np.bincount(owner[place], -np.log2(np.where(ones == 1, p, 1 - p)), len(texts))
+
+
+def grouped(texts: pa.Array) -> Iterator[tuple[int, list[list[bytes]]]]:
+    """The tokens of neighbouring texts of about ``STEP_BYTES`` together, with the place of the first; a longer text stands alone."""
+    group: list[list[bytes]] = []
+    size = 0
     for at, text in enumerate(texts, 1):
-        size += sum(map(len, text))
+        group.append(text_tokens(text.as_py()))
+        size += len(text.as_py() or b"")
         if size >= STEP_BYTES or at == len(texts):
-            yield first, texts[first:at]
-            first, size = at, 0
+            yield at - len(group), group
+            group, size = [], 0
 
 
 def text_tokens(text: bytes | None) -> list[bytes]:
@@ -306,7 +309,7 @@ def fit(texts: DataFrame, code: Code, slot_bits: int, n_bytes: int) -> dict[str,
         learner = None
         for batch in batches:
             learner = learner or Learner(shared.value, slot_bits)
-            for _, group in grouped([text_tokens(text) for text in batch.column(0).to_pylist()]):
+            for _, group in grouped(batch.column(0)):
                 learner.learn(group)
         if learner:
             for block, counts in enumerate(np.split(learner.tables.ravel(), BLOCKS)):
@@ -394,27 +397,30 @@ def score_texts(
         """A row with a text's score and the sums over its common tokens, and one for each other token."""
         code, model, facts = shared.value
         for batch in batches:
-            split = [text_tokens(text) for text in batch.column(2).to_pylist()]
-            costs = text_bits(code, model, split)
-            rows: list[int] = []
-            others: list[Counter[bytes]] = []
-            sums = np.zeros((len(split), 2))
-            for row, tokens in enumerate(split):
-                found = np.fromiter(map(code.symbols.get, tokens, repeat(len(facts) - 1)), np.int64, len(tokens))
-                sums[row] = facts[found].sum(0)
-                others.append(Counter(compress(tokens, (found == len(facts) - 1).tolist())))
-                rows += [row] * len(others[-1])
-            n = len(split)
-            keys = batch.column(0).take(pa.array([*range(n), *rows], pa.int64()))
+            n, escape = len(batch), len(facts) - 1
+            sums = np.zeros((n, len(SUMS)))
+            places: list[int] = []
+            others: list[bytes] = []
+            numbers: list[int] = []
+            for first, texts in grouped(batch.column(2)):
+                sums[first : first + len(texts), 3] = text_bits(code, model, texts)
+                for row, tokens in enumerate(texts, first):
+                    found = np.fromiter(map(code.symbols.get, tokens, repeat(escape)), np.int64, len(tokens))
+                    sums[row, [0, 4]] = len(tokens), sum(map(len, tokens))
+                    sums[row, 1:3] = facts[found].sum(0)
+                    rest = Counter(compress(tokens, (found == escape).tolist()))
+                    places += [row] * len(rest)
+                    others += rest
+                    numbers += rest.values()
             # Main rows have a token of their own, which spreads them evenly and is none of any text.
-            tokens = [*[b"\n%d" % key for key in batch.column(0).to_pylist()], *[t for some in others for t in some]]
-            numbers = np.concatenate([np.zeros(n, np.int64), np.fromiter((c for some in others for c in some.values()), np.int64, len(rows))])
-            own = [np.array([len(t) for t in split], np.int64), sums[:, 0].astype(np.int64), sums[:, 1], costs, np.array([sum(map(len, t)) for t in split], np.int64)]
-            columns = [pa.array(np.concatenate([c, np.zeros(len(rows), c.dtype)])) for c in own]
-            ids = pa.concat_arrays([batch.column(1), pa.nulls(len(rows), batch.column(1).type)])
+            keys = batch.column(0).take(pa.array([*range(n), *places], pa.int64()))
+            tokens = [*[b"\n%d" % key for key in batch.column(0).to_pylist()], *others]
+            ids = pa.concat_arrays([batch.column(1), pa.nulls(len(others), batch.column(1).type)])
+            sums = np.concatenate([sums, np.zeros((len(others), len(SUMS)))]).T
+            columns = [pa.array(c if name in ("base_sum", "bits") else c.astype(np.int64)) for name, c in zip(SUMS, sums)]
             yield pa.RecordBatch.from_arrays(
-                [keys, ids, pa.array(tokens, pa.binary()), pa.array(numbers), *columns],
-                ["key", "id", "token", "n", "n_tokens", "n_known", "base_sum", "bits", "n_bytes"],
+                [keys, ids, pa.array(tokens, pa.binary()), pa.array([0] * n + numbers, pa.int64()), *columns],
+                ["key", "id", "token", "n", *SUMS],
             )
 
     id_type = texts.schema["id"].dataType.simpleString()
