@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ KEPT_TERMS = 200_000
 LONGEST = 5
 REMEMBERED_WORDS = 300_000
 
-letters_of = re.compile(r"[^\W\d_]+").findall
+letters_of = regex.compile(r"\p{L}+").findall
 
 
 def terms(word: str) -> Iterator[tuple[int, str]]:

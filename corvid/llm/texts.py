@@ -11,6 +11,8 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 # in a worker next to what is derived from them.
 BATCH_ROWS = "1000"
 BATCH_BYTES = str(16 << 20)
+# Counts of up to so many values are broadcast; each takes under 100 bytes.
+BROADCAST_VALUES = 100_000
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,7 +44,9 @@ def about(rows: DataFrame, limit: int, id_column: str, per: str | None = None) -
     counts = rows.groupBy(*([per] if per else [])).agg(F.count("*").alias("all_rows"))
     if per:
         counts = counts.withColumnRenamed(per, "per_value")
-        rated = rows.join(counts, F.col(per) == F.col("per_value"))
+        # Rows then stay where they are, however many share a value.
+        few = counts.limit(BROADCAST_VALUES + 1).count() <= BROADCAST_VALUES
+        rated = rows.join(F.broadcast(counts) if few else counts, F.col(per) == F.col("per_value"))
     else:
         rated = rows.withColumn("all_rows", F.lit(counts.first()["all_rows"]))
     picked = F.pmod(F.xxhash64(id_column), F.lit(1 << 30)) * F.col("all_rows") < F.lit(limit * (1 << 30))

@@ -171,9 +171,9 @@ def test_disguised_and_short_terms_are_caught(spark):
 def test_languages(spark):
     rows = [(prose(i, 30), "en") for i in range(20)] + [("der schnelle braune fuchs springt über den faulen hund", "de")] * 20
     model = language.fit(spark.createDataFrame(rows, "text string, lang string"), "text", "lang")
-    texts = [(1, "the foxes jumped"), (2, "die hunde springen"), (3, None), (4, "123 !!")]
+    texts = [(1, "the foxes jumped"), (2, "die hunde springen"), (3, None), (4, "123 !!"), (5, "½ ² Ⅳ")]
     found = language.with_language(spark.createDataFrame(texts, "doc_id long, text string"), model).collect()
-    assert {r["doc_id"]: r["language"]["label"] for r in found} == {1: "en", 2: "de", 3: "und", 4: "und"}
+    assert {r["doc_id"]: r["language"]["label"] for r in found} == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und"}
 
 
 def test_quality_thresholds_catch_symbols(spark):
