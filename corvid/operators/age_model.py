@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 REG_PARAM = 0.3
 ELASTIC_NET = 0.8
-L1 = REG_PARAM * ELASTIC_NET
-L2 = REG_PARAM * (1 - ELASTIC_NET)
 DAYS_PER_YEAR = 365
 RETIRED_BELOW = 0.2
 DEFAULT_AS_OF = dt.date(2018, 6, 30)
@@ -46,9 +44,12 @@ def _moments(training: DataFrame):
     ).first()
 
 
-def fit_age_model(training: DataFrame) -> tuple[float, float]:
+def fit_age_model(training: DataFrame, regularization: float = REG_PARAM, l1_share: float = ELASTIC_NET) -> tuple[float, float]:
     """(slope, intercept) of the elastic-net line through training rows (x, y).
 
+    ``regularization`` weighs the penalty, of which ``l1_share`` is on the
+    slope's size and the rest on its square.
+
     A degenerate input (no rows, or x or y constant) gives slope 0.
     """
     m = _moments(training)
@@ -58,8 +59,8 @@ def fit_age_model(training: DataFrame) -> tuple[float, float]:
     if sx == 0.0 or sy == 0.0:
         return 0.0, float(my)
     z = m["cxy"] / sx
-    shrunk = (1.0 if z > 0 else -1.0 if z < 0 else 0.0) * max(abs(z) - L1, 0.0)
-    slope = shrunk / (sx * (1.0 + L2 / sy))
+    shrunk = (1.0 if z > 0 else -1.0 if z < 0 else 0.0) * max(abs(z) - regularization * l1_share, 0.0)
+    slope = shrunk / (sx * (1.0 + regularization * (1.0 - l1_share) / sy))
     return slope, my - slope * mx
 
 

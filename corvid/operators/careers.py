@@ -133,7 +133,8 @@ def with_centres(clustered: DataFrame) -> DataFrame:
     means = clustered.groupBy("cluster").agg(
         F.array(*[F.avg(F.col("features")[i]) for i in range(width)]).alias("centre")
     )
-    return clustered.join(means, "cluster").select("player_id", "cluster", "centre")
+    # One row per cluster.
+    return clustered.join(F.broadcast(means), "cluster").select("player_id", "cluster", "centre")
 
 
 def cold_start(career_rated: DataFrame, pairs: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -155,7 +156,7 @@ def cold_start(career_rated: DataFrame, pairs: DataFrame, clusters: DataFrame) -
         F.avg(F.when(F.col("cluster") == F.col("partner_cluster"), F.col("coef"))).alias("same_cluster"),
     )
     cluster_rating = players.groupBy("cluster").agg(F.avg("rating").alias("cluster_rating"))
-    joined = players.join(chem, "player_id", "left").join(cluster_rating, "cluster")
+    joined = players.join(chem, "player_id", "left").join(F.broadcast(cluster_rating), "cluster")
     is_cold = F.col("matches") < COLD_START_MATCHES
     return joined.select(
         "player_id",

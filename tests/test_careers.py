@@ -171,3 +171,9 @@ def test_age_model_shrinks_small_effects_to_zero(spark):
 def test_round5_helper_is_exact():
     assert _round5(Fraction(394375, 1000000)) == Fraction(39438, 100000)
     assert Decimal("0.394375").quantize(Decimal("0.00001"), rounding=ROUND_FLOOR) == Decimal("0.39437")
+
+
+def test_age_model_takes_its_penalty(spark):
+    rows = spark.createDataFrame([(float(x), 0.5 + 0.1 * x) for x in range(20)], "x double, y double")
+    assert AM.fit_age_model(rows, 0.0) == pytest.approx((0.1, 0.5))
+    assert 0 < AM.fit_age_model(rows, 0.1)[0] < 0.1 and AM.fit_age_model(rows, 100.0, 1.0)[0] == 0
