@@ -47,8 +47,6 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 COUNT_STEPS = np.concatenate([np.arange(64), np.geomspace(64, 2**40, 192)])
 # What is known of a text before its rare tokens are looked up.
 SUMS = ("n_tokens", "n_known", "base_sum", "bits", "n_bytes")
-# Characters from frequent to rare, for the code that spells words; those that are rare as words hold many digits.
-LETTERS = b" etaoinsrhdlcu0123456789mfpgwybvkxjqz.,-_/:'\"()="
 
 
 def binary_code(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,8 +87,8 @@ class Code:
 
     @classmethod
     def of(cls, counts: dict[bytes, int], others: int) -> Code:
-        """A code for tokens that occur so often, next to so many ``others``."""
-        letters = np.array([0.95 ** LETTERS.index(b) if b in LETTERS else 0.003 for b in range(256)])
+        """A code for tokens that occur so often, next to so many ``others``, which are taken to have letters as the common ones do."""
+        letters = np.bincount(np.frombuffer(b"".join(counts), np.uint8), minlength=256) + 0.1
         words = binary_code(np.array([*counts.values(), others + 1], float))
         spelling = binary_code(letters)
         lengths = np.concatenate([words[0], spelling[0]])
