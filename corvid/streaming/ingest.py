@@ -31,6 +31,8 @@ from corvid.sources import fs
 from corvid.streaming import feed as FD
 
 TABLES = ("event_counters", "player_partials", "match_profiles", "minutes", "squads", "rejects")
+MERGED = "player_sums"
+MERGE_FAN_IN = 32
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -99,6 +101,40 @@ def _write_partition(df: DataFrame, out_dir: str, table: str, batch_id: int) ->
     df.write.mode("overwrite").parquet(f"{out_dir}/{table}/batch_id={batch_id}")
 
 
+def partial_paths(spark: SparkSession, out_dir: str, first: int = 0, size: int | None = None) -> list[str]:
+    """Folders of partial sums that together hold each micro-batch once, merged ones where there are any.
+
+    With ``size``, only the batches from ``first`` on, as many as that, and only smaller merges.
+    """
+    wanted = range(first, first + size if size else 2**63)
+    batches = {int(d.split("=")[1]) for d in fs.list_dirs(spark, f"{out_dir}/player_partials")}
+    merged = [tuple(map(int, d.split("-"))) for d in fs.list_dirs(spark, f"{out_dir}/{MERGED}")]
+    paths: list[str] = []
+    covered: set[int] = set()
+    for start, n in sorted(merged, key=lambda m: -m[1]):
+        folder = f"{out_dir}/{MERGED}/{start}-{n}"
+        # A merge that was stopped half-way has no mark of success.
+        if start in wanted and start not in covered and n != size and start + n - 1 in wanted and fs.committed(spark, folder):
+            paths.append(folder)
+            covered.update(range(start, start + n))
+    return paths + [f"{out_dir}/player_partials/batch_id={b}" for b in sorted(batches - covered) if b in wanted]
+
+
+def merge_partials(spark: SparkSession, out_dir: str, batch_id: int, fan_in: int = MERGE_FAN_IN) -> None:
+    """Add up the partial sums of the last ``fan_in`` micro-batches when ``batch_id`` completes them, then of as many such sums, and so on.
+
+    A read then opens few folders however many batches there were. The parts
+    stay, so a merge that was stopped loses nothing, and a replayed batch
+    merges again.
+    """
+    size = fan_in
+    while (batch_id + 1) % size == 0:
+        first = batch_id + 1 - size
+        if paths := partial_paths(spark, out_dir, first, size):
+            E.summed_totals(spark.read.parquet(*paths)).write.mode("overwrite").parquet(f"{out_dir}/{MERGED}/{first}-{size}")
+        size *= fan_in
+
+
 def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Write the side tables of one micro-batch of de-duplicated, classified lines."""
     batch = batch.persist()
@@ -116,6 +152,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         matches.unpersist()
     if FD.REJECT in kinds:
         _write_partition(FD.feed_rejects(batch), out_dir, "rejects", batch_id)
+    merge_partials(batch.sparkSession, out_dir, batch_id)
     batch.unpersist()
 
 
@@ -162,4 +199,5 @@ def read_output(spark: SparkSession, out_dir: str, table: str, empty: DataFrame)
 
 def merged_player_totals(spark: SparkSession, out_dir: str, empty: DataFrame) -> DataFrame:
     """Running totals per (match, player, team): the sum of every batch's partial sums."""
-    return E.summed_totals(read_output(spark, out_dir, "player_partials", empty))
+    paths = partial_paths(spark, out_dir)
+    return E.summed_totals(spark.read.parquet(*paths) if paths else empty)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -171,3 +172,21 @@ def test_raw_text_feeds(spark, scratch_dir):
         query = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch_dir}/c{number}").trigger(availableNow=True).start(f"{scratch_dir}/o{number}")
         query.awaitTermination()
         assert [(r.offset, r.line, r.arrived_at is None) for r in spark.read.parquet(f"{scratch_dir}/o{number}").collect()] == [(None, line, False)]
+
+
+def test_partial_sums_merge_in_levels(spark, scratch_dir):
+    empty = _batch_totals(spark.createDataFrame([], FD.FEED_SCHEMA))
+    row = spark.range(1).select(*[F.lit(1).cast("bigint").alias(c) for c in empty.columns])
+    for batch_id in range(11):
+        if batch_id != 7:  # a batch without events
+            row.write.parquet(f"{scratch_dir}/player_partials/batch_id={batch_id}")
+        IN.merge_partials(spark, scratch_dir, batch_id, fan_in=2)
+
+    def read() -> tuple[int, int]:
+        return len(IN.partial_paths(spark, scratch_dir)), IN.merged_player_totals(spark, scratch_dir, empty).first().n_events
+
+    assert read() == (3, 10)  # batches 0 to 7, 8 and 9, and 10
+    IN.merge_partials(spark, scratch_dir, 7, fan_in=2)  # a replay
+    assert read() == (3, 10)
+    os.remove(f"{scratch_dir}/{IN.MERGED}/0-8/_SUCCESS")  # as if stopped during the merge
+    assert read() == (4, 10)
