@@ -5,7 +5,7 @@ from __future__ import annotations
 from operator import eq
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.llm.texts import read_documents, small_batches
@@ -13,22 +13,27 @@ from corvid.session import shared_dir
 
 WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
-MEASURES = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long, n_doubled_words long"
-
-# Each rule bounds a measure from above. The second value is the least
-# distance from the group's ninth decile that counts as an outlier. It matters
-# where nearly all documents agree: a single symbol or doubled word among ten
-# words, one repeated line among three, and a few long words are no outliers.
+MEASURES = (
+    "n_words long, word_chars long, longest_word long, n_symbols long, n_lines long, n_dup_lines long, "
+    "n_repeat_words long, n_doubled_words long"
+)
+
+# Occurrences that show no habit yet: a document is judged without that many.
+FEW = 2
+# Each rule bounds a measure from above. The first expression is what groups
+# are measured by. The second is what the document answers for: the same
+# without a few symbols, lines or words as long as its longest. In long texts
+# the two hardly differ.
 RULES = {
-    "symbols_per_word": ("m.n_symbols / m.n_words", 0.1),
-    "dup_line_share": ("m.n_dup_lines / m.n_lines", 0.35),
-    "chars_per_word": ("m.word_chars / m.n_words", 2.0),
-    "doubled_word_share": ("m.n_doubled_words / m.n_words", 0.1),
+    "symbols_per_word": ("m.n_symbols / m.n_words", f"(m.n_symbols - {FEW}) / m.n_words"),
+    "dup_line_share": ("m.n_dup_lines / m.n_lines", f"(m.n_dup_lines - {FEW}) / m.n_lines"),
+    "chars_per_word": ("m.word_chars / m.n_words", f"(m.word_chars - {FEW} * m.longest_word) / (m.n_words - {FEW})"),
+    "doubled_word_share": ("m.n_doubled_words / m.n_words", f"(m.n_doubled_words - {FEW}) / m.n_words"),
 }
 # The fence lies this many times the distance from the median to the ninth decile above the latter.
 SPREADS = 4
-# A group's quantiles are used from this many documents on; smaller groups follow their language.
-LEAST_ROWS = 100
+# A source with this many documents has half a say in its fence, its language the other half.
+EVEN_ROWS = 100
 # Groups up to this number are broadcast; a threshold row takes under 100 bytes.
 BROADCAST_GROUPS = 100_000
 
@@ -36,14 +41,16 @@ BROADCAST_GROUPS = 100_000
 def measure(text: bytes | None) -> tuple[int, ...]:
     """The measures of one UTF-8 text, in the order of ``MEASURES``; zeros for null.
 
-    Words are separated by ASCII white space. ``n_lines`` are lines with a
-    word, ``n_dup_lines`` those equal to an earlier one, ``n_repeat_words``
-    the words that lie in a five-word window found twice or more, and
-    ``n_doubled_words`` those equal to the word before them.
+    Words are separated by ASCII white space. ``longest_word`` is a number of
+    characters. ``n_lines`` are lines with a word, ``n_dup_lines`` those equal
+    to an earlier one, ``n_repeat_words`` the words that lie in a five-word
+    window found twice or more, and ``n_doubled_words`` those equal to the
+    word before them.
     """
     words = text.split() if text else []
     if not words:
-        return 0, 0, 0 if not text else sum(text.count(c) for c in SYMBOLS), 0, 0, 0, 0
+        return 0, 0, 0, sum(text.count(c) for c in SYMBOLS) if text else 0, 0, 0, 0, 0
+    spaced = b" ".join(words).decode()
     lines = [line for line in text.split(b"\n") if line.strip()]
     windows = list(zip(*(words[i:] for i in range(WINDOW))))
     repeated = 0
@@ -58,7 +65,8 @@ def measure(text: bytes | None) -> tuple[int, ...]:
         repeated = sum(inside)
     return (
         len(words),
-        len(b"".join(words).decode()),
+        len(spaced) - len(words) + 1,
+        max(map(len, spaced.split(" "))),
         sum(text.count(c) for c in SYMBOLS),
         len(lines),
         len(lines) - len(set(lines)),
@@ -77,11 +85,12 @@ def with_quality(
 
     A document fails the base rules with under 10 words or over 20 % of its
     words in repeated windows. The others meet thresholds that come from the
-    data: per language and source, quantile sketches of each measure give an
-    upper fence (the ninth decile plus four times its distance from the median). Sketches
-    of sources merge into those of their language, which bound the fence from
-    above, so a source full of junk cannot raise its own bar, and which stand
-    in for sources with few documents.
+    data alone: per language and source, quantile sketches of each measure
+    give an upper fence, the ninth decile plus four times its distance from
+    the median. Sketches of sources merge into those of their language, whose
+    fence bounds that of a source from above, so a source full of junk cannot
+    raise its own bar. The more documents a source has, the more its own fence
+    counts.
 
     Null texts have no words and fail. Null languages and sources are groups
     of their own. Rows are judged one by one, so repeated rows share a verdict;
@@ -109,29 +118,25 @@ def with_quality(
     sketches = passed.groupBy("g0", "g1").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(k).alias(k) for k in RULES])
     sketches = sketches.checkpoint()
     languages = sketches.groupBy(F.col("g0").alias("all0")).agg(*[F.kll_merge_agg_double(k).alias(f"{k}_all") for k in RULES])
+    own_say = F.col("n") / (F.col("n") + EVEN_ROWS)
     limits = sketches.join(languages, F.expr("g0 <=> all0")).select(
         F.col("g0").alias("t0"),
         F.col("g1").alias("t1"),
-        *[
-            F.when(F.col("n") >= LEAST_ROWS, F.least(_fence(k, slack), _fence(f"{k}_all", slack)))
-            .otherwise(_fence(f"{k}_all", slack))
-            .alias(f"max_{k}")
-            for k, (_, slack) in RULES.items()
-        ],
+        *[(_fence(f"{k}_all") - own_say * F.greatest(_fence(f"{k}_all") - _fence(k), F.lit(0.0))).alias(f"max_{k}") for k in RULES],
     )
     if sketches.count() <= BROADCAST_GROUPS:
         limits = F.broadcast(limits)
     within = F.lit(True)
-    for k, (value, _) in RULES.items():
-        within &= F.expr(value) <= F.col(f"max_{k}")
+    for k, (_, answered) in RULES.items():
+        within &= F.expr(answered) <= F.col(f"max_{k}")
     judged = measured.join(limits, F.expr("g.g0 <=> t0 and g.g1 <=> t1"), "left")
     verdict = F.struct("m.*", "base_failed", (~F.col("base_failed") & F.coalesce(within, F.lit(False))).alias("kept"))
     return judged.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != into], verdict.alias(into))
 
 
-def _fence(sketch: str, slack: float):
+def _fence(sketch: str) -> Column:
     middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.9))
-    return high + F.greatest(SPREADS * (high - middle), F.lit(slack))
+    return high + SPREADS * (high - middle)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -192,6 +193,36 @@ def test_quality_thresholds_follow_the_group(spark):
     assert rejected == {150, 151, 152}
 
 
+def test_quality_thresholds_differ_between_sources(spark):
+    # Made-up texts: one source writes with up to a sign in every fourth word, the other without any.
+    signs = [prose(i, 40).replace(" ", " #", i % 11) for i in range(300)]
+    plain = [prose(1000 + i, 40) for i in range(900)]
+    same = prose(5000, 40).replace(" ", " #", 8)
+    rows = [(i, t, "en", "notes") for i, t in enumerate([same, *signs])] + [(2000 + i, t, "en", "news") for i, t in enumerate([same, *plain])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    judged = quality.with_quality(docs).filter("not quality.base_failed and not quality.kept")
+    assert [r["doc_id"] for r in judged.collect()] == [2000]
+
+
+def test_quality_measures_match_a_plain_count():
+    for text in [*TEXTS, prose(3, 12) + "\n" + prose(3, 12) + "\n\n a a", "über über ## x|y\x0bz", "x y " * 250_000]:
+        words = re.split("[\x20\x09-\x0d]+", (text or "").strip("\x20\x09\x0a\x0b\x0c\x0d"))
+        words = [w for w in words if w]
+        lines = [line for line in (text or "").split("\n") if line.strip("\x20\x09\x0a\x0b\x0c\x0d")]
+        windows = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+        repeated = {i + j for i in range(len(words) - 4) if windows[tuple(words[i : i + 5])] > 1 for j in range(5)}
+        assert quality.measure(None if text is None else text.encode()) == (
+            len(words),
+            sum(map(len, words)),
+            max(map(len, words), default=0),
+            len(re.findall(r"[#*$%&|<>]", text or "")),
+            len(lines),
+            sum(line in lines[:i] for i, line in enumerate(lines)),
+            len(repeated),
+            sum(a == b for a, b in zip(words, words[1:])),
+        )
+
+
 def test_token_probabilities(docs):
     rows = language_model.score_texts(docs.withColumn("training", F.expr("doc_id <> 5 and doc_id is not null")), "training").collect()
     by_id = {r["doc_id"]: r for r in rows}
