@@ -9,11 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm.texts import read_documents, small_batches
+from corvid.llm.texts import BROADCAST_VALUES, read_documents, small_batches
 from corvid.operators.components import connected_components
 from corvid.session import shared_dir
 
 BITS = 64
+ALL_BITS = 2**BITS - 1
+# A bucket with more distinct fingerprints is split by further bits.
+BUCKET_ROWS = 10_000
 
 
 def fingerprint(text: bytes | None, shingle_words: int) -> int:
@@ -55,6 +58,16 @@ def covering_masks(radius: int) -> list[int]:
     ]
 
 
+def finer_masks(mask: int, radius: int) -> list[int]:
+    """Masks that keep more bits, of which one at least still hides all differences that ``mask`` hides.
+
+    The hidden bits are dealt into ``radius + 1`` pieces, and each new mask
+    keeps one piece more: ``radius`` differing bits leave a piece untouched.
+    """
+    hidden = [bit for bit in range(BITS) if not mask >> bit & 1]
+    return [mask | sum(1 << bit for bit in hidden[i :: radius + 1]) for i in range(radius + 1)]
+
+
 def _signed(value: int) -> int:
     return value - 2**64 if value >= 2**63 else value
 
@@ -73,6 +86,61 @@ def spanning_links(prints: np.ndarray, radius: int) -> Iterator[tuple[int, int]]
             open_ = open_[~near]
 
 
+def fingerprint_links(prints: DataFrame, radius: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Pairs (a, b) of ids that connect whatever fingerprints within ``radius`` bits connect.
+
+    ``prints`` has distinct fingerprints ``print`` with an id ``first_id``. Each
+    goes to one bucket per covering mask, so every pair within the radius meets
+    in some bucket. Buckets of more than ``bucket_rows`` fingerprints (32 at
+    least) are split by finer masks until none is left; each split keeps all
+    pairs together somewhere. A bucket gives the links that connect it rather
+    than all its pairs.
+    """
+    spark = prints.sparkSession
+    masks = F.array(*[F.lit(_signed(m)) for m in covering_masks(radius)])
+    keyed = lambda rows: rows.withColumn("key", F.col("print").bitwiseAND(F.col("bits")))
+    buckets = keyed(prints.select("print", "first_id", F.explode(masks).alias("bits")))
+    while True:
+        full = buckets.groupBy("bits", "key").agg(F.count("*").alias("n")).filter(F.col("n") > max(bucket_rows, 32)).checkpoint()
+        # As many as there are masks at most.
+        found = [r["bits"] for r in full.select("bits").distinct().collect()]
+        if not found:
+            break
+        finer = spark.createDataFrame([(m, [_signed(f) for f in finer_masks(m & ALL_BITS, radius)]) for m in found], "bits long, finer array<long>")
+        split = full.join(F.broadcast(finer), "bits").select("bits", "key", "finer")
+        split = F.broadcast(split) if full.count() <= BROADCAST_VALUES else split
+        masks = F.coalesce("finer", F.array("bits"))
+        buckets = keyed(buckets.join(split, ["bits", "key"], "left").select("print", "first_id", F.explode(masks).alias("bits"))).checkpoint()
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Parts of the last run, which may go on in the next batch.
+        kept: list[np.ndarray] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            if kept and (rows[:2, -1] == kept[0][:2, 0]).all():
+                kept.append(rows)
+                continue
+            rows = np.concatenate([*kept, rows], axis=1)
+            starts = np.flatnonzero(np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)))
+            kept = [rows[:, starts[-1] :]]
+            yield bucket_links(rows, starts)
+        if kept:
+            yield bucket_links(np.concatenate(kept, axis=1), np.array([0, sum(k.shape[1] for k in kept)]))
+
+    def bucket_links(rows: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+        pairs: list[tuple[int, int]] = []
+        for at in np.flatnonzero(np.diff(starts) > 1):
+            run = rows[2:, starts[at] : starts[at + 1]]
+            pairs += [(run[1, i], run[1, j]) for i, j in spanning_links(run[0].view(np.uint64), radius)]
+        a, b = zip(*pairs) if pairs else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    runs = buckets.select("bits", "key", "print", "first_id").repartition("bits", "key").sortWithinPartitions("bits", "key")
+    return runs.mapInArrow(links, "a long, b long")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 4, radius: int = 4, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -80,13 +148,8 @@ def near_duplicate_groups(
 
     Documents whose fingerprints differ in at most ``radius`` bits are linked,
     and ``component_id`` is the smallest id reachable over links, the
-    document's own included.
-
-    Equal fingerprints collapse to their smallest id first. Each remaining
-    fingerprint goes to one bucket per covering mask, so every pair within the
-    radius meets in some bucket, and a bucket gives the links that connect it
-    rather than all its pairs. Buckets are read as sorted runs; no group is
-    collected or capped.
+    document's own included. Equal fingerprints collapse to their smallest id
+    before they are compared, and no group is capped.
 
     Null texts and texts without words have fingerprint zero and are linked
     like any other. Rows with a null id keep their fingerprint and get the
@@ -103,36 +166,7 @@ def near_duplicate_groups(
 
     printed = docs.select(F.col(id_column).alias("id"), prints(text_column).alias("print")).checkpoint()
     distinct = printed.groupBy("print").agg(F.min("id").alias("first_id"))
-    masks = F.array(*[F.lit(_signed(m)) for m in covering_masks(radius)])
-    buckets = (
-        distinct.filter("first_id is not null")
-        .select("print", "first_id", F.posexplode(masks).alias("mask", "bits"))
-        .select("mask", F.col("print").bitwiseAND(F.col("bits")).alias("key"), "print", "first_id")
-        .repartition("mask", "key")
-        .sortWithinPartitions("mask", "key")
-    )
-
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = None
-        for batch in batches:
-            rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
-            rows = rows if kept is None else np.concatenate([kept, rows], axis=1)
-            # The last run may go on in the next batch.
-            starts = np.flatnonzero(np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)))
-            kept = rows[:, starts[-1] :]
-            yield bucket_links(rows, starts)
-        if kept is not None:
-            yield bucket_links(kept, np.array([0, kept.shape[1]]))
-
-    def bucket_links(rows: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-        pairs: list[tuple[int, int]] = []
-        for at in np.flatnonzero(np.diff(starts) > 1):
-            run = rows[2:, starts[at] : starts[at + 1]]
-            pairs += [(run[1, i], run[1, j]) for i, j in spanning_links(run[0].view(np.uint64), radius)]
-        a, b = zip(*pairs) if pairs else ((), ())
-        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-    components = connected_components(buckets.mapInArrow(links, "a long, b long"), "a", "b")
+    components = connected_components(fingerprint_links(distinct.filter("first_id is not null"), radius), "a", "b")
     grouped = distinct.join(components, distinct["first_id"] == components["node"], "left").select(
         F.col("print").alias("group_print"), F.coalesce("component", "first_id").alias("component_id")
     )

@@ -83,6 +83,30 @@ def test_groups_chain_over_close_fingerprints(docs):
     assert lowest[6] == 5 and lowest[1] == 0
 
 
+def test_a_full_bucket_is_split_without_losing_links(spark):
+    # Fingerprints that all meet in one bucket: they differ only in bits that the first mask hides.
+    mask, rng = simhash.covering_masks(2)[0], np.random.default_rng(5)
+    free = [bit for bit in range(64) if not mask >> bit & 1][:20]
+    picks = rng.integers(0, 2, (1500, len(free)))
+    prints = np.unique((picks.astype(np.uint64) << np.array(free, np.uint64)).sum(axis=1, dtype=np.uint64))
+    near = np.bitwise_count(prints[:, None] ^ prints) <= 2
+    lowest = np.arange(len(prints))
+    while (lower := np.where(near, lowest, len(prints)).min(axis=1)).tolist() != lowest.tolist():
+        lowest = lower
+    rows = spark.createDataFrame([(p, i) for i, p in enumerate(prints.view(np.int64).tolist())], "print long, first_id long")
+    for bucket_rows in (100, 10_000):
+        label = {i: i for i in range(len(prints))}
+        links = [(r["a"], r["b"]) for r in simhash.fingerprint_links(rows, 2, bucket_rows).collect()]
+        assert all(near[a, b] for a, b in links)
+        for _ in label:
+            before = dict(label)
+            for a, b in links:
+                label[a] = label[b] = min(label[a], label[b])
+            if label == before:
+                break
+        assert list(label.values()) == lowest.tolist()
+
+
 def test_shards_are_contiguous_and_even(docs):
     rows = sharding.byte_balanced_shards(docs, 3).orderBy(F.col("doc_id").asc_nulls_first()).collect()
     assert len(rows) == len(TEXTS) + 1
