@@ -197,23 +197,26 @@ def top_ranked(ranks: DataFrame, k: int) -> DataFrame:
 # ---------------------------------------------------------------- unrounded fixed point
 
 
-def fixed_point_step(weighted: DataFrame, ranks: DataFrame) -> DataFrame:
-    """One unrounded step on a materialized vector (node, rank, delta).
+def settle_step(weighted: DataFrame, state: DataFrame, quiet: float) -> DataFrame:
+    """Let every node whose pending change exceeds ``quiet`` take it up and pass it on.
 
-    Returns (node, rank, delta, prev_delta): the new rank, its change, and
-    the change of the step before. The vector is joined to the edges by
-    source (the planner broadcasts it while it is small) and contributes
-    each node's own row, so nodes without in-links stay in the vector.
+    ``state`` holds (node, rank, pending). A node adds its pending change to
+    its rank and sends the damped change over its links; all others keep
+    theirs and send nothing, so only links of moving nodes are shuffled. Returns
+    (node, rank, pending, links), the last being the links that reached a node.
     """
-    shares = weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src").select(
-        F.col("dst").alias("node"),
-        (F.col("rank") / F.col("out_degree")).alias("share"),
-        F.lit(None).cast("double").alias("old"),
-        F.lit(None).cast("double").alias("old_delta"),
+    moves = F.col("pending") > F.lit(quiet)
+    received = (
+        state.filter(moves)
+        .select(F.col("node").alias("src"), "pending")
+        .join(weighted, "src")
+        .groupBy("dst")
+        .agg(F.sum(F.lit(DAMPING) * F.col("pending") / F.col("out_degree")).alias("received"), F.count("*").alias("links"))
     )
-    own = ranks.select("node", F.lit(0.0).alias("share"), F.col("rank").alias("old"), F.col("delta").alias("old_delta"))
-    summed = shares.unionByName(own).groupBy("node").agg(
-        F.sum("share").alias("s"), F.max("old").alias("old"), F.max("old_delta").alias("prev_delta")
+    taken = F.when(moves, F.col("pending")).otherwise(0.0)
+    return state.select("node", "rank", "pending").join(received, F.col("node") == F.col("dst"), "left").select(
+        "node",
+        (F.col("rank") + taken).alias("rank"),
+        (F.col("pending") - taken + F.coalesce("received", F.lit(0.0))).alias("pending"),
+        F.coalesce("links", F.lit(0)).alias("links"),
     )
-    new = F.lit(BASE) + F.lit(DAMPING) * F.col("s")
-    return summed.select("node", new.alias("rank"), (new - F.col("old")).alias("delta"), "prev_delta")

@@ -18,7 +18,6 @@ from corvid.operators import graph as G
 from corvid.sources import fs
 
 STEP_PREFIX = "step="
-NOISE = 1e-12  # relative change treated as floating-point noise
 
 
 def _step_name(i: int) -> str:
@@ -96,7 +95,7 @@ def _settled(vector: DataFrame, tol: float | None) -> bool:
 class FixedPoint:
     ranks: DataFrame  # node, rank, bound
     iterations: int
-    max_relative_bound: float
+    links_followed: int
 
 
 def pagerank_fixed_point(
@@ -105,54 +104,31 @@ def pagerank_fixed_point(
     rel_tol: float = 8e-7,
     max_iter: int = 1000,
 ) -> FixedPoint:
-    """Unrounded PageRank r = 0.15 + 0.85 * M r, with a per-node error bound.
-
-    Iterates from r = 0.15, which rises monotonically to the fixed point.
-    With d_k the per-node change of step k, if d_k <= q * d_(k-1) for every
-    node and some q < 1, the fixed point lies within q / (1 - q) * d_k of
-    the current vector at every node. The output is the midpoint of that
-    interval, and ``bound`` is its half-width. A second bound,
-    (0.85 / 0.15) * sum(d_k), holds at every node whatever q is; the loop
-    stops when either keeps ``bound / rank`` at most ``rel_tol``.
+    """Unrounded PageRank r = 0.15 + 0.85 * M r, each rank within ``rel_tol`` of its size.
+
+    Every node starts at 0 with a pending change of 0.15. In each step, nodes
+    pass on what is pending and fall silent once that is at most ``e`` * 0.15.
+    What is then still missing from the ranks is what pending changes of that
+    size would add up to, and a pending 0.15 at every node adds up to the ranks
+    themselves. So no rank lacks more than the share ``e`` of its final value.
+    The output is the midpoint of that interval, and ``bound`` its half-width.
     """
+    share = 2 * rel_tol / (1 + rel_tol)
+    quiet = share * G.BASE
     weighted = G.weighted_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     nodes = G.initial_ranks(edges).select("node")
-    # Each step's vector is checkpointed: the next step reads it twice (join
-    # and own rows), so an unmaterialized chain would double its plan per step.
-    current = nodes.select("node", F.lit(G.BASE).alias("rank"), F.lit(None).cast("double").alias("delta")).checkpoint()
-    best = None
+    state = nodes.select("node", F.lit(0.0).alias("rank"), F.lit(G.BASE).alias("pending")).checkpoint()
+    links = 0
     for i in range(1, max_iter + 1):
-        stepped = G.fixed_point_step(weighted, current).checkpoint()
-        stats = stepped.agg(
-            F.max(
-                # Changes below float resolution are noise, not progress.
-                F.when(
-                    F.col("prev_delta") > F.col("rank") * F.lit(NOISE),
-                    F.abs(F.col("delta")) / F.col("prev_delta"),
-                )
-            ).alias("q"),
-            F.sum(F.abs("delta")).alias("l1"),
-            F.max(F.abs(F.col("delta")) / F.col("rank")).alias("rel"),
-        ).first()
-        current = stepped.select("node", "rank", "delta")
-        q, l1, rel = stats["q"], stats["l1"] or 0.0, stats["rel"] or 0.0
-        l1_bound = (G.DAMPING / G.BASE) * l1
-        if l1_bound / G.BASE <= rel_tol * 2:
-            best = ("l1", l1_bound)
-        elif i > 1 and q is not None and q < 1.0 and (q / (1.0 - q)) * rel <= rel_tol * 2:
-            best = ("ratio", q / (1.0 - q))
-        if best is not None:
+        # The next step reads the state twice, so it is materialized.
+        state = G.settle_step(weighted, state, quiet).checkpoint()
+        totals = state.agg(F.max("pending").alias("largest"), F.sum("links").alias("links")).first()
+        links += totals["links"] or 0
+        if (totals["largest"] or 0.0) <= quiet:
             break
-    if best is None:
-        raise RuntimeError(f"PageRank did not reach relative error {rel_tol} in {max_iter} iterations")
-    kind, value = best
-    if kind == "l1":
-        half = F.lit(value / 2.0)
-        out = current.select("node", (F.col("rank") + half).alias("rank"), half.alias("bound"))
-        max_rel = value / 2.0 / G.BASE
     else:
-        half = F.abs(F.col("delta")) * F.lit(value / 2.0)
-        out = current.select("node", (F.col("rank") + half).alias("rank"), half.alias("bound"))
-        max_rel = value * rel / 2.0
+        raise RuntimeError(f"PageRank did not reach relative error {rel_tol} in {max_iter} iterations")
     weighted.unpersist()
-    return FixedPoint(out, i, max_rel)
+    highest = F.col("rank") / F.lit(1 - share)
+    ranks = state.select("node", ((F.col("rank") + highest) / 2).alias("rank"), ((highest - F.col("rank")) / 2).alias("bound"))
+    return FixedPoint(ranks, i, links)

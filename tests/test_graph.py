@@ -115,6 +115,18 @@ def test_fixed_point_matches_linear_solve(spark):
         assert got[node] >= 0.15
 
 
+def test_settled_nodes_send_nothing(spark):
+    # A ring that keeps its mass for long, and a chain of pages that settle at once.
+    pairs = [("r1", "r2"), ("r2", "r1")] + [(f"c{i}", f"c{i + 1}") for i in range(300) if i % 3]
+    lines = spark.createDataFrame([(i, f"{s}\t{d}") for i, (s, d) in enumerate(pairs)], "line_no bigint, line string")
+    result = PR.pagerank_fixed_point(spark, G.parse_edges(lines))
+    assert result.links_followed < 3 * len(pairs) < result.iterations * len(pairs)
+    rows = result.ranks.collect()
+    expected = _brute_force_fixed_point(pairs)
+    assert len(rows) == len(expected)
+    assert all(abs(r["rank"] - expected[r["node"]]) <= r["bound"] * 1.001 <= 1e-6 * r["rank"] for r in rows)
+
+
 def test_degrees_and_contributions(spark, edges):
     deg = {r.node: (r.out_degree, r.in_degree, r.link_lines_out) for r in G.node_degrees(edges).collect()}
     assert deg == {"A": (2, 1, 3), "B": (1, 1, 1), "C": (2, 2, 2), "D": (0, 1, 0)}
