@@ -38,6 +38,7 @@ COUNTERS = (
     "goals",
 )
 KEYS = ("match_id", "player_id", "team_id")
+EVENTS_PER_TASK = 250_000  # a task holds its distinct events in memory, about 200 MB of them
 
 
 def _flag(condition: Column) -> Column:
@@ -85,9 +86,11 @@ def event_counters(events: DataFrame) -> DataFrame:
     """(id, match_id, player_id, team_id, 16 counters) per distinct event id.
 
     Copies of an event share its match, so one shuffle by match brings them
-    together, and totals per match need no other.
+    together, and totals per match need no other. The number of tasks grows
+    with the number of events, so that the memory of one does not.
     """
-    return counted_events(events).repartition("match_id").dropDuplicates(["match_id", "id"])
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, -(-events.count() // EVENTS_PER_TASK))
+    return counted_events(events).repartition(tasks, "match_id").dropDuplicates(["match_id", "id"])
 
 
 def player_match_totals(counters: DataFrame) -> DataFrame:

@@ -170,3 +170,14 @@ def test_totals_do_not_depend_on_partitioning(spark, sf0001, parts):
     a = E.player_match_totals(E.event_counters(events)).orderBy(*E.KEYS).collect()
     b = E.player_match_totals(E.event_counters(events.orderBy(F.rand(3)))).orderBy(*E.KEYS).collect()
     assert a == b
+
+
+def test_more_events_mean_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(E, "EVENTS_PER_TASK", 50, raising=False)
+    one = F.lit(1).cast("int")
+    events = spark.range(4000).select(
+        "id", (F.col("id") % 800).alias("match_id"), F.lit(1).alias("team_id"), F.lit(1).alias("player_id"),
+        one.alias("event_code"), one.alias("sub_event_code"), F.array(F.struct(one.alias("id"))).alias("tags"),
+    )
+    held = E.event_counters(events).groupBy(F.spark_partition_id()).count()
+    assert held.agg(F.sum("count"), F.max("count") < 150).first() == (4000, True)
