@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ SAMPLE_DOCS = 1_000
 KEPT_TERMS = 200_000
 LONGEST = 5
 REMEMBERED_WORDS = 300_000
+# Unknown words are scored so many parts of text at a time, which bounds the n-grams held at once.
+PARTS_AT_ONCE = 20_000
 
 letters_of = regex.compile(r"\p{L}+").findall
 
@@ -33,7 +36,11 @@ def terms(word: str) -> Iterator[tuple[int, str]]:
 
 
 def fit(labelled: DataFrame, text_column: str, label_column: str) -> dict:
-    """Log frequencies of words and n-grams by label: ``labels`` and ``scores``, a dict of vectors for each length."""
+    """Log frequencies of words and n-grams by label.
+
+    ``labels``, ``terms``, which has a dict from term to row number for each
+    length, and ``scores``, the matrix of those rows with a column per label.
+    """
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, Counter[str]] = defaultdict(Counter)
@@ -55,35 +62,65 @@ def fit(labelled: DataFrame, text_column: str, label_column: str) -> dict:
     groups = summed.groupBy("label", "length").agg(F.sum("n").alias("total"), F.count("*").alias("types"))
     kept = summed.join(F.broadcast(groups), ["label", "length"]).filter(f"n > 1 and n * {KEPT_TERMS} >= total").collect()
     labels = sorted({row["label"] for row in kept})
-    scores: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST + 1)]
+    column = {label: i for i, label in enumerate(labels)}
     unseen = np.full((LONGEST + 1, len(labels)), -20.0)
+    numbers: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
+    lengths: list[int] = []
     for row in kept:
-        unseen[row["length"], labels.index(row["label"])] = np.log(0.5 / (row["total"] + row["types"]))
+        unseen[row["length"], column[row["label"]]] = np.log(0.5 / (row["total"] + row["types"]))
+        if row["term"] not in numbers[row["length"]]:
+            numbers[row["length"]][row["term"]] = len(lengths)
+            lengths.append(row["length"])
+    scores = unseen[np.array(lengths, np.int64)]
     for row in kept:
-        vector = scores[row["length"]].setdefault(row["term"], unseen[row["length"]].copy())
-        vector[labels.index(row["label"])] = np.log((row["n"] + 0.5) / (row["total"] + row["types"]))
-    return {"labels": labels, "scores": scores}
+        scores[numbers[row["length"]][row["term"]], column[row["label"]]] = np.log((row["n"] + 0.5) / (row["total"] + row["types"]))
+    return {"labels": labels, "terms": numbers, "scores": scores}
 
 
-def word_scorer(model: dict) -> Callable[[str], np.ndarray]:
-    """A function from a lower-case word to its score for each label.
+def known_terms(model: dict) -> Callable[[str], Collection[int]]:
+    """A function from a lower-case word to the rows of the model that score it by their mean.
 
-    A known word scores its log frequencies. For others the longest n-grams of
-    which the model knows any give the mean of theirs.
+    A known word has its own row. Others have those of their longest n-grams
+    of which the model knows any.
     """
-    known = model["scores"]
-    nothing = np.zeros(len(model["labels"]))
+    words, *grams = model["terms"]
+    longest_first = [(length, grams[length - 1].get) for length in range(LONGEST, 0, -1)]
 
-    def score(word: str) -> np.ndarray:
-        if word in known[0]:
-            return known[0][word]
+    def rows(word: str) -> Collection[int]:
+        if word in words:
+            return (words[word],)
         marked = f"_{word}_"
-        for length in range(LONGEST, 0, -1):
-            grams = {marked[at : at + length] for at in range(len(marked) - length + 1)}
-            found = [known[length][g] for g in sorted(grams) if g in known[length]]
+        for length, row_of in longest_first:
+            found = {row_of(marked[at : at + length]) for at in range(len(marked) - length + 1)}
+            found.discard(None)
             if found:
-                return np.mean(found, axis=0)
-        return nothing
+                return found
+        return ()
+
+    return rows
+
+
+def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Column sums of consecutive groups of rows; a group may be empty."""
+    total = np.zeros((len(sizes), values.shape[1]))
+    filled = sizes > 0
+    if filled.any():
+        total[filled] = np.add.reduceat(values, (np.cumsum(sizes) - sizes)[filled])
+    return total
+
+
+def part_scorer(model: dict) -> Callable[[list[str]], np.ndarray]:
+    """A function from parts of text to a row each: the summed scores of its words for each label, and their number."""
+    rows_of = known_terms(model)
+
+    def score(parts: list[str]) -> np.ndarray:
+        words = [letters_of(part.lower()) for part in parts]
+        n_words = np.fromiter(map(len, words), np.int64, len(words))
+        rows = [rows_of(word) for own in words for word in own]
+        n_rows = np.fromiter(map(len, rows), np.int64, len(rows))
+        found = np.fromiter(chain.from_iterable(rows), np.int64, n_rows.sum())
+        means = sums(model["scores"][found], n_rows) / np.maximum(n_rows, 1)[:, None]
+        return np.column_stack([sums(means, n_words), n_words])
 
     return score
 
@@ -97,24 +134,23 @@ def with_language(docs: DataFrame, model: dict, text_column: str = "text", into:
     already named ``into`` is replaced.
     """
     small_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast({"model": model, "rows": {}, "scores": []})
+    shared = docs.sparkSession.sparkContext.broadcast({"model": model, "rows": {}, "table": np.zeros((0, len(model["labels"]) + 1))})
 
     @F.arrow_udf("label string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         state = shared.value
-        labels, rows, scores = state["model"]["labels"], state["rows"], state["scores"]
-        score = word_scorer(state["model"])
+        labels, rows = state["model"]["labels"], state["rows"]
+        score = part_scorer(state["model"])
         for texts in batches:
             # Parts between white space are remembered with their punctuation, as they repeat as such.
             split = [t.split() if t else [] for t in texts.to_pylist()]
             if len(rows) > REMEMBERED_WORDS:
                 rows.clear()
-                scores.clear()
-            for part in set().union(*split).difference(rows):
-                rows[part] = len(scores)
-                words = letters_of(part.lower())
-                scores.append(np.append(sum(map(score, words), np.zeros(len(labels))), len(words)))
-            table = np.array(scores).reshape(-1, len(labels) + 1)
+                state["table"] = state["table"][:0]
+            new = list(set().union(*split).difference(rows))
+            rows.update(zip(new, count(len(rows))))
+            pieces = (new[at : at + PARTS_AT_ONCE] for at in range(0, len(new), PARTS_AT_ONCE))
+            table = state["table"] = np.concatenate([state["table"], *map(score, pieces)])
             found, sure = [], []
             for parts in split:
                 total = table[np.fromiter(map(rows.__getitem__, parts), np.int64, len(parts))].sum(axis=0)

@@ -201,6 +201,14 @@ def test_languages(spark):
     assert {r["doc_id"]: r["language"]["label"] for r in found} == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und"}
 
 
+def test_parts_of_text_are_scored_together():
+    terms = [{"ab": 0}, {}, {"_x": 1, "xy": 2}, {}, {}, {}]
+    model = {"labels": ["de", "en"], "terms": terms, "scores": np.array([[-1.0, -2.0], [-3.0, -5.0], [-5.0, -9.0]])}
+    scored = language.part_scorer(model)(["12", "Ab,xy", "q", "ab"])
+    assert scored.tolist() == [[0, 0, 0], [-5, -9, 2], [0, 0, 1], [-1, -2, 1]]
+    assert language.part_scorer(model)([]).shape == (0, 3)
+
+
 def test_quality_thresholds_catch_symbols(spark):
     texts = [prose(i, 40) for i in range(150)] + [prose(999, 40).replace(" ", "### "), None, "short"]
     docs = spark.createDataFrame([(i, t, "en", None) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
