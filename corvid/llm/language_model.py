@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +29,8 @@ BLOCKS = 64
 SHARE_BYTES = 64 << 20
 # Texts are gathered until they hold this many bytes.
 STEP_BYTES = 1 << 15
+# So many symbols are worked on at once, so that what is derived from them stays in a core's own cache.
+PIECE = 2048
 # Workers know the counts of tokens with this share of all tokens, as many as its inverse at most.
 COMMON_SHARE = 2e-6
 REMEMBERED_WORDS = 500_000
@@ -41,7 +43,8 @@ GATES = 2 * LEVELS * LEVELS
 KNOTS = 33
 # What a step leaves of the curvature that earlier steps gathered.
 MEMORY = 0.95
-END_OF_WORD, END_OF_TEXT = b" ", b"\n"
+# An empty token ends each text; an end mark follows every word that is spelled out.
+END_OF_WORD, END_OF_TEXT = b" ", b""
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Counts are stored as one of 256 steps, exact up to 63.
 COUNT_STEPS = np.concatenate([np.arange(64), np.geomspace(64, 2**40, 192)])
@@ -71,12 +74,47 @@ def binary_code(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.bincount(symbols, minlength=n), nodes[order], bits[order].astype(np.uint8)
 
 
+@dataclass
+class Tokens:
+    """The tokens of a batch of texts: the distinct ones, and which of them follow each other in each text."""
+
+    distinct: pa.BinaryArray
+    numbers: np.ndarray
+    sizes: np.ndarray
+    text_bytes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Tokens:
+        """Words, then the end of each text; ASCII upper case is folded."""
+        plain = pc.fill_null(pc.cast(texts, options=pc.CastOptions(pa.string(), allow_invalid_utf8=True)), "")
+        # White space after the last word parts it from an empty token.
+        ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(plain, "", " "))
+        lists = pc.ascii_split_whitespace(pc.ascii_lower(ended))
+        found = lists.flatten().dictionary_encode()
+        return cls(found.dictionary.cast(pa.binary()), found.indices.to_numpy(), lists.value_lengths().to_numpy(), pc.binary_length(plain).to_numpy())
+
+    def groups(self) -> Iterator[slice]:
+        """Neighbouring texts of about ``STEP_BYTES`` together; a longer text stands alone."""
+        first = size = 0
+        for at, n_bytes in enumerate(self.text_bytes.tolist(), 1):
+            size += n_bytes
+            if size >= STEP_BYTES or at == len(self.sizes):
+                yield slice(first, at)
+                first, size = at, 0
+
+    def spelled(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The letters of some of the distinct tokens in a row, an end mark after each, and where each begins and the last one ends."""
+        marked = pc.binary_join_element_wise(self.distinct, b"", END_OF_WORD).take(pa.array(numbers))
+        ends = np.append(0, np.cumsum(pc.binary_length(marked).to_numpy(), dtype=np.int64))
+        return np.frombuffer(b"".join(marked.to_numpy(zero_copy_only=False)), np.uint8), ends
+
+
 @dataclass
 class Code:
     """Tokens as symbols, and each symbol as a path of binary decisions.
 
     The common tokens come first, then the escape before a word that is
-    spelled out, then the 256 bytes to spell it.
+    spelled out, then the 256 bytes to spell it. The end of a text is common.
     """
 
     symbols: dict[bytes, int]
@@ -88,7 +126,8 @@ class Code:
     @classmethod
     def of(cls, counts: dict[bytes, int], others: int) -> Code:
         """A code for tokens that occur so often, next to so many ``others``, which are taken to have letters as the common ones do."""
-        letters = np.bincount(np.frombuffer(b"".join(counts), np.uint8), minlength=256) + 0.1
+        # An end mark for each word, and one line end.
+        letters = np.bincount(np.frombuffer(b"\n" + END_OF_WORD.join(counts), np.uint8), minlength=256) + 0.1
         words = binary_code(np.array([*counts.values(), others + 1], float))
         spelling = binary_code(letters)
         lengths = np.concatenate([words[0], spelling[0]])
@@ -101,33 +140,40 @@ class Code:
             np.concatenate([words[2], spelling[2]]),
         )
 
-    def read(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The symbols of tokenized texts, each predictor's context for each, and the text that each belongs to.
+    def words(self, tokens: Tokens) -> np.ndarray:
+        """The symbol of each token, the escape for those that are spelled out."""
+        distinct = tokens.distinct.to_numpy(zero_copy_only=False).tolist()
+        return np.fromiter(map(self.symbols.get, distinct, repeat(len(self.symbols))), np.int64, len(distinct))[tokens.numbers]
+
+    def read(self, tokens: Tokens, words: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """Of each group of texts: which they are, their symbols, each predictor's context for each, and the text that each belongs to.
 
         Spelled-out letters come after the symbols of all words.
         """
-        tokens = [t for text in texts for t in text]
         escape = len(self.symbols)
-        words = np.fromiter(map(self.symbols.get, tokens, repeat(escape)), np.int64, len(tokens))
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        owner = np.repeat(np.arange(len(texts)), sizes)
-        unknown = words == escape
-        spelled = list(compress(tokens, unknown.tolist()))
-        letters = np.frombuffer(b"".join(spelled), np.uint8).astype(np.int64) + escape + 1
-        letter_sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
-        hashes = [contexts(words, sizes, WORD_ORDERS), contexts(letters, letter_sizes, LETTER_ORDERS)]
-        return np.concatenate([words, letters]), np.concatenate(hashes, axis=1), np.concatenate([owner, np.repeat(owner[unknown], letter_sizes)])
+        unknown = np.flatnonzero(words == escape)
+        letters, begins = tokens.spelled(tokens.numbers[unknown])
+        ends = np.append(0, np.cumsum(tokens.sizes, dtype=np.int64))
+        for group in tokens.groups():
+            start, stop = ends[group.start], ends[group.stop]
+            first, last = np.searchsorted(unknown, (start, stop))
+            own, sizes, letter_sizes = words[start:stop], tokens.sizes[group], np.diff(begins[first : last + 1])
+            spelled = letters[begins[first] : begins[last]].astype(np.int64) + escape + 1
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            hashes = [contexts(own, sizes, WORD_ORDERS), contexts(spelled, letter_sizes, LETTER_ORDERS)]
+            owners = np.concatenate([owner, np.repeat(owner[unknown[first:last] - start], letter_sizes)])
+            yield group, np.concatenate([own, spelled]), np.concatenate(hashes, axis=1), owners
 
     def decisions(self, symbols: np.ndarray, hashes: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every bit of every symbol: the symbol's place, each predictor's slot, and the bit."""
+        """Every bit of every symbol: how many each symbol has, each predictor's slot for each bit, and the bit."""
         lengths = self.lengths[symbols]
-        place = np.repeat(np.arange(len(symbols)), lengths)
-        step = np.arange(len(place)) + np.repeat(self.starts[symbols] - np.cumsum(lengths) + lengths, lengths)
-        nodes = self.nodes[step]
-        slots = np.empty((N_PREDICTORS, len(place)), np.int64)
-        for predictor, own in enumerate(hashes):
-            slots[predictor] = (((own[place] ^ nodes) * MULTIPLIER) >> np.uint64(64 - slot_bits)).view(np.int64)
-        return place, slots, self.bits[step]
+        step = np.repeat(self.starts[symbols] - np.cumsum(lengths) + lengths, lengths)
+        step += np.arange(len(step))
+        slots = np.repeat(hashes, lengths, axis=1)
+        slots ^= self.nodes[step]
+        slots *= MULTIPLIER
+        slots >>= np.uint64(64 - slot_bits)
+        return lengths, slots.view(np.int64), self.bits[step]
 
 
 def contexts(symbols: np.ndarray, sizes: np.ndarray, orders: tuple[int, ...]) -> np.ndarray:
@@ -153,13 +199,12 @@ def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 def level(seen: np.ndarray) -> np.ndarray:
     """0 for a new context, 1 from one count on, then one more for each fourfold count; read off the exponent of a 32-bit float."""
-    exponent = ((seen + np.float32(1)).astype(np.float32).view(np.int32) >> 23) - 127
-    return np.minimum((exponent + 1) >> 1, LEVELS - 1)
+    return np.minimum(((seen + np.float32(1)).view(np.int32) >> 24) - 63, LEVELS - 1).astype(np.uint8)
 
 
 def gates(second: np.ndarray, last: np.ndarray, spelled: np.ndarray) -> np.ndarray:
     """Which weights a bit takes, by the levels of the last two predictors and whether it spells a word."""
-    return (spelled * LEVELS + second) * LEVELS + last
+    return (spelled * np.uint8(LEVELS * LEVELS) + second * np.uint8(LEVELS) + last).astype(np.int64)
 
 
 def squash(x: np.ndarray) -> np.ndarray:
@@ -168,9 +213,15 @@ def squash(x: np.ndarray) -> np.ndarray:
 
 def mix(weights: np.ndarray, inputs: list[np.ndarray], gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The weighted sum of the predictors' log odds, and its cell in the table that refines it."""
-    mixed = sum(own[gate] * x for own, x in zip(weights, inputs))
-    knot = np.clip(np.rint((mixed + 12) * ((KNOTS - 1) / 24)), 0, KNOTS - 1).astype(np.int64)
-    return mixed, gate * KNOTS + knot
+    mixed = weights[0][gate] * inputs[0]
+    for own, x in zip(weights[1:], inputs[1:]):
+        mixed += own[gate] * x
+    # The nearest knot, since a whole number drops its fraction.
+    knot = mixed * np.float32((KNOTS - 1) / 24)
+    knot += np.float32(KNOTS / 2)
+    cell = np.clip(knot, 0, KNOTS - 0.5, out=knot).astype(np.int64)
+    cell += gate * KNOTS
+    return mixed, cell
 
 
 class Learner:
@@ -189,26 +240,37 @@ class Learner:
         self.bits = np.zeros(GATES)
         self.cells = np.zeros((2, GATES * KNOTS))
 
-    def learn(self, texts: list[list[bytes]]) -> None:
-        symbols, hashes, _ = self.code.read(texts)
-        place, slots, ones = self.code.decisions(symbols, hashes, self.slot_bits)
-        counts = [table[at] for table, at in zip(self.tables, slots)]
-        # The lower half of a slot comes first in memory.
-        pairs = [c.view("<u4").reshape(-1, 2).T.astype(np.float32) for c in counts]
-        inputs = [log_odds(*pair) for pair in pairs]
-        gate = gates(level(sum(pairs[-2])), level(sum(pairs[-1])), (symbols > len(self.code.symbols))[place])
-        mixed, cell = mix(self.weights, inputs, gate)
-        p = squash(mixed)
-        error, spread = ones - p, p * (1 - p)
-        self.curvature *= MEMORY
-        for k, x in enumerate(inputs):
-            self.curvature[k] += np.bincount(gate, spread * x * x, GATES)
-            self.weights[k] += np.bincount(gate, error * x, GATES) / (N_PREDICTORS * (self.curvature[k] + 1))
-        self.bits += np.bincount(gate, minlength=GATES)
-        self.cells += np.bincount(cell, minlength=GATES * KNOTS), np.bincount(cell, ones, GATES * KNOTS)
-        added = np.where(ones == 1, np.uint64(1 << 32), np.uint64(1))
-        for table, at in zip(self.tables, slots):
-            np.add.at(table, at, added)
+    def learn(self, texts: pa.Array) -> None:
+        tokens = Tokens.of(texts)
+        for _, symbols, hashes, _ in self.code.read(tokens, self.code.words(tokens)):
+            self.step(symbols, hashes)
+
+    def step(self, symbols: np.ndarray, hashes: np.ndarray) -> None:
+        slopes, curvature = np.zeros((2, N_PREDICTORS, GATES))
+        read = []
+        for at in range(0, len(symbols), PIECE):
+            piece = symbols[at : at + PIECE]
+            lengths, slots, ones = self.code.decisions(piece, hashes[:, at : at + PIECE], self.slot_bits)
+            # The lower half of a slot comes first in memory.
+            pairs = [table[own].view("<u4").reshape(-1, 2).T.astype(np.float32) for table, own in zip(self.tables, slots)]
+            inputs = [log_odds(*pair) for pair in pairs]
+            gate = gates(level(np.add(*pairs[-2])), level(np.add(*pairs[-1])), np.repeat(piece > len(self.code.symbols), lengths))
+            mixed, cell = mix(self.weights, inputs, gate)
+            p = squash(mixed)
+            error, spread = ones - p, p * (1 - p)
+            for k, x in enumerate(inputs):
+                slopes[k] += np.bincount(gate, error * x, GATES)
+                curvature[k] += np.bincount(gate, spread * x * x, GATES)
+            zeros_ones = np.bincount(2 * cell + ones, minlength=2 * GATES * KNOTS).reshape(-1, 2)
+            seen = zeros_ones.sum(1)
+            self.bits += seen.reshape(GATES, KNOTS).sum(1)
+            self.cells += seen, zeros_ones[:, 1]
+            read.append((slots, np.uint64(1) << (ones.astype(np.uint64) << np.uint64(5))))
+        self.curvature = MEMORY * self.curvature + curvature
+        self.weights += slopes / (N_PREDICTORS * (self.curvature + 1))
+        for slots, added in read:
+            for table, own in zip(self.tables, slots):
+                np.add.at(table, own, added)
 
 
 def slot_bits_for(n_bytes: int, most: int) -> int:
@@ -227,57 +289,55 @@ def finished(tables: np.ndarray, weights: np.ndarray, cells: np.ndarray) -> dict
     ones, zeros = (c.ravel().astype(np.float32) for c in np.meshgrid(COUNT_STEPS, COUNT_STEPS, indexing="ij"))
     expected = np.tile(squash(np.linspace(-12, 12, KNOTS)), GATES)
     refined = (cells[1] + 20 * expected) / (cells[0] + 20)
-    return {"tables": tables, "odds": log_odds(zeros, ones), "levels": level(zeros + ones), "weights": weights.astype(np.float32), "refined": refined}
+    return {
+        "tables": tables,
+        "odds": log_odds(zeros, ones),
+        "levels": level(zeros + ones),
+        "weights": weights.astype(np.float32),
+        "refined": refined.astype(np.float32),
+    }
 
 
-def text_bits(code: Code, model: dict, texts: list[list[bytes]]) -> np.ndarray:
+def text_bits(code: Code, model: dict, tokens: Tokens, words: np.ndarray) -> np.ndarray:
     """The cost of each tokenized text in bits."""
     slot_bits = model["tables"].shape[1].bit_length() - 1
-    symbols, hashes, owner = code.read(texts)
-    place, slots, ones = code.decisions(symbols, hashes, slot_bits)
-    pairs = [table[at] for table, at in zip(model["tables"], slots)]
-    gate = gates(model["levels"][pairs[-2]], model["levels"][pairs[-1]], (symbols > len(code.symbols))[place])
-    mixed, cell = mix(model["weights"], [model["odds"][pair] for pair in pairs], gate)
-    p = np.clip(0.5 * squash(mixed) + 0.5 * model["refined"][cell], 1e-6, 1 - 1e-6)
-    return np.bincount(owner[place], -np.log2(np.where(ones == 1, p, 1 - p)), len(texts))
-
-
-def grouped(texts: pa.Array) -> Iterator[tuple[int, list[list[bytes]]]]:
-    """The tokens of neighbouring texts of about ``STEP_BYTES`` together, with the place of the first; a longer text stands alone."""
-    group: list[list[bytes]] = []
-    size = 0
-    for at, text in enumerate(texts, 1):
-        group.append(text_tokens(text.as_py()))
-        size += len(text.as_py() or b"")
-        if size >= STEP_BYTES or at == len(texts):
-            yield at - len(group), group
-            group, size = [], 0
-
-
-def text_tokens(text: bytes | None) -> list[bytes]:
-    """Words with an end mark each, then the end of the text; ASCII upper case is folded."""
-    return [*[w + END_OF_WORD for w in (text or b"").lower().split()], END_OF_TEXT]
+    costs = np.zeros(len(tokens.sizes))
+    for group, symbols, hashes, owner in code.read(tokens, words):
+        for at in range(0, len(symbols), PIECE):
+            piece = symbols[at : at + PIECE]
+            lengths, slots, ones = code.decisions(piece, hashes[:, at : at + PIECE], slot_bits)
+            pairs = [table[own] for table, own in zip(model["tables"], slots)]
+            gate = gates(model["levels"][pairs[-2]], model["levels"][pairs[-1]], np.repeat(piece > len(code.symbols), lengths))
+            mixed, cell = mix(model["weights"], [model["odds"][pair] for pair in pairs], gate)
+            p = np.clip((squash(mixed) + model["refined"][cell]) / 2, 1e-6, 1 - 1e-6)
+            # The probability of the bit that came.
+            p = np.abs(p + ones - 1)
+            costs[group] += np.bincount(np.repeat(owner[at : at + PIECE], lengths), -np.log2(p), group.stop - group.start)
+    return costs
 
 
 def count_tokens(docs: DataFrame, text_column: str, training: str) -> DataFrame:
     """How often each token occurs in training texts, and in all."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: tuple[Counter[bytes], Counter[bytes]] = Counter(), Counter()
+        seen: list[pa.Table] = []
         for batch in batches:
-            for text, train in zip(*(c.to_pylist() for c in batch.columns)):
-                seen[train].update(text_tokens(text))
-            if len(seen[0]) + len(seen[1]) > REMEMBERED_WORDS:
-                yield from rows(seen)
-        yield from rows(seen)
-
-    def rows(seen: tuple[Counter, Counter]) -> Iterator[pa.RecordBatch]:
-        for train in (0, 1):
-            numbers = pa.array(seen[train].values(), pa.int64())
-            learned = numbers if train else pa.array(np.zeros(len(numbers), np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(seen[train], pa.binary()), learned, numbers], ["token", "n_train", "n_all"])
-            seen[train].clear()
-
+            tokens = Tokens.of(batch.column(0))
+            train = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), tokens.sizes)
+            numbers = [np.bincount(n, minlength=len(tokens.distinct)) for n in (tokens.numbers[train], tokens.numbers)]
+            seen.append(pa.table([tokens.distinct, *numbers], names))
+            if sum(map(len, seen)) > REMEMBERED_WORDS:
+                seen = [merged(seen)]
+                if len(seen[0]) > REMEMBERED_WORDS // 2:
+                    yield from seen.pop().to_batches()
+        if seen:
+            yield from merged(seen).to_batches()
+
+    def merged(seen: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(seen).group_by("token", use_threads=False).aggregate([(n, "sum") for n in names[1:]])
+        return sums.select(["token", "n_train_sum", "n_all_sum"]).rename_columns(names)
+
+    names = ["token", "n_train", "n_all"]
     pairs = docs.select(F.col(text_column).cast("binary"), training)
     return (
         pairs.mapInArrow(counts, "token binary, n_train long, n_all long")
@@ -307,8 +367,7 @@ def fit(texts: DataFrame, code: Code, slot_bits: int, n_bytes: int) -> dict[str,
         learner = None
         for batch in batches:
             learner = learner or Learner(shared.value, slot_bits)
-            for _, group in grouped(batch.column(0)):
-                learner.learn(group)
+            learner.learn(batch.column(0))
         if learner:
             for block, counts in enumerate(np.split(learner.tables.ravel(), BLOCKS)):
                 yield row(block, counts)
@@ -379,11 +438,12 @@ def score_texts(
         F.sum("n_train").alias("n"),
         F.sum("n_all").alias("n_all"),
         F.count_if(F.expr("n_train > 0")).alias("v"),
-        F.sum(F.col("n_train") * F.octet_length("token")).alias("bytes"),
+        F.sum(F.col("n_train") * (F.octet_length("token") + 1)).alias("bytes"),
     ).first()
     train_tokens, room = totals["n"] or 0, (totals["n"] or 0) + (totals["v"] or 0) + 1
     scored = vocabulary.withColumn("base", F.log10((F.col("n_train") + 1) / F.lit(float(room))))
-    common = scored.filter(F.col("n_all") >= COMMON_SHARE * (totals["n_all"] or 0)).orderBy("token").collect()
+    often = F.col("n_all") >= COMMON_SHARE * (totals["n_all"] or 0)
+    common = scored.filter(often | (F.col("token") == F.lit(END_OF_TEXT))).orderBy("token").collect()
     counts = {bytes(r["token"]): r["n_train"] for r in common}
     code, n_bytes = Code.of(counts, train_tokens - sum(counts.values())), totals["bytes"] or 0
     model = fit(texts.filter("training").select("id", "text"), code, slot_bits_for(n_bytes, most_slot_bits), n_bytes)
@@ -396,28 +456,24 @@ def score_texts(
         code, model, facts = shared.value
         for batch in batches:
             n, escape = len(batch), len(facts) - 1
-            sums = np.zeros((n, len(SUMS)))
-            places: list[int] = []
-            others: list[bytes] = []
-            numbers: list[int] = []
-            for first, texts in grouped(batch.column(2)):
-                sums[first : first + len(texts), 3] = text_bits(code, model, texts)
-                for row, tokens in enumerate(texts, first):
-                    found = np.fromiter(map(code.symbols.get, tokens, repeat(escape)), np.int64, len(tokens))
-                    sums[row, [0, 4]] = len(tokens), sum(map(len, tokens))
-                    sums[row, 1:3] = facts[found].sum(0)
-                    rest = Counter(compress(tokens, (found == escape).tolist()))
-                    places += [row] * len(rest)
-                    others += rest
-                    numbers += rest.values()
+            tokens = Tokens.of(batch.column(2))
+            words = code.words(tokens)
+            begins = np.cumsum(tokens.sizes, dtype=np.int64) - tokens.sizes
+            n_bytes = pc.binary_length(tokens.distinct).to_numpy()[tokens.numbers] + 1
+            known, base = (np.add.reduceat(fact[words], begins) for fact in facts.T)
+            sums = [tokens.sizes, known, base, text_bits(code, model, tokens, words), np.add.reduceat(n_bytes, begins, dtype=np.int64)]
+            rare = words == escape
+            pairs = np.repeat(np.arange(n), tokens.sizes)[rare] * len(tokens.distinct) + tokens.numbers[rare]
+            pairs, numbers = np.unique(pairs, return_counts=True)
+            places, others = np.divmod(pairs, len(tokens.distinct))
             # Main rows have a token of their own, which spreads them evenly and is none of any text.
-            keys = batch.column(0).take(pa.array([*range(n), *places], pa.int64()))
-            tokens = [*[b"\n%d" % key for key in batch.column(0).to_pylist()], *others]
+            keys = batch.column(0).take(pa.array(np.concatenate([np.arange(n), places])))
+            own = pa.array([b"\n%d" % key for key in batch.column(0).to_pylist()], pa.binary())
             ids = pa.concat_arrays([batch.column(1), pa.nulls(len(others), batch.column(1).type)])
-            sums = np.concatenate([sums, np.zeros((len(others), len(SUMS)))]).T
-            columns = [pa.array(c if name in ("base_sum", "bits") else c.astype(np.int64)) for name, c in zip(SUMS, sums)]
+            rest = np.zeros(len(others))
+            columns = [pa.array(np.concatenate([c, rest]).astype(float if name in ("base_sum", "bits") else np.int64)) for name, c in zip(SUMS, sums)]
             yield pa.RecordBatch.from_arrays(
-                [keys, ids, pa.array(tokens, pa.binary()), pa.array([0] * n + numbers, pa.int64()), *columns],
+                [keys, ids, pa.concat_arrays([own, tokens.distinct.take(pa.array(others))]), pa.array(np.concatenate([np.zeros(n, np.int64), numbers])), *columns],
                 ["key", "id", "token", "n", *SUMS],
             )
 

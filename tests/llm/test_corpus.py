@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -294,6 +295,30 @@ def test_probabilities_of_a_code_add_up():
     assert code.lengths[0] == code.lengths[:4].min()
 
 
+def test_tokens_of_a_batch():
+    # Made-up bytes, some of them no valid UTF-8.
+    texts = [None, b"", b" \n", b"One  two\x0bONE\n\xff\xc3\x89a ", b"\x1cx\x00 \xc2\xa0 two"]
+    tokens = language_model.Tokens.of(pa.array(texts, pa.binary()))
+    found = [tokens.distinct[n].as_py() for n in tokens.numbers]
+    assert found == [t for text in texts for t in [*(text or b"").lower().split(), b""]]
+    assert tokens.sizes.tolist() == [len((text or b"").split()) + 1 for text in texts]
+    assert len(tokens.distinct) == len(set(found))
+    letters, begins = tokens.spelled(tokens.numbers[3:5])
+    assert (letters.tobytes(), begins.tolist()) == (b"one two ", [0, 4, 8])
+
+
+def test_pieces_of_a_step_do_not_change_the_model(monkeypatch):
+    texts = pa.array([b"one two three two one", b"two three unheard", None] * 5, pa.binary())
+    code = language_model.Code.of({b"": 15, b"one": 10, b"three": 10, b"two": 15}, 5)
+    learners = []
+    for piece in (2048, 3):
+        monkeypatch.setattr(language_model, "PIECE", piece)
+        learners.append(language_model.Learner(code, 16))
+        learners[-1].learn(texts)
+    assert (learners[0].tables == learners[1].tables).all() and learners[0].tables.any()
+    assert learners[0].weights == pytest.approx(learners[1].weights)
+
+
 def test_word_order_and_frequency_change_the_score(spark):
     # Made-up sentences.
     line = "seven green birds sing about old stone walls"
